@@ -1,5 +1,6 @@
 """The output folder of a job: one stored table per output, and a log of metrics."""
 
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
@@ -15,6 +16,8 @@ from shelfcast.sources.stored import Audit, StoredTable
 
 Metrics = Mapping[str, Column | str]
 
+log = logging.getLogger(__name__)
+
 
 class Workspace:
     """Where one run stores its outputs. With `resume`, it reuses those that are up to date."""
@@ -61,6 +64,7 @@ class Workspace:
         self.reused[name] = self.resume and is_current
         if not self.reused[name]:
             table.replace(build(), {"made_from": recipe, "run_id": self.run_id}, audit)
+        log.info("%s %s", "Kept" if self.reused[name] else "Stored", table.path)
         return table
 
     def log_metrics(self, output: StoredTable, step: str, metrics: Metrics) -> None:

@@ -39,8 +39,9 @@ def step_features(recent: np.ndarray, day: np.ndarray) -> np.ndarray:
 
 def score_block(bundles: pa.RecordBatch, rows: pa.StructArray, bundle: np.ndarray) -> list[pa.Array]:
     """The blended prediction for each row's `features`. It is null without members."""
-    members = Members(bundles["members"])
-    blended, _ = members.blend(bundle, padded(rows.field("features"), float))
+    members, inputs = Members(bundles["members"]), padded(bundles["inputs"], np.intp)
+    x = np.take_along_axis(padded(rows.field("features"), float), inputs[bundle], axis=1)
+    blended, _ = members.blend(bundle, x)
     return [pa.array(blended, mask=members.counts[bundle] == 0)]
 
 

@@ -3,7 +3,7 @@
 A scenario has a base regime, and a drifted regime of the same length that starts the day after.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -45,6 +45,17 @@ DRIFT_DEFAULTS = {
 DAYS_PER_STRETCH = 512
 
 
+def assuming(scenarios: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """Give every scenario the same value, written as text, for some of its settings."""
+    defaults = BASE_DEFAULTS | DRIFT_DEFAULTS
+    for name, text in settings.items():
+        if name not in defaults:
+            raise ValueError(f"Unknown setting {name!r}; choose from {list(defaults)}")
+        read = date.fromisoformat if name == "start_date" else type(defaults[name])
+        scenarios = scenarios.withColumn(name, F.lit(read(text)))
+    return scenarios
+
+
 def regimes(scenarios: DataFrame, keys: Sequence[str] = SCENARIO) -> DataFrame:
     """The settings of each scenario's two regimes, tagged with `regime` `base` and `drift`.
 

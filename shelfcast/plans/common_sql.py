@@ -74,7 +74,7 @@ def mart_features(series: str, keys: str = "series_id") -> str:
         SELECT *, {LAG_COLUMNS}, avg(demand) OVER week AS roll_mean_7,
                avg(demand) OVER weeks AS roll_mean_28, {MART_CALENDAR_COLUMNS}
         FROM ({series}) WHERE demand IS NOT NULL {windows(keys)}
-        QUALIFY lag_14 IS NOT NULL
+        QUALIFY row_number() OVER days > 14
     """
 
 
