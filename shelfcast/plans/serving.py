@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.defaults import HORIZON
 from shelfcast.functions.errors import mae, rmse
+from shelfcast.jobs.replay import merge_run_forecasts
 from shelfcast.jobs.serving import run_batch_scoring, run_forecast_job, run_request_job
 from shelfcast.jobs.workspace import Workspace
 from shelfcast.operators import bundles, scoring, versions
@@ -16,6 +17,7 @@ from shelfcast.plans.common import (
     full_rows,
     observed_rows,
     published_bundles,
+    raw_sales,
     served_bundles,
 )
 from shelfcast.sources.inputs import read_input
@@ -88,6 +90,17 @@ def forecast_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forecast_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest forecast of each series and day, after merging those of all scheduled runs."""
+    table = merge_run_forecasts(
+        Workspace.scratch(spark, "forecast-table"),
+        raw_sales(spark, data_dir),
+        published_bundles(spark, data_dir),
+        read_input(spark, data_dir, "job_runs"),
+    )
+    return table.select("series_id", "ds", "run_id", "step", "demand")
+
+
 def series_tail_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A JSON request for a week's forecast from the latest 60 observed days of every series."""
     return tail_requests(observed_rows(spark, data_dir), REQUEST_DAYS, REQUEST_HORIZON)

@@ -88,6 +88,11 @@ def rolling_origin_backtest(
     return studies.backtest(daily_rows(spark, data_dir), origins)
 
 
+def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout errors of each series' random forest on the mart."""
+    return train_evaluate(spark, data_dir, "random_forest")
+
+
 def forest_fit_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random forest per series, with its predictions for the training and validation rows."""
     rows = _split_rows(spark, data_dir)

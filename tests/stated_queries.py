@@ -103,6 +103,7 @@ SQL_OF = {
     serving.forecast_gaps: serving_sql.FORECAST_GAPS,
     serving.history_with_forecast: serving_sql.HISTORY_WITH_FORECAST,
     serving.forecast_rollup: serving_sql.FORECAST_ROLLUP,
+    serving.forecast_table_upsert: serving_sql.FORECAST_TABLE_UPSERT,
     serving.series_tail_requests: serving_sql.SERIES_TAIL_REQUESTS,
     serving.validate_requests: serving_sql.VALIDATE_REQUESTS,
     serving.score_requests: serving_sql.SCORE_REQUESTS,
