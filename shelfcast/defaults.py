@@ -2,8 +2,9 @@
 
 from datetime import date
 
-# The columns that identify one series: a product in a store.
+# The columns that identify one series (a product in a store), and one of its days.
 SERIES = ("series_id",)
+DAY = (*SERIES, "ds")
 
 # Lags and rolling windows, counted in rows. The longest of them is the history a forecast needs.
 LAGS = (1, 7, 14)

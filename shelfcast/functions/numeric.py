@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfcast.functions.sql import as_column
+from shelfcast.functions.sql import as_column, quoted
 
 MILLION = 1e6
 
@@ -16,16 +16,27 @@ def finite(value: Column | str) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
-def round_millionths(value: Column | str) -> Column:
-    """Round to six decimals, halves away from zero, so that float noise cannot split a value.
+def finite_sql(name: str) -> str:
+    """SQL for `finite` of a numeric column, as a double."""
+    value = f"double({quoted(name)})"
+    return f"if(abs({value}) < double('inf'), {value}, NULL)"
+
+
+def millionths(value: Column | str) -> Column:
+    """The value as a whole number of millionths, halves away from zero, in a double.
 
-    Spark's own `round` goes through a BigDecimal for every double, which costs more than the
-    drift tests that follow it. Doubles too large to have a seventh decimal are left alone.
+    Spark's own `round` goes through a BigDecimal for every double, which costs more than the drift
+    tests that follow it.
     """
-    value = as_column(value).cast("double")
-    millionths = F.abs(value) * MILLION
-    rounded = F.signum(value).cast("long") * F.floor(millionths + 0.5) / MILLION
-    return F.when(millionths < 2.0**52, rounded).otherwise(value)
+    scaled = as_column(value) * MILLION
+    size = F.abs(scaled)
+    rounded = F.signum(scaled).cast("long") * F.floor(size + 0.5)
+    return F.when(size < 2.0**52, rounded).otherwise(scaled)
+
+
+def round_millionths(value: Column | str) -> Column:
+    """Round to six decimals, so that float noise cannot split one value into two."""
+    return millionths(value) / MILLION
 
 
 def round_hundredths(value: Column | str) -> Column:

@@ -12,7 +12,7 @@ from shelfcast.functions.sql import as_column
 DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 TIME_OF_DAY = r"[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?Z?"
 NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
-PLAIN_DECIMAL = r"-?\d+(?:\.\d+)?"
+JSON_NUMBER = rf'(?:{NUMBER}|"-?\d+(?:\.\d+)?")'
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -43,8 +43,4 @@ def leading_number(text: Column | str) -> Column:
 
 def json_number(value: Column) -> Column:
     """The finite number in a variant: a JSON number, or a plain decimal in quotes."""
-    kind = F.schema_of_variant(value)
-    is_number = F.when(kind == "STRING", matches(value.cast("string"), PLAIN_DECIMAL)).otherwise(
-        kind != "BOOLEAN"
-    )
-    return F.when(is_number, finite(value.try_cast("double")))
+    return F.when(matches(F.to_json(value), JSON_NUMBER), value.try_cast("double"))

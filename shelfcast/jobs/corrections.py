@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.jobs.ledger import DAY
+from shelfcast.defaults import DAY
 from shelfcast.jobs.workspace import Workspace
-from shelfcast.operators.keyed import latest, newer_than
+from shelfcast.operators.keyed import having_keys, latest, newer_than
 from shelfcast.operators.staging import daily_demand, rename_sales
 
 ISSUE_ORDER = ("issued_at", "correction_id")
@@ -38,10 +38,10 @@ class CorrectedSeries:
         """Apply the dated corrections that are newer than the one their day already has."""
         dated = rename_sales(corrections).where("ds IS NOT NULL")
         stated = dated.select(*DAY, F.col("demand").cast("double"), "is_void", *ISSUE_ORDER)
-        winners = latest(stated, DAY, ISSUE_ORDER)
-        news = newer_than(winners, self.table.read(), DAY, ISSUE_ORDER, carry=["origin"])
-        was_sold = F.col("origin").isin("raw", "updated")
-        self.table.upsert(news.withColumn("origin", F.when(was_sold, "updated").otherwise("inserted")))
+        stored = having_keys(self.table.read(), stated.select(*DAY))
+        news = newer_than(latest(stated, DAY, ISSUE_ORDER), stored, DAY, ISSUE_ORDER, ["origin"])
+        origin = F.when(F.col("origin").isin("raw", "updated"), "updated").otherwise("inserted")
+        self.table.upsert(news.withColumn("origin", origin))
         return self
 
     def days(self) -> DataFrame:

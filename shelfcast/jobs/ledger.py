@@ -1,13 +1,19 @@
 """Stored daily totals that absorb new sales, however late they come."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.defaults import SERIES
+from shelfcast.defaults import DAY, MIN_HISTORY, SERIES
 from shelfcast.jobs.workspace import Workspace
+from shelfcast.operators.keyed import having_counted_keys
 from shelfcast.operators.staging import exact_daily_totals
 
-DAY = [*SERIES, "ds"]
+# How far back the first look for history goes: this many days before the revisions of all series
+# but this share of them. Neither value affects a result, only how much is read to get it.
+LOOK_BACK = timedelta(days=2 * MIN_HISTORY)
+OUTLYING_SHARE = 0.05
 
 
 class DailyLedger:
@@ -15,41 +21,63 @@ class DailyLedger:
 
     Sales are added in numbered revisions, and each day remembers the last one that changed it.
     That makes adding safe to repeat, and tells the tables built on the ledger what to recompute.
+    Files are in date order, so that readers can skip the days they do not reach back to.
     """
 
     def __init__(self, workspace: Workspace):
-        self.table = workspace.table("daily", keys=DAY)
+        self.table = workspace.table("daily", keys=DAY, sort_by=["ds"])
 
     def revision(self) -> int | None:
         return self.table.notes().get("revision")
 
     def add(self, sales: DataFrame, revision: int) -> None:
         """Add raw sales to their days, unless this revision or a later one is already in."""
-        applied = self.revision()
+        applied, notes = self.revision(), {"revision": revision}
         if applied is not None and applied >= revision:
             return
         delay = F.max(F.datediff(F.col("loaded_at").cast("date"), "sale_date"))
         totals = exact_daily_totals(sales, extra=[delay.alias("max_delay_days")])
-        if applied is not None:
-            totals = self._on_top_of_stored(totals, earliest=sales.agg(F.min("sale_date")))
-        # Files in date order let later revisions skip the days that they do not reach back to.
-        revised = totals.withColumn("revision", F.lit(revision).cast("long"))
-        self.table.upsert(revised.sortWithinPartitions("ds"), {"revision": revision})
+        if applied is None:
+            notes["first_revision"] = revision
+        else:
+            totals = self._on_top_of_stored(totals, sales.agg(F.min("sale_date")).scalar())
+        self.table.upsert(totals.withColumn("revision", F.lit(revision).cast("long")), notes)
 
     def days(self) -> DataFrame:
         """Every day, with `demand` as a double."""
         return self.table.read().withColumn("demand", F.col("demand").cast("double"))
 
-    def series_revised_from(self, revision: int) -> DataFrame:
-        """All days of the series changed from that revision on. The changed days are `revised`."""
-        days = self.days().select(*DAY, "demand", (F.col("revision") >= revision).alias("revised"))
-        return days.join(days.where("revised").select(*SERIES).distinct(), list(SERIES), "left_semi")
+    def earliest_revised(self, since: int) -> Column:
+        """The first date that was changed by revision `since` or a later one."""
+        return self.table.read().where(F.col("revision") >= since).agg(F.min("ds")).scalar()
+
+    def revised_histories(self, since: int) -> DataFrame:
+        """The days `revised` from revision `since` on, with all the days that their features need.
+
+        A changed series comes with every later day, and with at least 28 known days before its
+        first change or else all it has. Recent dates hold that much for nearly every series. Only
+        the rest, which are new, sparse or changed far back, are looked up among the older dates.
+        """
+        series, is_revised = list(SERIES), F.col("revision") >= since
+        days = self.days().select(*DAY, "demand", is_revised.alias("revised"))
+        if since <= self.table.notes()["first_revision"]:
+            return days
+        starts = days.where("revised").groupBy(*series).agg(F.min("ds").alias("start"))
+        (usual_start,) = starts.agg(F.approx_percentile("start", OUTLYING_SHARE)).first()
+        if usual_start is None:
+            return days.limit(0)
+        is_recent = F.col("ds") >= usual_start - LOOK_BACK
+        recent = days.where(is_recent).join(starts, series)
+        lead_in = recent.where("ds < start AND demand IS NOT NULL").groupBy(*series).count()
+        lacking = starts.join(lead_in.where(F.col("count") >= MIN_HISTORY), series, "left_anti")
+        older = having_counted_keys(days.where(~is_recent), lacking.select(*series))
+        return recent.drop("start").unionByName(older)
 
-    def _on_top_of_stored(self, totals: DataFrame, earliest: DataFrame) -> DataFrame:
-        stored = self.table.read().where(F.col("ds") >= earliest.scalar())
+    def _on_top_of_stored(self, totals: DataFrame, earliest: Column) -> DataFrame:
+        stored = self.table.read().where(F.col("ds") >= earliest)
         before = stored.select(*DAY, F.struct("demand", "n_rows", "max_delay_days").alias("old"))
         demand = F.expr("coalesce(demand + old.demand, demand, old.demand)")
-        return totals.join(before, DAY, "left").select(
+        return totals.join(before, list(DAY), "left").select(
             *DAY,
             demand.cast(totals.schema["demand"].dataType).alias("demand"),
             F.expr("n_rows + coalesce(old.n_rows, 0) AS n_rows"),

@@ -37,10 +37,9 @@ class Workspace:
         """A new workspace in the cluster's shared scratch folder."""
         return cls(spark, scratch_folder(spark, purpose))
 
-    def table(
-        self, name: str, file_format: str = "parquet", keys: Sequence[str] = ()
-    ) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", file_format, keys)
+    def table(self, name: str, file_format: str = "parquet", **layout) -> StoredTable:
+        """The output of that name. To read it, the name is enough."""
+        return StoredTable(self.spark, f"{self.folder}/{name}", file_format, **layout)
 
     def step(
         self,

@@ -37,7 +37,9 @@ def step_features(recent: np.ndarray, day: np.ndarray) -> np.ndarray:
     return np.column_stack([columns[name] for name in STEP_FEATURES])
 
 
-def score_block(bundles: pa.RecordBatch, rows: pa.StructArray, bundle: np.ndarray) -> list[pa.Array]:
+def score_block(
+    bundles: pa.RecordBatch, rows: pa.StructArray, bundle: np.ndarray
+) -> list[pa.Array]:
     """The blended prediction for each row's `features`. It is null without members."""
     members, inputs = Members(bundles["members"]), padded(bundles["inputs"], np.intp)
     x = np.take_along_axis(padded(rows.field("features"), float), inputs[bundle], axis=1)

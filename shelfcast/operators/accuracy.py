@@ -89,8 +89,8 @@ def model_errors(alignment: DataFrame, keys: Sequence[str] = SERIES) -> DataFram
 
 def with_weights(errors: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Add a `weight` to each model: its inverse `rmse`, scaled to add up to 1 in each series."""
-    say = inverse_error("rmse")
-    return errors.withColumn("weight", F.try_divide(say, F.sum(say).over(Window.partitionBy(*keys))))
+    say, series = inverse_error("rmse"), Window.partitionBy(*keys)
+    return errors.withColumn("weight", F.try_divide(say, F.sum(say).over(series)))
 
 
 def blend(predictions: DataFrame, weights: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:

@@ -8,11 +8,17 @@ were trained on so that they are served with the same weekday numbers.
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from shelfcast.defaults import FULL_FEATURES, SERIES
+from shelfcast.kernels.members import unpack_trees
+from shelfcast.kernels.ragged import lengths, nest
 from shelfcast.operators.keyed import latest
+from shelfcast.sources.schemas import TREES
 
 DEFAULT_TYPE = "weighted_ensemble"
 PUBLICATION_ORDER = ("published_at", "bundle_id")
@@ -70,6 +76,24 @@ def without_models(bundles: DataFrame) -> DataFrame:
     )
 
 
+def with_plain_trees(bundles: DataFrame) -> DataFrame:
+    """Unpack any `packed_trees` into `trees`, for SQL and other tools that read the nodes."""
+    if "packed_trees" not in bundles.schema["members"].dataType.elementType.names:
+        return bundles
+    forest_type = to_arrow_type(DataType.fromDDL(TREES))
+
+    @F.arrow_udf(f"ARRAY<{TREES}>")
+    def unpacked(packed: pa.Array) -> pa.Array:
+        return nest(unpack_trees(packed.flatten(), forest_type), lengths(packed))
+
+    def plain(member: Column, trees: Column) -> Column:
+        either = F.coalesce(trees, member["trees"])
+        return member.withField("trees", either).dropFields("packed_trees")
+
+    with_trees = bundles.withColumn("_trees", unpacked("members.packed_trees"))
+    return with_trees.withColumn("members", F.zip_with("members", "_trees", plain)).drop("_trees")
+
+
 def describe(bundles: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Type, features, metrics and member weights of each bundle, or the `error` in it."""
     details = {

@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.defaults import SERIES
 from shelfcast.functions.numeric import round_millionths
-from shelfcast.functions.sql import array_of, quoted, text_literal
 from shelfcast.functions.tails import chi_square_tail, kolmogorov_tail, normal_two_sided_tail
 from shelfcast.operators.keyed import running, whole
-from shelfcast.operators.splits import CURRENT, REFERENCE
+from shelfcast.operators.splits import REFERENCE
 
 # A feature with up to this many distinct values counts as binary, or as having few values.
 BINARY_VALUES = 2
@@ -48,32 +47,31 @@ class DriftRules:
 DEFAULT_RULES = DriftRules()
 
 
-def feature_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """One row per input row and `feature`, with its `value` rounded to six decimals.
-
-    `unpivot` would do the same, but Spark forgets the rows' partitioning across it.
-    """
-    cells = (f"struct({text_literal(f)} AS feature, double({quoted(f)}) AS value)" for f in features)
-    values = rows.select(*keep, F.inline(F.expr(array_of(cells))))
-    return values.withColumn("value", round_millionths("value"))
-
-
 def value_counts(
     rows: DataFrame, features: Sequence[str], keys: Sequence[str] = SERIES
 ) -> DataFrame:
-    """How often each feature takes each `value` in the two periods, as `ref` and `cur`.
+    """How often each `feature` takes each `value` in the two periods, as `ref` and `cur`.
 
-    A missing value is left out for its own feature only.
+    Values are rounded to six decimals, and a missing one is left out for its own feature only.
+    Columns become rows by exploding an array, because Spark forgets the rows' partitioning across
+    an `unpivot`.
     """
-    values = feature_values(rows, features, [*keys, "period"])
-    return count_values(values.where("period IS NOT NULL AND abs(value) < double('inf')"), keys)
+    values = F.posexplode(F.array(*features).cast("array<double>")).alias("place", "value")
+    feature = F.get(F.lit(list(features)), "place").alias("feature")
+    return (
+        rows.where("period IS NOT NULL")
+        .select(*keys, F.expr(REFERENCE).alias("is_reference"), values)
+        .where("abs(value) < double('inf')")
+        .withColumn("value", round_millionths("value"))
+        .groupBy(*keys, "place", "value")
+        .agg(*period_counts())
+        .select(*keys, feature, "value", "ref", "cur")
+    )
 
 
-def count_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Value counts of rows that already have one `feature`, `period` and `value` each."""
-    return values.groupBy(*keys, "feature", "value").agg(
-        F.count_if(F.expr(REFERENCE)).alias("ref"), F.count_if(F.expr(CURRENT)).alias("cur")
-    )
+def period_counts() -> list[Column]:
+    """The aggregates `ref` and `cur` of values that are flagged `is_reference` or not."""
+    return [F.expr("count_if(is_reference) AS ref"), F.expr("count_if(NOT is_reference) AS cur")]
 
 
 def compare_periods(counts: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -99,10 +97,10 @@ def compare_pooled_periods(
 
     The value axis is cut into slices. Running counts are taken within each slice and then lifted
     by the totals of the slices below. Values have six decimals, so a slice of width 1 never holds
-    more than about a million of them, however large the pool.
+    more than about a million of them, however large the pool. `counts` is read twice.
     """
     group = [*keys, "feature"]
-    sliced = counts.withColumn("slice", F.rint(F.col("value") / slice_width) + 0.0)
+    sliced = counts.withColumn("slice", F.floor(F.col("value") / slice_width))
     across = Window.partitionBy(*group).orderBy("slice")
     slices = (
         sliced.groupBy(*group, "slice")

@@ -39,7 +39,7 @@ def with_rolling_stats(
     (Chan, Golub and LeVeque, 1979). Unlike running sums of squares, that loses no precision.
     """
     over, size = over_days(keys), math.gcd(*windows)
-    days = [f"_day_{k}" for k in range(1, size + 1)]
+    lagged, days = _with_previous_days(series, keys, size)
     n_blocks = max(windows) // size
 
     def squared_gaps(values: Sequence[str], centre: str) -> str:
@@ -62,8 +62,7 @@ def with_rolling_stats(
         for block in range(1, n_blocks)
     ]
     return (
-        series.selectExpr("*", *(f"lag(demand, {k}) {over} AS {d}" for k, d in enumerate(days, 1)))
-        .selectExpr("*", f"({' + '.join(days)}) / {size} AS _mean_0")
+        lagged.selectExpr("*", f"({' + '.join(days)}) / {size} AS _mean_0")
         .selectExpr("*", f"{squared_gaps(days, '_mean_0')} AS _spread_0")
         .selectExpr("*", *earlier_blocks)
         .selectExpr("*", *(f"{mean(w)} AS roll_mean_{w}" for w in windows))
@@ -75,11 +74,23 @@ def with_rolling_stats(
 def with_partial_means(
     series: DataFrame, keys: Sequence[str] = SERIES, windows: Sequence[int] = WINDOWS
 ) -> DataFrame:
-    """Add `roll_mean_w`, the mean demand of up to w previous rows."""
-    days = by_day(keys)
-    return series.withColumns(
-        {f"roll_mean_{w}": F.avg("demand").over(days.rowsBetween(-w, -1)) for w in windows}
+    """Add `roll_mean_w`, the mean known demand of up to w previous rows, from the same blocks."""
+    over, size = over_days(keys), math.gcd(*windows)
+    lagged, days = _with_previous_days(series, keys, size)
+    blocks = lagged.selectExpr(
+        "*",
+        " + ".join(f"coalesce({day}, 0)" for day in days) + " AS _sum",
+        " + ".join(f"int({day} IS NOT NULL)" for day in days) + " AS _count",
+    )
+
+    def total(name: str, window: int) -> str:
+        earlier = (f"lag({name}, {k}, 0) {over}" for k in range(size, window, size))
+        return " + ".join([name, *earlier])
+
+    means = (
+        f"try_divide({total('_sum', w)}, {total('_count', w)}) AS roll_mean_{w}" for w in windows
     )
+    return blocks.selectExpr("*", *means).drop(*days, "_sum", "_count")
 
 
 def with_calendar(series: DataFrame) -> DataFrame:
@@ -123,7 +134,8 @@ def with_mart_features(observed: DataFrame, keys: Sequence[str] = SERIES) -> Dat
 
 def mart_features(series: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """The rows of the mart profile. Further input columns are left out."""
-    return with_mart_features(series.select(*keys, "ds", "demand").where("demand IS NOT NULL"), keys)
+    observed = series.select(*keys, "ds", "demand").where("demand IS NOT NULL")
+    return with_mart_features(observed, keys)
 
 
 def feature_columns(rows: DataFrame, keys: Sequence[str] = SERIES) -> list[str]:
@@ -142,3 +154,12 @@ def with_stale_flag(series: DataFrame, revised: Column, keys: Sequence[str] = SE
 def profile_of(features: Sequence[str]) -> str:
     """`full` if any of the features belongs to that profile alone, else `mart`."""
     return "full" if set(features) & (set(FULL_FEATURES) - set(MART_FEATURES)) else "mart"
+
+
+def _with_previous_days(
+    series: DataFrame, keys: Sequence[str], n_days: int
+) -> tuple[DataFrame, list[str]]:
+    """Add the demand of each of the previous rows as a column, and name those columns."""
+    names = [f"_day_{k}" for k in range(1, n_days + 1)]
+    lags = (f"lag(demand, {k}) {over_days(keys)} AS {name}" for k, name in enumerate(names, 1))
+    return series.selectExpr("*", *lags), names

@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 LANE = "_lane"
 ROWS_PER_LANE = 512
 
+# At most this many keys are salted, which bounds their broadcast. Any other key has less than one
+# part in this many of the rows, and is joined as it is.
+MAX_HOT_KEYS = 10_000
+
+# Keys that may be broadcast as a filter: some tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def by_day(keys: Sequence[str]) -> WindowSpec:
     """Each series in date order."""
@@ -51,6 +58,23 @@ def newer_than(
     return rows.join(ranks, list(keys), "left").where(is_newer).select(*rows.columns, *carry)
 
 
+def having_keys(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The stored rows that agree with some row of `wanted` in all of its columns.
+
+    An outer join from a small batch to a large table shuffles the whole table. Narrowing the table
+    first lets Spark broadcast the batch's keys instead, whenever it finds them small enough.
+    """
+    return stored.join(wanted.distinct(), wanted.columns, "left_semi").select(*stored.columns)
+
+
+def having_counted_keys(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """`having_keys` for keys that come out of joins, whose size Spark cannot tell in advance."""
+    n_keys = wanted.count()
+    if n_keys == 0:
+        return stored.limit(0)
+    return having_keys(stored, F.broadcast(wanted) if n_keys <= MAX_BROADCAST_KEYS else wanted)
+
+
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Use every core for rows that are small but costly, which Spark would merge into few tasks."""
     spark = rows.sparkSession
@@ -74,11 +98,15 @@ def split_hot_keys(
         rows.groupBy(*keys)
         .agg(F.ceil(F.count("*") / rows_per_lane).alias("_lanes"))
         .where("_lanes > 1")
+        .orderBy(F.desc("_lanes"), *keys)
+        .limit(MAX_HOT_KEYS)
+        .select(F.struct(*keys).alias("_hot_key"), "_lanes")
     )
     lanes = F.coalesce("_lanes", F.lit(1))
 
     def with_lane(side: DataFrame, lane: Column) -> DataFrame:
-        return side.join(hot, list(keys), "left").select(*side.columns, lane.alias(LANE))
+        marked = side.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left")
+        return marked.select(*side.columns, lane.alias(LANE))
 
     return (
         with_lane(rows, F.pmod(F.xxhash64(row_id), lanes)),
@@ -86,6 +114,12 @@ def split_hot_keys(
     )
 
 
+def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """Left-join rows to the one lookup row of their key, with hot keys spread over many tasks."""
+    rows, lookup = split_hot_keys(rows, lookup, keys, row_id)
+    return rows.join(lookup, [*keys, LANE], "left").drop(LANE)
+
+
 def version_in_force(
     events: DataFrame,
     versions: DataFrame,

@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 from shelfcast.defaults import MIN_HISTORY, SERIES
 from shelfcast.operators.keyed import by_day
 
-# Columns that must never be null in the raw source and in the feature mart.
-SOURCE_NOT_NULL = ("sale_date", "units_sold")
-MART_NOT_NULL = ("ds", "demand", "lag_14")
-
 log = logging.getLogger(__name__)
 
 
@@ -36,6 +32,16 @@ def not_null_report(rows: DataFrame, table_name: str, columns: Sequence[str]) ->
     )
 
 
+def check_source(sales: DataFrame) -> DataFrame:
+    """The report on the columns of raw sales that should never be null."""
+    return not_null_report(sales, "raw_sales", ["sale_date", "units_sold"])
+
+
+def check_mart(mart: DataFrame) -> DataFrame:
+    """The report on the columns of the feature mart that should never be null."""
+    return not_null_report(mart, "features_mart", ["ds", "demand", "lag_14"])
+
+
 def enforce(report: DataFrame, strict: bool) -> list[dict]:
     """Run a report, log its failed checks or raise them if `strict`, and return every check."""
     checks = [row.asDict() for row in report.collect()]
@@ -54,7 +60,7 @@ def enforce(report: DataFrame, strict: bool) -> list[dict]:
 def series_readiness(
     sales: DataFrame, catalog: DataFrame, keys: Sequence[str] = SERIES
 ) -> DataFrame:
-    """Profile every series that sells or is listed: nulls, grain, gaps, and what it suffices for."""
+    """Profile every sold or listed series: nulls, grain, gaps, and what it suffices for."""
     days = sales.groupBy(*keys, F.col("sale_date").alias("ds")).agg(
         F.count("*").alias("rows"), F.count("units_sold").alias("rows_with_units")
     )

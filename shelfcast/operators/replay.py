@@ -48,7 +48,9 @@ def as_literal(runs: Sequence[Row]) -> Column:
     )
 
 
-def demand_as_seen(sales: DataFrame, runs: Sequence[Row], keys: Sequence[str] = SERIES) -> DataFrame:
+def demand_as_seen(
+    sales: DataFrame, runs: Sequence[Row], keys: Sequence[str] = SERIES
+) -> DataFrame:
     """The daily series that each run saw, with the run's columns.
 
     The sales are scanned and shuffled once, as one row per day that holds every run's total. Only

@@ -97,6 +97,7 @@ def search_alpha(
 def _solve(summaries: DataFrame, n_features: int, alphas: Sequence[float]) -> DataFrame:
     """Solve the normal equations of every row of moments by Gauss-Jordan elimination.
 
+    Each step eliminates the first remaining column and drops it, until only the solution is left.
     The matrix is positive definite and no pivot is smaller than alpha, so rows are never swapped.
     """
     if n_features < 1 or min(alphas) <= 0:
@@ -106,15 +107,12 @@ def _solve(summaries: DataFrame, n_features: int, alphas: Sequence[float]) -> Da
         transform({places}, i ->
             transform(sequence(0, {target}), j -> {scatter_sql("i", "j")} + if(i = j, alpha, 0)))
     """
+    pivot_row = f"transform(slice(rest[k], 2, {target}), v -> v / greatest(rest[k][0], alpha))"
+    eliminated = "transform(pivot_row, (v, j) -> equation[j + 1] - equation[0] * v)"
     coef = f"""
-        aggregate(
-            {places},
-            {equations},
-            (matrix, k) -> transform(matrix, (equation, i) ->
-                zip_with(equation, matrix[k], (own, pivotal) ->
-                    if(i = k, own, own - equation[k] * pivotal / greatest(matrix[k][k], alpha)))),
-            matrix -> transform(matrix, (equation, i) ->
-                equation[{target}] / greatest(equation[i], alpha)))
+        flatten(aggregate({places}, {equations}, (rest, k) ->
+            transform(array({pivot_row}), pivot_row ->
+                transform(rest, (equation, i) -> if(i = k, pivot_row, {eliminated})))[0]))
     """
     intercept = f"""
         aggregate({places}, {mean_sql(target)}, (rest, i) -> rest - coef[i] * {mean_sql("i")})

@@ -50,7 +50,7 @@ def judge_lines(files: DataFrame) -> DataFrame:
             }
         )
     )
-    units = F.when(matches(F.col("_units"), UNITS), F.col("_units").cast("decimal(12, 2)"))
+    units = F.when(matches(F.col("_units"), UNITS), F.col("_units").try_cast("decimal(12, 2)"))
     reason = F.expr("""
         CASE WHEN NOT header_ok THEN if(line IS NULL, 'empty_file', 'bad_header')
              WHEN line IS NULL THEN NULL

@@ -78,7 +78,9 @@ def regimes(scenarios: DataFrame, keys: Sequence[str] = SCENARIO) -> DataFrame:
     }
 
     def regime(name: str, changes: dict[str, str]) -> Column:
-        settings = (F.expr(changes.get(setting, setting)).alias(setting) for setting in BASE_DEFAULTS)
+        settings = (
+            F.expr(changes.get(setting, setting)).alias(setting) for setting in BASE_DEFAULTS
+        )
         return F.struct(F.lit(name).alias("regime"), *settings)
 
     both = F.array(regime("base", {}), regime("drift", drifted))
@@ -91,10 +93,10 @@ def regime_days(settings: DataFrame, keys: Sequence[str] = SCENARIO) -> DataFram
     Each regime's trend starts again from its own base level, while seasons follow the calendar.
     """
     first_days = f"explode(sequence(0, n_days - 1, {DAYS_PER_STRETCH})) AS _first"
-    days = f"explode(sequence(_first, _first + least({DAYS_PER_STRETCH}, n_days - _first) - 1)) AS t"
+    last_day = f"_first + least({DAYS_PER_STRETCH}, n_days - _first) - 1"
     return (
         spread(settings.selectExpr("*", first_days), *keys, "regime", "_first")
-        .selectExpr("*", days)
+        .selectExpr("*", f"explode(sequence(_first, {last_day})) AS t")
         .withColumn("ds", F.date_add("start_date", "t"))
         .withColumn("seasonal", seasonal_term("ds", "weekly_amplitude", "yearly_amplitude"))
         .withColumn("level", F.expr("base_level + trend_per_day * t + seasonal"))

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,13 @@ from shelfcast.operators.splits import with_position
 STATE_COLUMNS = ("recent", "last_known")
 MODEL_COLUMNS = ("members", "inputs")
 
+# A block holds a series' rows of at most this many days, or at most this many requests.
+DAYS_PER_BLOCK = 4096
+REQUESTS_PER_BLOCK = 1024
+
+# Blocks whose forests a task has unpacked at any one time.
+BLOCKS_AT_ONCE = 128
+
 BlockFunction = Callable[[pa.RecordBatch, pa.StructArray, np.ndarray], list[pa.Array]]
 
 
@@ -41,8 +48,10 @@ def score_rows(
     """
     others = [name for name in rows.columns if name not in features]
     vectors = rows.select(*others, F.array(*features).cast("array<double>").alias("features"))
-    models = _models(bundles, keys, carry, features).where("_model_error IS NULL")
-    blocks = _blocks(vectors, keys).join(models.drop("_model_error"), list(keys))
+    models = _models(bundles, keys, carry, features, input_places(features))
+    usable = models.where("_model_error IS NULL").drop("_model_error")
+    stretch = F.floor(F.unix_date("ds") / DAYS_PER_BLOCK)
+    blocks = _blocks(vectors, keys, stretch).join(usable, list(keys))
     return _map_blocks(blocks, score_block, "prediction DOUBLE", spent=["features"])
 
 
@@ -66,17 +75,7 @@ def forecast_from_states(
     an `error`, or gets one for want of a usable bundle, has null forecasts. Only a bounded number
     of states may share a bundle; `forecast_requests` lifts that limit.
     """
-    ready = states.withColumn("horizon", F.when(F.isnull("error"), F.col("horizon")))
-    models = _models(bundles, on, carry, FULL_FEATURES, _step_inputs(bundles))
-    blocks = _blocks(ready, on).join(models.withColumn("_published", F.lit(True)), list(on), "left")
-    result = _map_blocks(
-        blocks,
-        forecast_block,
-        "forecast ARRAY<DOUBLE>, member_forecasts ARRAY<ARRAY<DOUBLE>>",
-        spent=STATE_COLUMNS,
-    )
-    error = F.coalesce("error", F.when(F.isnull("_published"), "no_model"), "_model_error")
-    return result.withColumn("error", error).drop("_published", "_model_error")
+    return _forecast(states, bundles, on, carry, part=F.lit(0))
 
 
 def forecast_requests(
@@ -88,7 +87,9 @@ def forecast_requests(
 ) -> DataFrame:
     """`forecast_from_states` for states of which any number may ask for the same bundle."""
     states, bundles = split_hot_keys(states, bundles, on, request_id)
-    return forecast_from_states(states, bundles, [*on, LANE], carry).drop(LANE)
+    place = F.row_number().over(Window.partitionBy(*on, LANE).orderBy(request_id))
+    part = F.ceil(place / REQUESTS_PER_BLOCK)
+    return _forecast(states, bundles, [*on, LANE], carry, part).drop(LANE)
 
 
 def forecast_series(
@@ -98,7 +99,7 @@ def forecast_series(
     keys: Sequence[str] = SERIES,
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per daily series, with its `forecast` for `horizon` days or the `error` preventing it."""
+    """One row per daily series, with its `forecast` for `horizon` days or an `error`."""
     check_horizon(horizon)
     states = forecast_states(series, keys).withColumn("horizon", F.lit(horizon))
     return forecast_from_states(states, bundles, keys, carry)
@@ -130,6 +131,21 @@ def timeline(series: DataFrame, forecasts: DataFrame, keys: Sequence[str] = SERI
     return days.select(*keys, "ds", "position", "demand", "is_forecast")
 
 
+def _forecast(
+    states: DataFrame, bundles: DataFrame, on: Sequence[str], carry: Sequence[str], part: Column
+) -> DataFrame:
+    ready = states.withColumn("horizon", F.when(F.isnull("error"), F.col("horizon")))
+    models = _models(bundles, on, carry, FULL_FEATURES, _step_inputs(bundles))
+    result = _map_blocks(
+        _blocks(ready, on, part).join(models.withColumn("_found", F.lit(True)), list(on), "left"),
+        forecast_block,
+        "forecast ARRAY<DOUBLE>, member_forecasts ARRAY<ARRAY<DOUBLE>>",
+        spent=STATE_COLUMNS,
+    )
+    error = F.coalesce("error", F.when(F.isnull("_found"), "no_model"), "_model_error")
+    return result.withColumn("error", error).drop("_found", "_model_error")
+
+
 def _step_inputs(bundles: DataFrame) -> Column:
     """Places in `STEP_FEATURES`, with the weekday numbering that the bundle was trained on."""
     places = input_places(FULL_FEATURES)
@@ -145,7 +161,7 @@ def _models(
     on: Sequence[str],
     carry: Sequence[str],
     features: Sequence[str],
-    inputs: Column | None = None,
+    inputs: Column,
 ) -> DataFrame:
     """Validate bundles. One that cannot serve keeps its error and loses its members."""
     usable = F.isnull("_model_error")
@@ -154,31 +170,36 @@ def _models(
         *carry,
         "_model_error",
         F.when(usable, F.col("members")).alias("members"),
-        F.when(usable, input_places(features) if inputs is None else inputs).alias("inputs"),
+        F.when(usable, inputs).alias("inputs"),
     )
 
 
-def _blocks(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    others = [name for name in rows.columns if name not in on]
-    return rows.groupBy(*on).agg(F.collect_list(F.struct(*others)).alias("_rows"))
+def _blocks(rows: DataFrame, on: Sequence[str], part: Column) -> DataFrame:
+    """Pack the rows of each key into arrays, one for each value of `part`."""
+    packed = F.collect_list(F.struct(*(name for name in rows.columns if name not in on)))
+    parts = rows.withColumn("_part", part).groupBy(*on, "_part")
+    return parts.agg(packed.alias("_rows")).drop("_part")
 
 
 def _map_blocks(
     blocks: DataFrame, function: BlockFunction, added: str, spent: Sequence[str]
 ) -> DataFrame:
-    """Unpack blocks into rows, with the columns `added` by the function and without those `spent`."""
+    """Unpack blocks into rows, with the columns `added` by the function and less those `spent`."""
     shared = [f for f in blocks.schema if f.name not in ("_rows", *MODEL_COLUMNS)]
     own = [f for f in blocks.schema["_rows"].dataType.elementType if f.name not in spent]
     schema = StructType([*shared, *own, *StructType.fromDDL(added)]).toNullable()
     shared_names, own_names, names = [f.name for f in shared], [f.name for f in own], schema.names
 
+    def unpack(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows, (block, _) = batch["_rows"].flatten(), unnest(lengths(batch["_rows"]))
+        columns = [batch[name].take(block) for name in shared_names]
+        columns += [rows.field(name) for name in own_names]
+        with np.errstate(over="ignore", invalid="ignore"):
+            return pa.RecordBatch.from_arrays(columns + function(batch, rows, block), names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, (block, _) = batch["_rows"].flatten(), unnest(lengths(batch["_rows"]))
-            columns = [batch[name].take(block) for name in shared_names]
-            columns += [rows.field(name) for name in own_names]
-            with np.errstate(over="ignore", invalid="ignore"):
-                columns += function(batch, rows, block)
-            yield pa.RecordBatch.from_arrays(columns, names)
+            for first in range(0, len(batch), BLOCKS_AT_ONCE):
+                yield unpack(batch.slice(first, BLOCKS_AT_ONCE))
 
     return blocks.mapInArrow(run, schema)

@@ -18,7 +18,7 @@ from shelfcast.operators.drift_tests import (
     BINARY_VALUES,
     FEW_VALUES,
     compare_periods,
-    count_values,
+    period_counts,
 )
 
 # A quantile's rank is off by at most one part in this many.
@@ -76,11 +76,14 @@ def monthly_drift(
         {"ref_n": of_reference("n"), "ref_summary": of_reference("summary")}
     ).where("month_start IS NOT NULL AND ref_n > 0")
     keys = ["month_start", "ref_n", "n"]
-    samples = F.explode(F.expr("map('reference', ref_summary, 'current', summary)"))
-    values = paired.select(*keys, "feature", samples.alias("period", "grid")).select(
-        *keys, "feature", "period", F.explode("grid").alias("value")
+    samples = F.explode(F.expr("map(true, ref_summary, false, summary)"))
+    counts = (
+        paired.select(*keys, "feature", samples.alias("is_reference", "grid"))
+        .withColumn("value", F.explode("grid"))
+        .groupBy(*keys, "feature", "value")
+        .agg(*period_counts())
     )
-    return compare_periods(count_values(values, keys), keys).selectExpr(
+    return compare_periods(counts, keys).selectExpr(
         "month_start", "feature", "ref_n AS n_reference", "n AS n_current", "ks_statistic"
     )
 

@@ -33,11 +33,12 @@ def compare_with_extras(
 ) -> DataFrame:
     """Holdout RMSE of each series without and with extra features, and the extras' coefficients."""
     train, extended = split_rows.where(TRAIN), [*features, *extras]
+    extra_coef = F.slice("coef", len(features) + 1, len(extras)).alias("extra_coef")
     return (
         split_rows.where(VALIDATION)
         .join(prefixed(fit_ridge(train, features, keys), "base_", keys), list(keys))
         .join(fit_ridge(train, extended, keys), list(keys))
-        .groupBy(*keys, "n_train", F.slice("coef", len(features) + 1, len(extras)).alias("extra_coef"))
+        .groupBy(*keys, "n_train", extra_coef)
         .agg(
             F.count("*").alias("n_val"),
             rmse("demand", linear_prediction(features, "base_")).alias("rmse_base"),
@@ -66,7 +67,7 @@ def weekday_skew(split_mart: DataFrame, keys: Sequence[str] = SERIES) -> DataFra
 def backtest(
     series: DataFrame, origins: Sequence[date], horizon: int = HORIZON, keys: Sequence[str] = SERIES
 ) -> DataFrame:
-    """At each origin, fit ridge on the past, forecast recursively, and score against what followed."""
+    """At each origin, fit ridge on the past, forecast recursively, and score the forecast."""
     check_horizon(horizon)
     models = fit_ridge_at(full_features(series, keys), FULL_FEATURES, origins, keys)
     bundles = as_linear_bundles(models.where(F.col("n_train") >= MIN_BACKTEST_ROWS), FULL_FEATURES)

@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 
 from shelfcast.defaults import SERIES
 from shelfcast.functions.errors import mae, rmse
-from shelfcast.operators.bundles import PUBLICATION_ORDER, load_error, newest_bundles
-from shelfcast.operators.keyed import version_in_force
+from shelfcast.operators.bundles import (
+    PUBLICATION_ORDER,
+    load_error,
+    newest_bundles,
+    with_plain_trees,
+)
+from shelfcast.operators.keyed import look_up, version_in_force
 from shelfcast.operators.scoring import forecast_requests, score_own_input, score_rows
 
 
 def probe_bundles(bundles: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Validate each bundle, size it up, and predict the input 10, 20, 30, ... as its fingerprint."""
+    """Validate each bundle, size it up, and run it on the input 10, 20, 30 and so on."""
     trees = "flatten(filter(members.trees, forest -> forest IS NOT NULL))"
-    checked = bundles.withColumn("error", load_error()).selectExpr(
+    checked = with_plain_trees(bundles).withColumn("error", load_error()).selectExpr(
         "bundle_id",
         *keys,
         "error",
@@ -46,9 +51,10 @@ def bundle_errors(rows: DataFrame, bundles: DataFrame, keys: Sequence[str] = SER
 
 
 def rank_bundles(errors: DataFrame, bundles: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Add to `bundle_errors` which bundle `is_newest`, and each one's RMSE above its series' best."""
+    """Add to `bundle_errors` which bundle `is_newest`, and each RMSE above its series' best."""
     best = errors.groupBy(*keys).agg(F.min("rmse").alias("best_rmse"))
-    return errors.join(best.join(_newest_ids(bundles, keys), list(keys)), list(keys)).selectExpr(
+    per_series = best.join(_newest_ids(bundles, keys), list(keys))
+    return look_up(errors, per_series, keys, "bundle_id").selectExpr(
         "bundle_id",
         *keys,
         "bundle_id = now_bundle_id AS is_newest",
@@ -65,11 +71,9 @@ def then_and_now(states: DataFrame, bundles: DataFrame, keys: Sequence[str] = SE
     A total is null if that bundle is absent or unusable. Where both are the same bundle, the
     request is forecast once.
     """
-    asked = (
-        version_in_force(states, bundles, keys, "received_at", *PUBLICATION_ORDER)
-        .withColumnRenamed("bundle_id", "then_bundle_id")
-        .join(_newest_ids(bundles, keys), list(keys), "left")
-    )
+    with_newest = look_up(states, _newest_ids(bundles, keys), keys, "request_id")
+    in_force = version_in_force(with_newest, bundles, keys, "received_at", *PUBLICATION_ORDER)
+    asked = in_force.withColumnRenamed("bundle_id", "then_bundle_id")
     wanted = F.array_distinct(F.array_compact(F.array("then_bundle_id", "now_bundle_id")))
     trials = asked.withColumn("bundle_id", F.explode_outer(wanted))
     return (

@@ -99,6 +99,7 @@ WEEKLY_REWEIGHTED_ENSEMBLE = f"""
                      AND past.ds BETWEEN today.week_start - 28 AND today.week_start - 1) AS say
         FROM members today)
     SELECT series_id, ds, week_start, count(*) AS n_members, count(say) < count(*) AS equal_weights,
-           if(equal_weights, avg(prediction), sum(say * prediction) / sum(say)) AS prediction, actual
+           if(equal_weights, avg(prediction), sum(say * prediction) / sum(say)) AS prediction,
+           actual
     FROM judged GROUP BY series_id, ds, week_start, actual
 """

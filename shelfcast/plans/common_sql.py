@@ -97,6 +97,9 @@ def with_category(rows: str) -> str:
     """
 
 
+MEAN_DEMAND = "if(min(demand) = max(demand), min(demand), favg(demand))"
+
+
 def error_columns(actual: str, predicted: str) -> str:
     error = f"({actual} - {predicted})"
     return f"""

@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.defaults import DEMAND_DRIVERS
+from shelfcast.defaults import DEMAND_DRIVERS, SERIES
 from shelfcast.jobs.data import publish_drift_pages, run_data_job, run_feature_job
 from shelfcast.jobs.replay import drift_history
 from shelfcast.jobs.workspace import Workspace
 from shelfcast.operators import drift_tests, sketches
 from shelfcast.operators.distributions import correlation_changes, histograms
 from shelfcast.operators.drift_tests import BINARY_VALUES, FEW_VALUES, IN_BOTH_PERIODS
+from shelfcast.operators.keyed import look_up
 from shelfcast.operators.mean_shift import (
     demand_baseline,
     mean_shift_verdict,
@@ -21,6 +22,7 @@ from shelfcast.operators.splits import with_period
 from shelfcast.operators.staging import daily_readings
 from shelfcast.plans.common import MONITORED, full_rows, observed_rows, raw_sales, with_category
 from shelfcast.sources.inputs import read_input
+from shelfcast.sources.scratch import materialize
 
 PROFILE_PERCENTS = (1, 25, 50, 75, 99)
 
@@ -97,14 +99,18 @@ def drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_jensen_shannon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Jensen-Shannon distance between value shares, for columns with at most five values."""
     statistics = _statistics(spark, data_dir).where(F.col("n_distinct") <= FEW_VALUES)
-    measured = statistics.selectExpr("series_id", "feature", "n_distinct", "jensen_shannon AS score")
+    measured = statistics.selectExpr(
+        "series_id", "feature", "n_distinct", "jensen_shannon AS score"
+    )
     return measured.withColumn("drifted", _verdict("jensen_shannon", "score"))
 
 
 def drift_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each column of each series, the one test that suits its size and number of values."""
     tests = drift_tests.choose_tests(_statistics(spark, data_dir))
-    return tests.select("series_id", "feature", "n_distinct", "test", "score", "threshold", "drifted")
+    return tests.select(
+        "series_id", "feature", "n_distinct", "test", "score", "threshold", "drifted"
+    )
 
 
 def drift_dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +160,7 @@ def drift_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact drift distances of whole categories, pooling the rows of all their series."""
     keys = ["category"]
     rows = with_category(_periods(spark, data_dir), data_dir)
-    counts = drift_tests.value_counts(rows, MONITORED, keys)
+    counts = materialize(drift_tests.value_counts(rows, MONITORED, keys), "value-counts")
     statistics = drift_tests.compare_pooled_periods(counts, keys).where(IN_BOTH_PERIODS)
     measured = statistics.select(
         *keys, "feature", "n_reference", "n_current", "ks_statistic", "wasserstein_score"
@@ -172,10 +178,10 @@ def drift_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag valid requests whose history is far from the series' usual demand, as in a wrong unit."""
+    """Flag valid requests whose history is far from usual for the series, as in a wrong unit."""
     requests = parse_requests(read_input(spark, data_dir, "forecast_requests"))
     baseline = demand_baseline(observed_rows(spark, data_dir))
-    compared = requests.where("error IS NULL").join(baseline, "series_id", "left")
+    compared = look_up(requests, baseline, SERIES, "request_id").where("error IS NULL")
     return with_zscore(compared, "history_mean").select(
         "request_id", "series_id", "history_mean", "ref_mean", "ref_std", "zscore", "drifted"
     )

@@ -6,6 +6,7 @@ from shelfcast.plans.common_sql import (
     FULL_ROWS,
     MART_COLUMNS,
     MART_ROWS,
+    MEAN_DEMAND,
     OBSERVED_DEMAND,
     demand_seen_by,
     full_features,
@@ -215,7 +216,7 @@ DRIFT_DRIVERS = f"""
 """
 
 DEMAND_BASELINE = f"""
-    SELECT series_id, favg(demand) AS ref_mean, stddev_samp(demand) AS ref_std
+    SELECT series_id, {MEAN_DEMAND} AS ref_mean, stddev_samp(demand) AS ref_std
     FROM ({OBSERVED_DEMAND}) WHERE ds < '2024-01-01' GROUP BY 1
 """
 

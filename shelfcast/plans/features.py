@@ -53,7 +53,7 @@ def materialize_models(spark: SparkSession, data_dir: str, name: str = "feature_
 def mart_incremental_refresh(
     spark: SparkSession, data_dir: str, last_refresh: datetime = LAST_REFRESH
 ) -> DataFrame:
-    """Store the mart as of its last refresh, bring it up to date, and list the rows that changed."""
+    """Store the mart as of its last refresh, bring it up to date, and list the changed rows."""
     workspace, sales = Workspace.scratch(spark, "mart"), raw_sales(spark, data_dir)
     refresh_mart(workspace, sales, loaded_before=last_refresh)
     return refresh_mart(workspace, sales)
@@ -108,7 +108,7 @@ def rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_std(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every day with the sample deviation of the 7 and 28 rows before it, null unless all are known."""
+    """Every day with the sample deviation of the 7 and 28 rows before it, if all are known."""
     rows = features.with_rolling_stats(daily_rows(spark, data_dir))
     return rows.drop(*(f"roll_mean_{window}" for window in WINDOWS))
 

@@ -99,9 +99,8 @@ def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def not_null_checks(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The five not-null checks on raw sales and the mart. With `strict`, failures raise."""
-    source = quality.not_null_report(raw_sales(spark, data_dir), "raw_sales", quality.SOURCE_NOT_NULL)
-    mart = quality.not_null_report(mart_rows(spark, data_dir), "features_mart", quality.MART_NOT_NULL)
-    report = source.unionByName(mart)
+    source = quality.check_source(raw_sales(spark, data_dir))
+    report = source.unionByName(quality.check_mart(mart_rows(spark, data_dir)))
     if strict:
         quality.enforce(report, strict)
     return report

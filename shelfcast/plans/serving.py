@@ -38,15 +38,16 @@ def bundle_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bundle_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy every bundle to a store, load and validate it, and run it on the input 10, 20, 30, ..."""
+    """Copy every bundle to a store, load and validate it, and run it on a probe input."""
     store = Workspace.scratch(spark, "bundles").table("bundles")
     return versions.probe_bundles(store.replace(published_bundles(spark, data_dir)).read())
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature row's prediction by its series' newest bundle, where that is usable."""
-    workspace = Workspace.scratch(spark, "scoring")
-    return run_batch_scoring(workspace, full_rows(spark, data_dir), published_bundles(spark, data_dir))
+    workspace, sales = Workspace.scratch(spark, "scoring"), raw_sales(spark, data_dir)
+    rows, published = full_rows(spark, data_dir), published_bundles(spark, data_dir)
+    return run_batch_scoring(workspace, rows, published, series=sales)
 
 
 def bundle_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """DuckDB statements of what the streaming jobs have stored once all input has arrived."""
 
 from shelfcast.plans.accuracy_sql import MATCHED_PAIRS
-from shelfcast.plans.common_sql import OBSERVED_DEMAND, error_columns
+from shelfcast.plans.common_sql import MEAN_DEMAND, OBSERVED_DEMAND, error_columns
 from shelfcast.plans.drift_sql import DEMAND_BASELINE
 from shelfcast.plans.ingest_sql import DAILY_SALES_UPSERT, JUDGED_LINES
 from shelfcast.plans.serving_sql import SERIES_FORECASTS
@@ -31,7 +31,7 @@ MONTHLY_MEAN_SHIFTS = f"""
            abs(cur_mean - ref_mean) / (ref_std + 1e-9) AS zscore,
            coalesce(zscore > 2, false) AS drifted
     FROM (SELECT series_id, date_trunc('month', ds)::DATE AS month_start, count(*) AS n_days,
-                 favg(demand) AS cur_mean
+                 {MEAN_DEMAND} AS cur_mean
           FROM ({OBSERVED_DEMAND}) WHERE ds >= '2024-01-01' GROUP BY ALL)
     LEFT JOIN ({DEMAND_BASELINE}) USING (series_id)
 """

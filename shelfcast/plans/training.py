@@ -1,4 +1,4 @@
-"""Fitting and judging models. Each series trains on its earliest 80% of rows, unless said otherwise."""
+"""Fitting and judging models. By default each series trains on its earliest 80% of rows."""
 
 from collections.abc import Sequence
 from datetime import date

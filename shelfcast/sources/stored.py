@@ -37,7 +37,8 @@ class StoredTable:
     """A dataset that can be replaced, appended to or, if it has `keys`, upserted into.
 
     Each write may carry `notes`, such as how far its input was read. They are stored in the same
-    step as the rows, so a restarted job can tell exactly what has been applied.
+    step as the rows, so a restarted job can tell exactly what has been applied. Files are
+    sorted by the `sort_by` columns, so that a filter on them can skip most of each file.
     """
 
     def __init__(
@@ -46,12 +47,14 @@ class StoredTable:
         path: str,
         file_format: str = "parquet",
         keys: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ):
         if file_format not in FORMAT_OPTIONS:
             raise ValueError(f"Unknown format {file_format!r}; choose from {list(FORMAT_OPTIONS)}")
         self.spark = spark
         self.file_format = file_format
         self.keys = list(keys)
+        self.sort_by = list(sort_by)
         self._folder = Folder(spark, path)
 
     @property
@@ -149,7 +152,8 @@ class StoredTable:
         last = next(self._folder.names_descending(VERSION_PATTERN), "v0")
         version = f"v{int(last[1:]) + 1:08d}"
         options = FORMAT_OPTIONS[manifest["format"]]
-        rows.write.save(f"{self.path}/{version}", manifest["format"], **options)
+        ordered = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
+        ordered.write.save(f"{self.path}/{version}", manifest["format"], **options)
         findings = audit(self._scan(manifest, [version])) if audit else {}
         progress = {
             "versions": [*manifest["versions"], version],

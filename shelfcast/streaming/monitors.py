@@ -1,24 +1,23 @@
 """Monitors of monthly drift and weekly accuracy, revised as late rows come in."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.defaults import SERIES, SPLIT_DATE
+from shelfcast.defaults import DAY, SERIES, SPLIT_DATE
 from shelfcast.functions.dates import month_start, week_start
 from shelfcast.functions.errors import all_errors
-from shelfcast.jobs.ledger import DAY, DailyLedger
+from shelfcast.jobs.ledger import DailyLedger
 from shelfcast.jobs.workspace import Workspace
 from shelfcast.operators.accuracy import SCORING_ORDER, current_predictions
-from shelfcast.operators.keyed import newer_than
+from shelfcast.operators.keyed import having_keys, newer_than
 from shelfcast.operators.mean_shift import demand_baseline, mean_sql, with_zscore
 from shelfcast.operators.staging import observed_demand
 from shelfcast.streaming.runner import StreamingJob, start
 
 MONTH = [*SERIES, "month_start"]
-WEEK = [*SERIES, "week_start"]
 MODEL_DAY = [*SERIES, "model_name", "ds"]
 MODEL_WEEK = [*SERIES, "model_name", "week_start"]
 
@@ -41,9 +40,9 @@ def monitor_drift(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         ledger.add(batch, batch_id)
-        days = ledger.days().withColumn("month_start", month_start("ds"))
+        touched = batch.select(*SERIES, month_start("sale_date").alias("month_start"))
         months = (
-            days.join(_touched(days, MONTH, batch_id), MONTH, "left_semi")
+            _days_in(ledger.days(), touched, month_start)
             .groupBy(*MONTH)
             .agg(F.count("*").alias("n_days"), F.expr(mean_sql("demand")).alias("cur_mean"))
             .join(baseline.read(), list(SERIES), "left")
@@ -62,24 +61,26 @@ def monitor_accuracy(
     Either side can revise or undo a pair long after it was formed, which a stream-to-stream join
     cannot express. Both are stored, and the weeks that a batch touches are joined afresh.
     """
-    ledger, predictions = DailyLedger(workspace), workspace.table("predictions", keys=MODEL_DAY)
+    ledger = DailyLedger(workspace)
+    predictions = workspace.table("predictions", keys=MODEL_DAY, sort_by=["ds"])
     monitor = workspace.table("accuracy_monitor", keys=MODEL_WEEK)
 
-    def store_predictions(logged: DataFrame, batch_id: int) -> None:
+    def store_predictions(logged: DataFrame) -> None:
         news = current_predictions(logged)
         if predictions.exists():
-            news = newer_than(news, predictions.read(), MODEL_DAY, SCORING_ORDER)
-        predictions.upsert(news.withColumn("revision", F.lit(batch_id).cast("long")))
+            stored = predictions.read().where(F.col("ds") >= logged.agg(F.min("ds")).scalar())
+            news = newer_than(news, stored, MODEL_DAY, SCORING_ORDER)
+        predictions.upsert(news)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         ledger.add(batch.where("is_sale"), batch_id)
-        store_predictions(batch.where("NOT is_sale"), batch_id)
-        predicted = predictions.read().withColumn("week_start", week_start("ds"))
-        sold = ledger.days().withColumn("week_start", week_start("ds"))
-        touched = _touched(predicted, WEEK, batch_id).unionByName(_touched(sold, WEEK, batch_id))
+        store_predictions(batch.where("NOT is_sale"))
+        sold_or_predicted_day = F.coalesce("sale_date", "ds")
+        touched = batch.select(*SERIES, week_start(sold_or_predicted_day).alias("week_start"))
+        sold = ledger.days().where(F.col("ds") >= touched.agg(F.min("week_start")).scalar())
         weeks = (
-            predicted.join(touched, WEEK, "left_semi")
-            .join(sold.select(*DAY, "demand"), DAY, "left")
+            _days_in(predictions.read(), touched, week_start)
+            .join(sold.select(*DAY, "demand"), list(DAY), "left")
             .groupBy(*MODEL_WEEK)
             .agg(F.expr("count(demand, prediction) AS n"), *all_errors("demand", "prediction"))
         )
@@ -91,5 +92,8 @@ def monitor_accuracy(
     return start(workspace, both, apply_batch, monitor.read, every)
 
 
-def _touched(rows: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
-    return rows.where(F.col("revision") >= batch_id).select(*keys).distinct()
+def _days_in(days: DataFrame, periods: DataFrame, start_of: Callable[[str], Column]) -> DataFrame:
+    """The days within some periods, each given as a series and, in the last column, a start."""
+    start = periods.columns[-1]
+    reached = days.where(F.col("ds") >= periods.agg(F.min(start)).scalar())
+    return having_keys(reached.withColumn(start, start_of("ds")), periods)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.defaults import FULL_FEATURES, SERIES
-from shelfcast.jobs.ledger import DAY, DailyLedger
+from shelfcast.defaults import DAY, FULL_FEATURES, SERIES
+from shelfcast.jobs.ledger import DailyLedger
 from shelfcast.jobs.workspace import Workspace
 from shelfcast.operators.features import is_complete, with_full_features, with_stale_flag
 from shelfcast.operators.scoring import forecast_days, forecast_series
@@ -31,7 +31,7 @@ def keep_full_features(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         ledger.add(batch, batch_id)
-        days = with_stale_flag(ledger.series_revised_from(batch_id), F.col("revised"))
+        days = with_stale_flag(ledger.revised_histories(batch_id), F.col("revised"))
         rows = with_full_features(days).where("stale").select(*DAY, "demand", *FULL_FEATURES)
         features.upsert(rows, delete_when=~is_complete())
 
@@ -46,7 +46,7 @@ def keep_next_day_forecasts(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         ledger.add(batch, batch_id)
-        revised = ledger.series_revised_from(batch_id)
+        revised = ledger.revised_histories(batch_id)
         days = forecast_days(forecast_series(revised, bundles, horizon=1, carry=["bundle_id"]))
         forecasts.upsert(days.select(*DAY, "bundle_id", "demand"))
 

@@ -40,7 +40,9 @@ def frame(spark, ddl: str, rows) -> DataFrame:
 
 def series(spark, demands: dict[int, list], start: int = 0) -> DataFrame:
     """Daily series on consecutive days, by series id."""
-    rows = [(key, day(start + i), v) for key, values in demands.items() for i, v in enumerate(values)]
+    rows = [
+        (key, day(start + i), v) for key, values in demands.items() for i, v in enumerate(values)
+    ]
     return frame(spark, SERIES_SCHEMA, rows)
 
 
@@ -52,7 +54,9 @@ def sale(series_id: int, offset: int | None, units, loaded: float | None = None)
 
 
 def sales_rows(demands: dict[int, list], start: int = 0) -> list[tuple]:
-    return [sale(key, start + i, v) for key, values in demands.items() for i, v in enumerate(values)]
+    return [
+        sale(key, start + i, v) for key, values in demands.items() for i, v in enumerate(values)
+    ]
 
 
 def seasonal(n_days: int, seed: int = 0, level: float = 50.0) -> list[float]:
@@ -89,7 +93,9 @@ def bundle(bundle_id: int, series_id: int, members, cols=FULL_FEATURES, at: floa
 def by(rows: DataFrame, *keys: str) -> dict:
     """Collected rows by their key, which must be unique."""
     collected = rows.collect()
-    keyed = {row[keys[0]] if len(keys) == 1 else tuple(row[k] for k in keys): row for row in collected}
+    keyed = {
+        row[keys[0]] if len(keys) == 1 else tuple(row[k] for k in keys): row for row in collected
+    }
     assert len(keyed) == len(collected)
     return keyed
 

@@ -24,7 +24,9 @@ def features(past: list[float], ds: date) -> dict[str, float]:
 def walk(tree: list[dict], x) -> float:
     node = tree[0]
     while node.get("feature") is not None:
-        node = tree[node["left_child" if x[node["feature"]] <= node["threshold"] else "right_child"]]
+        node = tree[
+            node["left_child" if x[node["feature"]] <= node["threshold"] else "right_child"]
+        ]
     return node["leaf_value"]
 
 

@@ -1,5 +1,6 @@
 """Comparing results regardless of row order and of the last digits of doubles."""
 
+import json
 import math
 from pathlib import Path
 
@@ -34,6 +35,18 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     assert not wrong, f"{len(wrong)} of {len(ours)} rows differ, such as {wrong[0]}"
 
 
+def assert_matches_sql(result: pa.Table, sql: str, data_dir: Path) -> None:
+    assert_same(_with_parsed_bodies(result), _with_parsed_bodies(run_sql(sql, data_dir)))
+
+
+def _with_parsed_bodies(table: pa.Table) -> pa.Table:
+    """JSON is compared by content, since its spelling is free."""
+    if "body" not in table.column_names:
+        return table
+    bodies = pa.array([json.loads(body) for body in table["body"].to_pylist()])
+    return table.drop_columns("body").append_column("body", bodies)
+
+
 def _order(row: dict) -> str:
     return repr([v for v in row.values() if not isinstance(v, float | list | dict)]) + repr(
         [round(v, 3) for v in row.values() if isinstance(v, float)]

@@ -14,8 +14,16 @@ def logged(spark, entries):
 
 
 def test_alignment_spans_each_models_logged_days(spark):
-    entries = [("a", 1, 9, 2), ("a", 1, 8, 1), ("a", 4, 7, 1), ("a", 4, math.nan, 1), ("a", 5, 6, 1)]
-    alignment = accuracy.align(logged(spark, entries), series(spark, {1: [1, 2, 3, None, 5, None, 7]}))
+    entries = [
+        ("a", 1, 9, 2),
+        ("a", 1, 8, 1),
+        ("a", 4, 7, 1),
+        ("a", 4, math.nan, 1),
+        ("a", 5, 6, 1),
+    ]
+    alignment = accuracy.align(
+        logged(spark, entries), series(spark, {1: [1, 2, 3, None, 5, None, 7]})
+    )
     assert tuples(alignment, "ds", "actual", "prediction", "status", "aligned") == [
         (day(1), 2, 9, "matched", False),
         (day(2), 3, None, "no_prediction", False),
@@ -28,7 +36,9 @@ def test_alignment_spans_each_models_logged_days(spark):
 
 def test_strict_alignment_accepts_a_full_match_but_not_an_empty_one(spark):
     alignment = accuracy.align(logged(spark, [("a", 0, 1, 0)]), series(spark, {1: [1]}))
-    assert tuples(accuracy.model_errors(accuracy.require_aligned(alignment))) == [(1, "a", 1, 0, 0, 0, 0)]
+    assert tuples(
+        accuracy.model_errors(accuracy.require_aligned(alignment))
+    ) == [(1, "a", 1, 0, 0, 0, 0)]
     with pytest.raises(DataQualityError, match="no predictions"):
         accuracy.require_aligned(alignment.limit(0))
 
@@ -40,8 +50,16 @@ def test_weights_favour_the_lower_error_and_survive_a_perfect_model(spark):
 
 
 def test_blending_keeps_weights_as_they_are_and_reports_gaps(spark):
-    entries = [("a", 0, 8, 0), ("b", 0, 2, 0), ("a", 1, 8, 0), ("c", 2, None, 0), ("b", 3, math.inf, 0)]
-    weights = frame(spark, "series_id INT, model_name STRING, weight DOUBLE", [(1, "a", 0.5), (1, "b", 2)])
+    entries = [
+        ("a", 0, 8, 0),
+        ("b", 0, 2, 0),
+        ("a", 1, 8, 0),
+        ("c", 2, None, 0),
+        ("b", 3, math.inf, 0),
+    ]
+    weights = frame(
+        spark, "series_id INT, model_name STRING, weight DOUBLE", [(1, "a", 0.5), (1, "b", 2)]
+    )
     assert tuples(accuracy.blend(logged(spark, entries), weights).drop("series_id")) == [
         (day(0), 2, 8, None),
         (day(1), 1, 4, None),

@@ -23,7 +23,9 @@ def test_from_simulated_sales_to_a_forecast(run):
     run("metadata --bundles {out}/ensemble")
     run("score --source {out}/mart --bundles {out}/ensemble")
     out = run("forecast --source {out}/csv/sales --bundles {out}/ensemble --horizon 5")
-    assert tuples(out.table("drift_report").read(), "n_reference", "n_current", "dataset_drift") == [
+    assert tuples(
+        out.table("drift_report").read(), "n_reference", "n_current", "dataset_drift"
+    ) == [
         (106, 120, True)
     ]
     assert tuples(out.table("metadata").read(), "members") == [([("ridge", 1.0)],)]

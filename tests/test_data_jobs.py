@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.jobs.corrections import CorrectedSeries
 from shelfcast.jobs.data import publish_drift_pages, run_data_job, run_feature_job
+from shelfcast.jobs.ledger import DailyLedger
 from shelfcast.jobs.mart import STAGING_VIEW, build_mart, refresh_mart, register_table
 from shelfcast.jobs.workspace import Workspace
 from shelfcast.operators.features import mart_features
@@ -65,7 +66,9 @@ def test_a_rerun_replaces_the_outputs_and_extends_the_log(spark, workspace, sale
     assert outputs.features.read().count() == 12
     (summary,) = outputs.drift_report.read().collect()
     assert list(summary.per_feature_zscore.values()) == [None] * 11
-    assert sorted(n for _, n in tuples(workspace.metrics.read().groupBy("run_id").count())) == [2, 6]
+    assert sorted(
+        n for _, n in tuples(workspace.metrics.read().groupBy("run_id").count())
+    ) == [2, 6]
 
 
 def test_an_unknown_drift_method_is_refused_before_any_work(workspace, sales):
@@ -92,7 +95,9 @@ def test_names_cannot_inject_markup(spark):
 
 
 def test_an_incremental_refresh_equals_a_rebuild_and_then_rests(spark, workspace):
-    on_time = [row for row in sales_rows({k: seasonal(70, k) for k in (1, 2, 3)}) if row[:2] != (2, day(5))]
+    on_time = [
+        row for row in sales_rows({k: seasonal(70, k) for k in (1, 2, 3)}) if row[:2] != (2, day(5))
+    ]
     late = [sale(1, 20, 5, 200), sale(2, 5, 40, 200), sale(3, 30, 0, 200), sale(3, 70, None, 200)]
     sales = frame(spark, "raw_sales", on_time + late)
     assert refresh_mart(workspace, sales, loaded_before=moment(200)).count() == 56 + 55 + 56
@@ -108,6 +113,19 @@ def test_an_incremental_refresh_equals_a_rebuild_and_then_rests(spark, workspace
     assert_same(mart.read(), mart_features(observed_demand(sales)))
 
 
+def test_old_days_are_read_only_for_series_that_need_them(spark, workspace):
+    dense = sales_rows({key: seasonal(300, key) for key in range(1, 31)})
+    weekly = [sale(50, offset, offset % 11) for offset in range(0, 300, 7)]
+    news = [sale(key, 300, 40, 400) for key in [*range(2, 31), 50, 60]] + [sale(2, 30, 5, 400)]
+    sales = frame(spark, "raw_sales", dense + weekly + news)
+    refresh_mart(workspace, sales, loaded_before=moment(400))
+    refresh_mart(workspace, sales)
+    assert_same(workspace.table("mart").read(), mart_features(observed_demand(sales)))
+    ledger = DailyLedger(workspace)
+    n_read = dict(tuples(ledger.revised_histories(ledger.revision()).groupBy("series_id").count()))
+    assert n_read == dict.fromkeys(range(3, 31), 57) | {2: 301, 50: 44, 60: 1}
+
+
 def test_corrections_can_be_merged_in_any_order_and_twice(spark, workspace):
     sales = frame(spark, "raw_sales", sales_rows({1: [1, 2, 3, 4]}))
     newer = [(5, 1, day(0), 9, True, moment(9)), (4, 1, day(1), None, False, moment(9))]

@@ -16,7 +16,9 @@ SAMPLES = {
     "binary": ([0] * 30 + [1] * 10, [0] * 10 + [1] * 10),
     "few": ([1] * 10 + [2] * 20 + [3] * 10, [1] * 10 + [2] * 10),
     "new value": ([1, 2, 3], [1, 4]),
-    "continuous": (DRAW.normal(0, 3, 1000).round(1).tolist(), DRAW.normal(1, 3, 99).round(1).tolist()),
+    "continuous": (
+        DRAW.normal(0, 3, 1000).round(1).tolist(), DRAW.normal(1, 3, 99).round(1).tolist()
+    ),
     "moved": (list(range(1001)), [v + 2.5 for v in range(1001)]),
     "disjoint": ([0] * 1001, [1] * 3),
     "one period": ([1, 2, 3], []),

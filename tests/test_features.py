@@ -70,7 +70,9 @@ def test_a_days_demand_reaches_no_feature_up_to_that_day_and_no_other_series(spa
     changed = [*values[:40], 999.0, *values[41:]]
     rows = full_features(series(spark, {1: values, 2: changed}).repartition(5))
     found = by(rows, "series_id", "ds")
-    same = [offset for offset in range(28, 60) if found[1, day(offset)][3:] == found[2, day(offset)][3:]]
+    same = [
+        offset for offset in range(28, 60) if found[1, day(offset)][3:] == found[2, day(offset)][3:]
+    ]
     assert same == list(range(28, 41))
 
 
@@ -99,7 +101,13 @@ def test_holdout_rejects_fractions_out_of_range(spark, fraction):
 
 def test_fill_uses_the_latest_value_rather_than_the_previous_one(spark):
     filled = tuples(history.fill_last_known(series(spark, {1: [1, None, 3, None], 2: [None]})))
-    assert [row[2:] for row in filled] == [(1, False), (3, True), (3, False), (3, True), (None, False)]
+    assert [row[2:] for row in filled] == [
+        (1, False),
+        (3, True),
+        (3, False),
+        (3, True),
+        (None, False),
+    ]
 
 
 def test_next_step_needs_28_rows_and_one_known_demand(spark):

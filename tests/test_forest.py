@@ -36,7 +36,9 @@ def error_after(y, goes_left) -> float:
 @pytest.mark.parametrize(("n_rows", "max_depth"), [(1, 3), (2, 3), (64, 8), (300, 4), (5000, 8)])
 def test_every_split_is_the_best_one_and_every_leaf_is_a_mean(n_rows, max_depth):
     draw = np.random.default_rng(n_rows)
-    x = np.column_stack([draw.normal(size=n_rows).round(1), draw.integers(3, size=n_rows), [7] * n_rows])
+    x = np.column_stack(
+        [draw.normal(size=n_rows).round(1), draw.integers(3, size=n_rows), [7] * n_rows]
+    )
     y = 1000 + 3 * x[:, 0] * x[:, 1] + draw.normal(size=n_rows)
     trees = grow_forest(x, y, n_trees=3, max_depth=max_depth, seed=5).to_pylist()
     samples = np.random.default_rng(5).integers(n_rows, size=(3, n_rows))
@@ -73,7 +75,9 @@ def test_packed_forests_predict_what_their_nodes_say():
 
 
 def test_a_forest_ignores_other_series_row_order_and_validation_rows(spark):
-    rows = with_holdout(full_features(series(spark, {1: seasonal(90), 2: seasonal(70, 1), 3: [1] * 29})))
+    rows = with_holdout(
+        full_features(series(spark, {1: seasonal(90), 2: seasonal(70, 1), 3: [1] * 29}))
+    )
     together = by(fit_forests(rows, FULL_FEATURES, settings=SMALL_FOREST), "series_id")
     altered = rows.where("series_id = 1").withColumn("demand", F.expr(f"if({TRAIN}, demand, -5)"))
     alone = fit_forests(altered.orderBy(F.desc("ds")), FULL_FEATURES, settings=SMALL_FOREST).first()
@@ -103,7 +107,9 @@ def test_the_pooled_forest_beats_repeating_yesterday(spark, data_root):
     found = training.forest_fit_pooled(spark, data_dir).toPandas().merge(rows)
     assert len(found) == ((rows.split == "validation") & rows.series_id.isin(train.series_id)).sum()
     assert found.prediction.between(train.demand.min(), train.demand.max()).all()
-    assert (found.demand - found.prediction).abs().mean() < (found.demand - found.lag_1).abs().mean()
+    assert (
+        found.demand - found.prediction
+    ).abs().mean() < (found.demand - found.lag_1).abs().mean()
 
 
 def test_a_few_huge_rows_do_not_spoil_the_pooled_forest(spark):

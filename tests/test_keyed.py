@@ -1,5 +1,6 @@
 import random
 
+from shelfcast.operators import keyed
 from shelfcast.operators.keyed import LANE, latest, newer_than, split_hot_keys, version_in_force
 from tests.builders import frame, moment, tuples
 
@@ -25,6 +26,17 @@ def test_only_hot_keys_are_split_and_no_row_is_lost(spark):
     assert salted.groupBy("key", LANE).count().agg({"count": "max"}).first()[0] < 80
 
 
+def test_hot_keys_beyond_the_salted_ones_and_null_keys_keep_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_HOT_KEYS", 2)
+    rows = spark.range(5000).selectExpr("id", "nullif(id % 5, 0) AS key")
+    lookup = spark.range(4).selectExpr("id AS key", "10 * id AS found")
+    assert tuples(keyed.look_up(rows, lookup, ["key"], "id").groupBy("key", "found").count()) == [
+        (None, None, 1000),
+        *[(key, 10 * key, 1000) for key in (1, 2, 3)],
+        (4, None, 1000),
+    ]
+
+
 def test_version_in_force_matches_a_scan_of_all_versions(spark):
     draw = random.Random(1)
 

@@ -20,7 +20,11 @@ def test_a_run_sees_only_what_was_loaded_before_it_started(spark):
     groups = list(in_groups(runs_of(submitted, "data"), size=2))
     assert [[run.run_id for run in group] for group in groups] == [[3, 2], [1]]
     seen = demand_as_seen(frame(spark, "raw_sales", rows), groups[0])
-    assert tuples(seen, "run_id", "ds", "demand") == [(2, day(0), 2), (2, day(1), 4), (3, day(0), None)]
+    assert tuples(seen, "run_id", "ds", "demand") == [
+        (2, day(0), 2),
+        (2, day(1), 4),
+        (3, day(0), None),
+    ]
 
 
 def test_the_metric_log_keeps_earlier_runs_and_takes_none_twice(spark, workspace, sales):
@@ -34,7 +38,10 @@ def test_the_metric_log_keeps_earlier_runs_and_takes_none_twice(spark, workspace
 
 
 def test_the_latest_run_wins_a_forecast_day_in_whatever_order_runs_come(spark, workspace, sales):
-    constants = [bundle(1, 1, [linear([], 10)], [], at=0), bundle(2, 1, [linear([], 20)], [], at=41)]
+    constants = [
+        bundle(1, 1, [linear([], 10)], [], at=0),
+        bundle(2, 1, [linear([], 20)], [], at=41),
+    ]
     published = frame(spark, "model_bundles", constants)
     early, late = (9, "data", 41), (8, "data", 42)
     for run in (late, early, late):

@@ -73,4 +73,6 @@ def test_a_penalty_must_be_positive(rows):
 
 def test_a_backtest_cannot_see_past_its_origin(spark):
     demands = {1: [10.0] * 60 + [13.0] * 5 + [None] + [13.0] * 20, 2: [10.0] * 55}
-    assert tuples(studies.backtest(series(spark, demands), [day(60)])) == [(1, day(60), 32, 13, 3, 3)]
+    assert tuples(
+        studies.backtest(series(spark, demands), [day(60)])
+    ) == [(1, day(60), 32, 13, 3, 3)]

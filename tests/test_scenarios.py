@@ -35,10 +35,17 @@ def test_the_trend_restarts_and_sales_never_go_negative(spark):
 
 
 def test_simulated_sales_have_the_assumed_noise_and_promotions(spark):
-    noisy = FLAT | {"n_days": 20_000, "promo_prob": 0, "drift_promo_prob": 0, "extra_trend_per_day": 0}
+    noisy = FLAT | {
+        "n_days": 20_000,
+        "promo_prob": 0,
+        "drift_promo_prob": 0,
+        "extra_trend_per_day": 0,
+    }
     promoted = noisy | {"noise_std": 0, "promo_prob": 0.25, "promo_multiplier": 2}
     sales = simulated_sales(settings(spark, noisy, promoted))
-    found = tuples(sales.groupBy("scenario_id", "regime").agg(F.avg("units_sold"), F.std("units_sold")))
+    found = tuples(
+        sales.groupBy("scenario_id", "regime").agg(F.avg("units_sold"), F.std("units_sold"))
+    )
     expected = [(80, 4), (108, 8), (100, 80 * (0.25 * 0.75) ** 0.5), (108, 0)]
     assert [row[2:] for row in found] == [pytest.approx(pair, rel=0.02) for pair in expected]
 
@@ -57,7 +64,9 @@ def test_a_simulation_depends_on_its_seed_and_not_on_its_neighbours(spark):
 def test_simulated_regimes_cover_the_planned_days(spark, data_root):
     data_dir, columns = str(data_root / "sf0.01"), ("scenario_id", "sale_date", "units_sold")
     both = scenarios.union_regimes(spark, data_dir)
-    apart = scenarios.synth_series(spark, data_dir).union(scenarios.synth_drift_regime(spark, data_dir))
+    apart = scenarios.synth_series(spark, data_dir).union(
+        scenarios.synth_drift_regime(spark, data_dir)
+    )
     found = tuples(both, *columns)
     assert found == tuples(apart, *columns)
     planned = tuples(scenarios.seasonal_terms(spark, data_dir), "scenario_id", "ds")

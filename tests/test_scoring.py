@@ -36,7 +36,9 @@ def served(published):
     return bundles.newest_bundles(published)
 
 
-def test_rows_are_scored_in_each_bundles_own_order_and_the_rest_reported(spark, workspace, published):
+def test_rows_are_scored_in_each_bundles_own_order_and_the_rest_reported(
+    spark, workspace, published
+):
     rows = full_features(series(spark, {key: seasonal(40, key) for key in range(1, 9)}))
     found = by(run_batch_scoring(workspace, rows, published), "series_id", "ds")
     usable = {1: BUNDLES[0], 2: BUNDLES[1], 7: BUNDLES[7]}
@@ -62,7 +64,9 @@ def test_forecasts_feed_the_blend_back_and_refill_gaps_at_every_step(spark, serv
 def test_series_without_a_forecast_are_stored_with_the_reason(spark, workspace, served):
     demands = {key: seasonal(28) for key in range(3, 9)} | {1: seasonal(27), 2: [None] * 30}
     days = run_forecast_job(workspace, series(spark, demands), served, horizon=2)
-    assert tuples(days, "series_id", "step", "ds", "demand") == [(7, 1, day(28), 9), (7, 2, day(29), 9)]
+    assert tuples(
+        days, "series_id", "step", "ds", "demand"
+    ) == [(7, 1, day(28), 9), (7, 2, day(29), 9)]
     assert tuples(workspace.table("forecasts").read(), "series_id", "error") == [
         (1, "short_history"),
         (2, "short_history"),
@@ -73,7 +77,9 @@ def test_series_without_a_forecast_are_stored_with_the_reason(spark, workspace,
 
 
 def test_a_mart_bundle_is_served_with_the_marts_weekday_numbers(spark):
-    echo = frame(spark, "model_bundles", [bundle(k, k, [linear([1.0])], ["dayofweek"]) for k in (1, 2)])
+    echo = frame(
+        spark, "model_bundles", [bundle(k, k, [linear([1.0])], ["dayofweek"]) for k in (1, 2)]
+    )
     profiled = echo.withColumn("profile", F.expr("if(series_id = 1, 'mart', 'full')"))
     found = scoring.forecast_series(series(spark, {1: [1] * 28, 2: [1] * 28}), profiled, horizon=7)
     assert tuples(found, "series_id", "forecast") == [

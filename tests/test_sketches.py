@@ -71,13 +71,17 @@ def test_distinct_values(spark, data_dir, exact):
 
 
 def test_kind_is_exact_at_its_boundaries(spark):
-    rows = frame(spark, "size INT, x DOUBLE", [(n, v % n) for n in (1, 2, 3, 5, 6) for v in range(30)])
+    rows = frame(
+        spark, "size INT, x DOUBLE", [(n, v % n) for n in (1, 2, 3, 5, 6) for v in range(30)]
+    )
     found = tuples(sketches.distinct_values(rows, ["x"], ["size"]), "n_distinct", "kind")
     assert found == [(1, "binary"), (2, "binary"), (3, "few"), (5, "few"), (6, "continuous")]
 
 
 def test_pooled_drift_of_tiny_months_and_without_a_reference(spark):
-    rows = frame(spark, "ds DATE, x DOUBLE", [(day(-3), 1), (day(-2), 2), (day(-1), 3), (day(0), 3)])
+    rows = frame(
+        spark, "ds DATE, x DOUBLE", [(day(-3), 1), (day(-2), 2), (day(-1), 3), (day(0), 3)]
+    )
     ((*_, distance),) = tuples(sketches.monthly_drift(rows, ["x"]))
     assert distance == pytest.approx(2 / 3, abs=0.006)
     assert sketches.monthly_drift(rows, ["x"], split_date=day(-9)).isEmpty()

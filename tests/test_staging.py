@@ -37,7 +37,12 @@ def test_daily_demand_is_exact_and_keeps_days_without_units(sales):
 
 
 def test_timestamped_facts_roll_up_to_their_date_without_non_finite_values(spark):
-    facts = [(moment(0.01), 1.0), (moment(0.99), 2.0), (moment(0.5), math.nan), (moment(1), math.inf)]
+    facts = [
+        (moment(0.01), 1.0),
+        (moment(0.99), 2.0),
+        (moment(0.5), math.nan),
+        (moment(1), math.inf),
+    ]
     rows = frame(spark, "at TIMESTAMP_NTZ, quantity DOUBLE", facts)
     assert tuples(staging.daily_demand(rows, (), "at", "quantity")) == [(day(0), 3), (day(1), None)]
 

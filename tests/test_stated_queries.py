@@ -1,26 +1,28 @@
 """Every query that SQL can state returns what DuckDB computes from the same tables."""
 
-import json
+from concurrent.futures import ThreadPoolExecutor
 
-import pyarrow as pa
 import pytest
 
-from tests.compare import assert_same, run_sql
+from tests.compare import assert_matches_sql
 from tests.stated_queries import SQL_OF
 
 
-def with_parsed_bodies(table: pa.Table) -> pa.Table:
-    """JSON is compared by content, since its spelling is free."""
-    if "body" not in table.column_names:
-        return table
-    bodies = pa.array([json.loads(body) for body in table["body"].to_pylist()])
-    return table.drop_columns("body").append_column("body", bodies)
+@pytest.fixture(scope="module")
+def results(request, spark, data_root):
+    """Results of the selected queries. They mostly wait for planning, so four run at once."""
+
+    def run(query):
+        return query(spark, str(data_root / "sf0.01")).toArrow()
+
+    items = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(run, query) for query in (i.callspec.params["query"] for i in items)}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_root, query):
-    data_dir = data_root / "sf0.01"
-    expected = run_sql(SQL_OF[query], data_dir)
-    assert expected.num_rows > 0
-    actual = query(spark, str(data_dir)).toArrow()
-    assert_same(with_parsed_bodies(actual), with_parsed_bodies(expected))
+def test_query_matches_its_sql(results, data_root, query):
+    result = results[query].result()
+    assert result.num_rows > 0
+    assert_matches_sql(result, SQL_OF[query], data_root / "sf0.01")

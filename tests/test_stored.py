@@ -17,7 +17,9 @@ def entries(spark, *rows):
 
 
 def failing(spark):
-    return spark.range(9).selectExpr("int(id) AS key", "if(id < 8, 'x', raise_error('stop')) AS value")
+    return spark.range(9).selectExpr(
+        "int(id) AS key", "if(id < 8, 'x', raise_error('stop')) AS value"
+    )
 
 
 def test_a_stopped_write_leaves_the_previous_rows_readable(spark, workspace):

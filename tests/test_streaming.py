@@ -93,7 +93,9 @@ def test_next_day_forecasts(check, feed, workspace):
 
 def test_drift_monitor(check, feed, workspace):
     check(
-        lambda: monitors.monitor_drift(workspace, feed.stream("raw_sales"), feed.table("raw_sales")),
+        lambda: monitors.monitor_drift(
+            workspace, feed.stream("raw_sales"), feed.table("raw_sales")
+        ),
         streams_sql.MONTHLY_MEAN_SHIFTS,
         raw_sales=[*SALES[:2], [sale(1, 15, 4000, 95), sale(4, 3, 1, 95)]],
     )
@@ -153,4 +155,6 @@ def test_sales_files(check, feed, workspace):
         streams_sql.FILE_ACCOUNTS,
         sales_files=[[file] for file in files],
     )
-    assert [workspace.table(name).read().count() for name in ("sales_lines", "quarantine")] == [3, 3]
+    assert [
+        workspace.table(name).read().count() for name in ("sales_lines", "quarantine")
+    ] == [3, 3]

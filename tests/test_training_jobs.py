@@ -11,11 +11,13 @@ from shelfcast.jobs.refit import refit_drifted
 from shelfcast.jobs.refresh import run_end_to_end, run_refresh
 from shelfcast.jobs.serving import load_bundles
 from shelfcast.jobs.training import run_training_job
+from shelfcast.operators.bundles import with_plain_trees
 from shelfcast.operators.features import full_features, mart_features
 from shelfcast.operators.ridge import fit_ridge
 from shelfcast.operators.scoring import score_rows
 from shelfcast.operators.splits import VALIDATION
 from shelfcast.operators.training import fit_member, training_rows
+from shelfcast.operators.versions import probe_bundles
 from shelfcast.plans import training
 from shelfcast.plans.common import daily_rows
 from shelfcast.plans.training_sql import RIDGE_FIT, TRAIN_EVALUATE
@@ -38,7 +40,9 @@ DATA_OUTPUTS = ["mart", "reference", "current", "drift_report"]
 
 
 def test_published_bundles_reproduce_the_metrics_they_state(spark, workspace):
-    outputs = run_training_job(workspace, mart_features(series(spark, DEMANDS)), forest=SMALL_FOREST)
+    outputs = run_training_job(
+        workspace, mart_features(series(spark, DEMANDS)), forest=SMALL_FOREST
+    )
     bundles = load_bundles(spark, outputs.bundles.path)
     assert tuples(bundles.select("bundle_type", "profile", "feature_cols").distinct()) == [
         ("weighted_ensemble", "mart", list(MART_FEATURES))
@@ -47,6 +51,14 @@ def test_published_bundles_reproduce_the_metrics_they_state(spark, workspace):
     scored = score_rows(holdout, bundles, MART_FEATURES).groupBy("series_id")
     stated = bundles.select("series_id", "metrics.mae", "metrics.rmse", "metrics.mape")
     assert_same(scored.agg(*all_errors("demand", "prediction")), stated)
+    plain, probed = by(
+        with_plain_trees(bundles), "series_id"
+    ), by(probe_bundles(bundles), "series_id")
+    probe = dict(zip(MART_FEATURES, range(10, 80, 10)))
+    assert probed[1].n_trees == SMALL_FOREST.n_trees
+    assert probed[1].probe_prediction == pytest.approx(
+        by_hand.prediction(plain[1].asDict(True), probe)
+    )
     summary = by(outputs.summary(), "series_id")
     assert sorted(summary) == [1, 2, 3, 5]
     assert summary[1].ridge_mape < 10
@@ -59,7 +71,9 @@ def test_published_bundles_reproduce_the_metrics_they_state(spark, workspace):
 def test_incomplete_rows_are_dropped_before_the_split(spark):
     prices = F.expr("if(demand < 5, 'n/a', string(demand))")
     rows = training_rows(series(spark, {1: [*range(10), None]}).withColumn("price", prices))
-    assert tuples(rows, "price", "split") == [*[(v, "train") for v in range(5, 9)], (9, "validation")]
+    assert tuples(rows, "price", "split") == [
+        *[(v, "train") for v in range(5, 9)], (9, "validation")
+    ]
 
 
 @pytest.mark.parametrize("names", [["boosting"], [], ["ridge", "ridge"]])

@@ -18,7 +18,7 @@ HEADER = "sale_date,units_sold\n"
 BAD_LINES = "2024-01-01\n2024-01-01,1,x\n2023-02-29,1\n2024-01-01,1.234\n2024-01-01,12345678901\n"
 FILES = [
     (1, 1, moment(1), HEADER + "2024-01-09,9"),
-    (2, 1, moment(1), '﻿\r\n "Units_Sold" , SALE_DATE\r\n"-1.5", 2024-01-01 \r\n\r\n"",\r\n'),
+    (2, 1, moment(1), '\ufeff\r\n "Units_Sold" , SALE_DATE\r\n"-1.5", 2024-01-01 \r\n\r\n"",\r\n'),
     (3, 2, moment(0), HEADER + "2024-01-02,2\n2024-01-02,2\n" + BAD_LINES),
     (4, 3, moment(5), "sale_date;units_sold\n2024-01-01;1"),
     (5, 3, moment(4), HEADER + "2024-01-01,1"),
