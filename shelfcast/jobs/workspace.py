@@ -74,7 +74,7 @@ class Workspace:
 
 
 class MetricLog:
-    """An append-only table of `run_id`, series, `step`, `metric` and `value`."""
+    """An append-only table of `run_id` (as text), series, `step`, `metric` and `value`."""
 
     def __init__(self, table: StoredTable):
         self.table = table
@@ -82,20 +82,20 @@ class MetricLog:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def logged_runs(self, step: str) -> list:
+    def logged_runs(self, step: str) -> list[str]:
         return self.table.notes().get(step, [])
 
     def record(self, rows: DataFrame, run_ids: Sequence, step: str, metrics: Metrics) -> None:
         """Append the metrics in one row per run and series, leaving out runs logged before."""
         logged = self.logged_runs(step)
-        new = [run_id for run_id in run_ids if run_id not in logged]
+        new = [run_id for run_id in map(str, run_ids) if run_id not in logged]
         if not new and self.table.exists():
             return
         identity = ["run_id", *SERIES, "step"]
         values = (as_column(value).cast("double").alias(name) for name, value in metrics.items())
         entries = (
-            rows.where(F.col("run_id").isin(new))
-            .withColumn("step", F.lit(step))
+            rows.withColumns({"run_id": F.col("run_id").cast("string"), "step": F.lit(step)})
+            .where(F.col("run_id").isin(new))
             .select(*identity, *values)
             .unpivot(identity, list(metrics), "metric", "value")
         )

@@ -7,9 +7,8 @@ from shelfcast.defaults import FULL_FEATURES, LAGS, MIN_HISTORY, WINDOWS
 from shelfcast.kernels.members import Members
 from shelfcast.kernels.ragged import lengths, nest, numbers, starts, unnest
 
-# What a step can offer a model. Models trained on the mart number the weekdays from Sunday.
-MART_WEEKDAY = "dayofweek from Sunday"
-STEP_FEATURES = (*FULL_FEATURES, MART_WEEKDAY)
+# What a step can offer a model: the full features, and then the weekday in each profile's numbers.
+STEP_FEATURES = (*FULL_FEATURES, "full weekday", "mart weekday")
 
 EPOCH_WEEKDAY = 3
 
@@ -27,7 +26,8 @@ def step_features(recent: np.ndarray, day: np.ndarray) -> np.ndarray:
     weekday = (day + EPOCH_WEEKDAY) % 7
     columns = {
         "dayofweek": weekday,
-        MART_WEEKDAY: (weekday + 1) % 7 + 1,
+        "full weekday": weekday,
+        "mart weekday": (weekday + 1) % 7 + 1,
         "month": day.astype("datetime64[D]").astype("datetime64[M]").astype(int) % 12 + 1,
         "is_weekend": weekday >= 5,
         **{f"lag_{k}": recent[:, -k] for k in LAGS},

@@ -114,7 +114,10 @@ def blend(predictions: DataFrame, weights: DataFrame, keys: Sequence[str] = SERI
 
 
 def holdout_ensembles(pairs: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Weight each series' models on the days they all cover, and score the blend on those days."""
+    """Weight each series' models on the days they all cover, and score the blend on those days.
+
+    A series brings one pair per member and day, however often its predictions were logged.
+    """
     series, day = Window.partitionBy(*keys), Window.partitionBy(*keys, "ds")
     holdout = (
         pairs.withColumn("_member", F.dense_rank().over(series.orderBy("model_name")))

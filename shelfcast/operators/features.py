@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.defaults import FULL_FEATURES, LAGS, MART_FEATURES, MIN_HISTORY, SERIES, WINDOWS
+from shelfcast.defaults import LAGS, MIN_HISTORY, SERIES, WINDOWS
 from shelfcast.functions.dates import is_weekend
 from shelfcast.functions.sql import over_days
 from shelfcast.operators.keyed import by_day, running
@@ -151,9 +151,12 @@ def with_stale_flag(series: DataFrame, revised: Column, keys: Sequence[str] = SE
     return series.withColumn("stale", (last_revised >= reach).eqNullSafe(True))
 
 
-def profile_of(features: Sequence[str]) -> str:
-    """`full` if any of the features belongs to that profile alone, else `mart`."""
-    return "full" if set(features) & (set(FULL_FEATURES) - set(MART_FEATURES)) else "mart"
+def profile_of(rows: DataFrame) -> str:
+    """`mart` if a feature table numbers its weekdays from Sunday, else `full`. One row tells."""
+    if "dayofweek" not in rows.columns:
+        return "full"
+    example = rows.select(F.col("dayofweek") == F.dayofweek("ds")).dropna().first()
+    return "mart" if example and example[0] else "full"
 
 
 def _with_previous_days(

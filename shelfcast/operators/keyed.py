@@ -131,8 +131,8 @@ def version_in_force(
     """As-of join: give each event the `version_id` of its key's latest version at that time.
 
     Of versions with equal times the highest id counts, and the id is null before the first one.
-    Events are never paired with every version. Each key's timeline is cut into days, which are
-    scanned independently, each starting from the version carried over from the days before.
+    Events are never paired with every version. Each key's timeline is cut into hours, which are
+    scanned independently, each starting from the version carried over from the hours before.
     """
     stamp = F.struct(version_time, version_id).alias("_version")
     timeline = (
@@ -140,16 +140,17 @@ def version_in_force(
         .unionByName(events.select(*keys, event_time), allowMissingColumns=True)
         .groupBy(*keys, event_time)
         .agg(F.max("_version").alias("_version"))
-        .withColumn("ds", F.col(event_time).cast("date"))
+        .withColumn("_hour", 24 * F.unix_date(F.col(event_time).cast("date")) + F.hour(event_time))
     )
+    earlier_hours = running(Window.partitionBy(*keys).orderBy("_hour"), -1)
     carried = (
-        timeline.groupBy(*keys, "ds")
+        timeline.groupBy(*keys, "_hour")
         .agg(F.max("_version").alias("_closing"))
-        .select(*keys, "ds", F.max("_closing").over(running(by_day(keys), -1)).alias("_opening"))
+        .select(*keys, "_hour", F.max("_closing").over(earlier_hours).alias("_opening"))
     )
-    same_day = running(Window.partitionBy(*keys, "ds").orderBy(event_time))
-    in_force = F.coalesce(F.max("_version").over(same_day), "_opening")[version_id]
-    resolved = timeline.join(carried, [*keys, "ds"]).select(
+    same_hour = running(Window.partitionBy(*keys, "_hour").orderBy(event_time))
+    in_force = F.coalesce(F.max("_version").over(same_hour), "_opening")[version_id]
+    resolved = timeline.join(carried, [*keys, "_hour"]).select(
         *keys, event_time, in_force.alias(version_id)
     )
     return events.join(resolved, [*keys, event_time], "left").select(*events.columns, version_id)

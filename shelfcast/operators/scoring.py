@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from shelfcast.defaults import FULL_FEATURES, HORIZON, SERIES
 from shelfcast.kernels.ragged import lengths, unnest
-from shelfcast.kernels.recursion import MART_WEEKDAY, STEP_FEATURES, forecast_block, score_block
+from shelfcast.kernels.recursion import forecast_block, score_block
 from shelfcast.operators.bundles import input_places, serving_error
 from shelfcast.operators.history import check_horizon, forecast_states
 from shelfcast.operators.keyed import LANE, split_hot_keys
@@ -47,8 +47,9 @@ def score_rows(
     `carry` names bundle columns to add to the result.
     """
     others = [name for name in rows.columns if name not in features]
-    vectors = rows.select(*others, F.array(*features).cast("array<double>").alias("features"))
-    models = _models(bundles, keys, carry, features, input_places(features))
+    offered = F.array(*features, F.weekday("ds"), F.dayofweek("ds")).cast("array<double>")
+    vectors = rows.select(*others, offered.alias("features"))
+    models = _models(bundles, keys, carry, features)
     usable = models.where("_model_error IS NULL").drop("_model_error")
     stretch = F.floor(F.unix_date("ds") / DAYS_PER_BLOCK)
     blocks = _blocks(vectors, keys, stretch).join(usable, list(keys))
@@ -135,7 +136,7 @@ def _forecast(
     states: DataFrame, bundles: DataFrame, on: Sequence[str], carry: Sequence[str], part: Column
 ) -> DataFrame:
     ready = states.withColumn("horizon", F.when(F.isnull("error"), F.col("horizon")))
-    models = _models(bundles, on, carry, FULL_FEATURES, _step_inputs(bundles))
+    models = _models(bundles, on, carry, FULL_FEATURES)
     result = _map_blocks(
         _blocks(ready, on, part).join(models.withColumn("_found", F.lit(True)), list(on), "left"),
         forecast_block,
@@ -146,31 +147,34 @@ def _forecast(
     return result.withColumn("error", error).drop("_found", "_model_error")
 
 
-def _step_inputs(bundles: DataFrame) -> Column:
-    """Places in `STEP_FEATURES`, with the weekday numbering that the bundle was trained on."""
-    places = input_places(FULL_FEATURES)
-    if "profile" not in bundles.columns:
+def _inputs(bundles: DataFrame, features: Sequence[str]) -> Column:
+    """Where a bundle's inputs stand among the features and the two weekday numbers after them.
+
+    A bundle that names its profile gets the weekday it was trained on, whatever the rows hold.
+    """
+    places = input_places(features)
+    if "profile" not in bundles.columns or "dayofweek" not in features:
         return places
-    usual, mart = STEP_FEATURES.index("dayofweek"), STEP_FEATURES.index(MART_WEEKDAY)
-    on_mart = F.col("profile") == "mart"
-    return F.transform(places, lambda p: F.when(on_mart & (p == usual), mart).otherwise(p))
+    given, profile = list(features).index("dayofweek"), F.col("profile")
+    trained = F.when(profile == "full", len(features)).when(profile == "mart", len(features) + 1)
+    return F.transform(places, lambda place: F.coalesce(F.when(place == given, trained), place))
 
 
 def _models(
-    bundles: DataFrame,
-    on: Sequence[str],
-    carry: Sequence[str],
-    features: Sequence[str],
-    inputs: Column,
+    bundles: DataFrame, on: Sequence[str], carry: Sequence[str], features: Sequence[str]
 ) -> DataFrame:
-    """Validate bundles. One that cannot serve keeps its error and loses its members."""
+    """Validate bundles. One that cannot serve keeps its error and loses its members.
+
+    Forests swell many times over when read, so their file size must not win them a broadcast.
+    """
     usable = F.isnull("_model_error")
-    return bundles.withColumn("_model_error", serving_error(features)).select(
+    checked = bundles.hint("merge").withColumn("_model_error", serving_error(features))
+    return checked.select(
         *on,
         *carry,
         "_model_error",
         F.when(usable, F.col("members")).alias("members"),
-        F.when(usable, inputs).alias("inputs"),
+        F.when(usable, _inputs(bundles, features)).alias("inputs"),
     )
 
 

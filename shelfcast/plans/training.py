@@ -180,7 +180,8 @@ def drift_triggered_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric log after replaying each submitted training run on the sales it could see."""
     sales, job_runs = raw_sales(spark, data_dir), read_input(spark, data_dir, "job_runs")
-    return log_training_runs(Workspace.scratch(spark, "run-metrics"), sales, job_runs)
+    logged = log_training_runs(Workspace.scratch(spark, "run-metrics"), sales, job_runs)
+    return logged.withColumn("run_id", F.col("run_id").cast("long"))
 
 
 def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,8 +135,10 @@ class StoredTable:
         return self._commit(_in_stored_layout(rows, manifest).withColumns(marks), manifest, notes)
 
     def compact(self) -> "StoredTable":
-        """Rewrite the current rows into a single folder."""
-        return self.replace(self.read(), self.notes())
+        """Rewrite the current rows into a single folder, keeping their format, keys and notes."""
+        manifest = self._manifest()
+        emptied = manifest | {"versions": [], "keys": self.keys or manifest["keys"]}
+        return self._commit(self.read(), emptied, None)
 
     def _scan(
         self, manifest: dict, versions: Sequence[str], extra: Sequence[StructField] = ()

@@ -9,7 +9,7 @@ from tests.builders import by, day, frame, moment, series, tuples
 
 def logged(spark, entries):
     """Current predictions of series 1 from (model, day offset, value, scoring time) entries."""
-    rows = [(i, 1, day(offset), model, v, moment(at)) for i, (model, offset, v, at) in enumerate(entries)]
+    rows = [(i, 1, day(on), model, v, moment(at)) for i, (model, on, v, at) in enumerate(entries)]
     return accuracy.current_predictions(frame(spark, "prediction_log", rows + rows))
 
 

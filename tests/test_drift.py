@@ -106,9 +106,7 @@ def test_mean_shift_at_its_edges(spark):
     found = by(mean_shift_verdict(mean_shifts(tagged(spark, samples), ["x"])), "series_id")
     assert [name for name, row in found.items() if row.dataset_drift] == ["step"]
     scores = {name: row.per_feature_zscore["x"] for name, row in found.items()}
-    assert scores == pytest.approx(
-        {"just under": 2, "step": 1e9, "no current": None, "one reference": None, "high constant": 0}
-    )
+    assert [scores[name] for name in samples] == pytest.approx([2, 1e9, None, None, 0])
 
 
 def test_histogram_edges_are_exact_and_the_top_value_is_in_the_last_bin(spark):

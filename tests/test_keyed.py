@@ -52,8 +52,11 @@ def test_version_in_force_matches_a_scan_of_all_versions(spark):
         "since",
         "version",
     )
-    expected = [
-        (event, max(((t, v) for v, k, t in versions if k == key and t <= seen), default=(0, None))[1])
-        for event, key, seen in events
+
+    def in_force(key, seen):
+        earlier = [(since, version) for version, k, since in versions if k == key and since <= seen]
+        return max(earlier)[1] if earlier else None
+
+    assert tuples(found, "event", "version") == [
+        (event, in_force(*rest)) for event, *rest in events
     ]
-    assert tuples(found, "event", "version") == expected

@@ -33,7 +33,7 @@ def test_the_metric_log_keeps_earlier_runs_and_takes_none_twice(spark, workspace
     submitted = runs(spark, first, (2, "training", 90, None, 0.3), (3, "training", 90, None, 20.0))
     log_training_runs(workspace, sales, submitted)
     logged = tuples(log_training_runs(workspace, sales, submitted))
-    assert [row[0] for row in logged] == [1, 1, 2, 2]
+    assert [row[0] for row in logged] == ["1", "1", "2", "2"]
     assert logged[:2] == earlier
 
 

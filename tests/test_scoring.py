@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.jobs.serving import run_batch_scoring, run_forecast_job
 from shelfcast.operators import bundles, scoring, versions
-from shelfcast.operators.features import full_features
+from shelfcast.operators.features import full_features, mart_features
 from tests import by_hand
 from tests.builders import bundle, by, day, forest, frame, linear, seasonal, series, stump, tuples
 
@@ -76,7 +76,7 @@ def test_series_without_a_forecast_are_stored_with_the_reason(spark, workspace,
     ]
 
 
-def test_a_mart_bundle_is_served_with_the_marts_weekday_numbers(spark):
+def test_a_bundle_is_served_with_the_weekday_numbers_it_was_trained_on(spark):
     echo = frame(
         spark, "model_bundles", [bundle(k, k, [linear([1.0])], ["dayofweek"]) for k in (1, 2)]
     )
@@ -86,6 +86,11 @@ def test_a_mart_bundle_is_served_with_the_marts_weekday_numbers(spark):
         (1, [2, 3, 4, 5, 6, 7, 1]),
         (2, [0, 1, 2, 3, 4, 5, 6]),
     ]
+    for profile in (full_features, mart_features):
+        monday = profile(series(spark, {1: [1] * 29, 2: [1] * 29})).where(F.col("ds") == day(28))
+        assert tuples(
+            scoring.score_rows(monday, profiled), "series_id", "prediction"
+        ) == [(1, 2), (2, 0)]
 
 
 def test_a_forecast_needs_a_horizon_and_the_series_columns(spark, served):

@@ -55,6 +55,16 @@ def test_upserts_insert_overwrite_delete_and_restore(spark, workspace, monkeypat
     assert tuples(before) == [(None, "n"), (1, "a"), (2, "b")]
 
 
+def test_compaction_keeps_the_format_and_the_notes(spark, workspace):
+    log = workspace.table("t", "json")
+    log.append(entries(spark, (1, "a")), {"batch": 0}).append(
+        entries(spark, (1, None)), {"batch": 1}
+    )
+    (folder,) = workspace.table("t").compact().folders()
+    assert list(Path(folder).glob("part-*.json"))
+    assert (tuples(log.read()), log.notes()) == ([(1, None), (1, "a")], {"batch": 1})
+
+
 def test_rows_of_another_layout_are_refused(spark, workspace):
     table = workspace.table("t").replace(entries(spark, (1, "a")))
     with pytest.raises(ValueError, match="columns"):

@@ -13,6 +13,7 @@ from shelfcast.jobs.serving import load_bundles
 from shelfcast.jobs.training import run_training_job
 from shelfcast.operators.bundles import with_plain_trees
 from shelfcast.operators.features import full_features, mart_features
+from shelfcast.operators.quality import DataQualityError
 from shelfcast.operators.ridge import fit_ridge
 from shelfcast.operators.scoring import score_rows
 from shelfcast.operators.splits import VALIDATION
@@ -68,6 +69,14 @@ def test_published_bundles_reproduce_the_metrics_they_state(spark, workspace):
     assert logged["ensemble", "weight_ridge"].value == summary[1].ridge_weight
 
 
+def test_a_run_that_trains_nothing_leaves_the_published_bundles(spark, workspace):
+    rows = series(spark, {1: seasonal(20)})
+    outputs = run_training_job(workspace, rows.withColumn("x", F.lit(1)), model_names=["ridge"])
+    with pytest.raises(DataQualityError, match="No series"):
+        run_training_job(workspace, rows.withColumn("x", F.lit("n/a")), model_names=["ridge"])
+    assert tuples(outputs.bundles.read(), "series_id", "feature_cols") == [(1, ["x"])]
+
+
 def test_incomplete_rows_are_dropped_before_the_split(spark):
     prices = F.expr("if(demand < 5, 'n/a', string(demand))")
     rows = training_rows(series(spark, {1: [*range(10), None]}).withColumn("price", prices))
