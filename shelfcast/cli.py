@@ -115,9 +115,10 @@ def end_to_end(
     source: str,
     split_date: date = SPLIT_DATE,
     val_fraction: float = VAL_FRACTION,
+    pages: bool = False,
 ) -> DataFrame:
     """Build full features, test them for drift, train on them and store a summary."""
-    summary = run_end_to_end(workspace, source, split_date, val_fraction)
+    summary = run_end_to_end(workspace, source, split_date, val_fraction, pages=pages)
     return workspace.table("summary", "json").replace(summary).read()
 
 

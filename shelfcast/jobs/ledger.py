@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.defaults import DAY, MIN_HISTORY, SERIES
 from shelfcast.jobs.workspace import Workspace
-from shelfcast.operators.keyed import having_counted_keys
+from shelfcast.operators.keyed import having_counted_keys, having_keys
 from shelfcast.operators.staging import exact_daily_totals
 
 # How far back the first look for history goes: this many days before the revisions of all series
@@ -49,7 +49,8 @@ class DailyLedger:
 
     def earliest_revised(self, since: int) -> Column:
         """The first date that was changed by revision `since` or a later one."""
-        return self.table.read().where(F.col("revision") >= since).agg(F.min("ds")).scalar()
+        written = self.table.read_with_superseded()
+        return written.where(F.col("revision") >= since).agg(F.min("ds")).scalar()
 
     def revised_histories(self, since: int) -> DataFrame:
         """The days `revised` from revision `since` on, with all the days that their features need.
@@ -62,16 +63,24 @@ class DailyLedger:
         days = self.days().select(*DAY, "demand", is_revised.alias("revised"))
         if since <= self.table.notes()["first_revision"]:
             return days
-        starts = days.where("revised").groupBy(*series).agg(F.min("ds").alias("start"))
+        # A day never loses its row or its demand, so its earlier states can be counted with it.
+        written = self.table.read_with_superseded()
+        starts = written.where(is_revised).groupBy(*series).agg(F.min("ds").alias("start"))
         (usual_start,) = starts.agg(F.approx_percentile("start", OUTLYING_SHARE)).first()
         if usual_start is None:
             return days.limit(0)
         is_recent = F.col("ds") >= usual_start - LOOK_BACK
-        recent = days.where(is_recent).join(starts, series)
-        lead_in = recent.where("ds < start AND demand IS NOT NULL").groupBy(*series).count()
-        lacking = starts.join(lead_in.where(F.col("count") >= MIN_HISTORY), series, "left_anti")
-        older = having_counted_keys(days.where(~is_recent), lacking.select(*series))
-        return recent.drop("start").unionByName(older)
+        covered = (
+            written.where(is_recent & F.isnotnull("demand"))
+            .join(starts, series)
+            .where("ds < start")
+            .groupBy(*series)
+            .agg(F.count_distinct("ds").alias("n_days"))
+            .where(F.col("n_days") >= MIN_HISTORY)
+        )
+        changed = starts.select(*series)
+        older = having_counted_keys(days.where(~is_recent), changed.join(covered, series, "anti"))
+        return having_keys(days.where(is_recent), changed).unionByName(older)
 
     def _on_top_of_stored(self, totals: DataFrame, earliest: Column) -> DataFrame:
         stored = self.table.read().where(F.col("ds") >= earliest)

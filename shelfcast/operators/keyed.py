@@ -75,11 +75,9 @@ def having_counted_keys(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     return having_keys(stored, F.broadcast(wanted) if n_keys <= MAX_BROADCAST_KEYS else wanted)
 
 
-def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
-    """Use every core for rows that are small but costly, which Spark would merge into few tasks."""
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *by)
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows by key ahead of costly work, into tasks that Spark sizes at run time."""
+    return rows.hint("rebalance", *keys)
 
 
 def split_hot_keys(

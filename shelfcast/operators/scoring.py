@@ -17,6 +17,7 @@ from shelfcast.defaults import FULL_FEATURES, HORIZON, SERIES
 from shelfcast.kernels.ragged import lengths, unnest
 from shelfcast.kernels.recursion import forecast_block, score_block
 from shelfcast.operators.bundles import input_places, serving_error
+from shelfcast.operators.features import feature_columns
 from shelfcast.operators.history import check_horizon, forecast_states
 from shelfcast.operators.keyed import LANE, split_hot_keys
 from shelfcast.operators.splits import with_position
@@ -37,15 +38,15 @@ BlockFunction = Callable[[pa.RecordBatch, pa.StructArray, np.ndarray], list[pa.A
 def score_rows(
     rows: DataFrame,
     bundles: DataFrame,
-    features: Sequence[str] = FULL_FEATURES,
     keys: Sequence[str] = SERIES,
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Replace the `features` of daily rows by the `prediction` of their series' bundle.
+    """Replace the features of daily rows by the `prediction` of their series' bundle.
 
     Rows without a usable bundle are left out, and a series with several bundles is scored by each.
     `carry` names bundle columns to add to the result.
     """
+    features = feature_columns(rows, keys)
     others = [name for name in rows.columns if name not in features]
     offered = F.array(*features, F.weekday("ds"), F.dayofweek("ds")).cast("array<double>")
     vectors = rows.select(*others, offered.alias("features"))

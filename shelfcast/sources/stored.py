@@ -90,6 +90,11 @@ class StoredTable:
         untouched = base.join(changes, [base[k].eqNullSafe(changes[k]) for k in keys], "left_anti")
         return untouched.unionByName(changes.where("NOT _deleted").select(*base.columns))
 
+    def read_with_superseded(self) -> DataFrame:
+        """The current rows and perhaps earlier states of them, which takes no more than a scan."""
+        manifest = self._manifest()
+        return self._scan(manifest, manifest["versions"])
+
     def replace(
         self, rows: DataFrame, notes: Notes | None = None, audit: Audit | None = None
     ) -> "StoredTable":

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from shelfcast import cli
@@ -35,6 +37,17 @@ def test_from_simulated_sales_to_a_forecast(run):
     assert all(100 < demand < 260 for demand in forecast)
 
 
+def test_a_year_of_growth_is_reported_as_drift_and_still_forecast_well(run):
+    run("generate --parquet --assume level_scale=1.4 extra_trend_per_day=0.2 noise_scale=2.5")
+    out = run("end-to-end --source {out}/parquet/sales --pages")
+    assert tuples(out.table("drift_report").read(), "n_reference", "n_current") == [(337, 365)]
+    (summary,) = out.table("summary").read().collect()
+    assert (summary.dataset_drift, summary.n_train, summary.n_val) == (True, 561, 141)
+    assert summary.ridge_weight + summary.forest_weight == pytest.approx(1)
+    assert summary.ensemble_mape < 20
+    assert len(list(Path(out.folder).glob("drift_pages/*/series_id=0/*.htm"))) == 1
+
+
 def test_a_plain_csv_without_series_ids_is_one_series(run, tmp_path):
     lines = [f"{day(i - 40)},{units}" for i, units in enumerate(seasonal(60))]
     (tmp_path / "sales.csv").write_text("\n".join(["sale_date,units_sold", *lines]))

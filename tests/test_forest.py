@@ -33,13 +33,15 @@ def error_after(y, goes_left) -> float:
     return sum(((side - side.mean()) ** 2).sum() for side in (y[goes_left], y[~goes_left]))
 
 
+@pytest.mark.parametrize("outlier", [0, 1e9])
 @pytest.mark.parametrize(("n_rows", "max_depth"), [(1, 3), (2, 3), (64, 8), (300, 4), (5000, 8)])
-def test_every_split_is_the_best_one_and_every_leaf_is_a_mean(n_rows, max_depth):
+def test_every_split_is_the_best_one_and_every_leaf_is_a_mean(n_rows, max_depth, outlier):
     draw = np.random.default_rng(n_rows)
     x = np.column_stack(
         [draw.normal(size=n_rows).round(1), draw.integers(3, size=n_rows), [7] * n_rows]
     )
     y = 1000 + 3 * x[:, 0] * x[:, 1] + draw.normal(size=n_rows)
+    y[0] += outlier
     trees = grow_forest(x, y, n_trees=3, max_depth=max_depth, seed=5).to_pylist()
     samples = np.random.default_rng(5).integers(n_rows, size=(3, n_rows))
     for tree, sample in zip(trees, samples, strict=True):

@@ -49,7 +49,7 @@ def test_published_bundles_reproduce_the_metrics_they_state(spark, workspace):
         ("weighted_ensemble", "mart", list(MART_FEATURES))
     ]
     holdout = outputs.training_data.read().where(VALIDATION)
-    scored = score_rows(holdout, bundles, MART_FEATURES).groupBy("series_id")
+    scored = score_rows(holdout, bundles).groupBy("series_id")
     stated = bundles.select("series_id", "metrics.mae", "metrics.rmse", "metrics.mape")
     assert_same(scored.agg(*all_errors("demand", "prediction")), stated)
     plain, probed = by(
