@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 LANE = "_lane"
 ROWS_PER_LANE = 512
 
+# Lanes of the hottest key. Each costs a copy of its lookup row, which may be a large model.
+MAX_LANES = 2048
+
 # At most this many keys are salted, which bounds their broadcast. Any other key has less than one
 # part in this many of the rows, and is joined as it is.
 MAX_HOT_KEYS = 10_000
@@ -92,11 +95,12 @@ def split_hot_keys(
     A key gets one lane for every `rows_per_lane` of its rows, so only the lookup rows of hot keys
     are repeated. The lane follows from the unique `row_id` and is the same in a retried task.
     """
+    needed = F.least(F.ceil(F.count("*") / rows_per_lane), F.lit(MAX_LANES))
     hot = (
         rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_lane).alias("_lanes"))
+        .agg(F.count("*").alias("_n_rows"), needed.alias("_lanes"))
         .where("_lanes > 1")
-        .orderBy(F.desc("_lanes"), *keys)
+        .orderBy(F.desc("_n_rows"), *keys)
         .limit(MAX_HOT_KEYS)
         .select(F.struct(*keys).alias("_hot_key"), "_lanes")
     )

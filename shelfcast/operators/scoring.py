@@ -44,7 +44,7 @@ def score_rows(
     """Replace the features of daily rows by the `prediction` of their series' bundle.
 
     Rows without a usable bundle are left out, and a series with several bundles is scored by each.
-    `carry` names bundle columns to add to the result.
+    A row that lacks one of the bundle's inputs gets null. `carry` names bundle columns to keep.
     """
     features = feature_columns(rows, keys)
     others = [name for name in rows.columns if name not in features]

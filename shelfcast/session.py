@@ -11,6 +11,9 @@ SETTINGS = {
     # small inputs are cut into more tasks than their size alone suggests.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Jobs and micro-batches repeat the same stages. These let them share the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -31,6 +31,10 @@ class Folder:
         """When the file was last written, in seconds on the file system's own clock."""
         return self._fs.getFileStatus(self._child(name)).getModificationTime() / 1000
 
+    def size(self, name: str) -> int:
+        """The bytes in a child and everything below it."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def write(self, name: str, content: bytes) -> None:
         stream = self._fs.create(self._child(name))
         try:

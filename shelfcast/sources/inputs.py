@@ -10,6 +10,9 @@ from shelfcast.sources.stored import StoredTable
 
 CATALOG_PREFIX = "table:"
 
+# A stream works through a backlog in steps of this size, so that a restart repeats only one.
+BATCH_LIMIT = {"maxBytesPerTrigger": 2**40}
+
 # A DataFrame, `table:<name>` for a catalog table, or the path of a stored table, of Parquet data
 # or of CSV data with a header (a path that ends in `.csv`).
 Source = DataFrame | str
@@ -28,9 +31,8 @@ def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The same table as a stream of its present and future files."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else BATCH_LIMIT
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**limit)
     # A file stream takes a folder or a pattern, and only a pattern also fits a single file.
     literal_dir = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))
     return reader.parquet(input_path(literal_dir, "{" + name + "}"))

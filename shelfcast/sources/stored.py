@@ -25,8 +25,11 @@ MANIFEST = "_manifest.json"
 VERSION_PATTERN = "v" + "[0-9]" * 8
 FORMAT_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": False}, "csv": {"header": True}}
 
-# Upserts are folded into a new full copy once this many have piled up.
+# Once this many upserts have piled up they are merged into one, and once they have grown to this
+# share of the full copy they are merged into a new full copy.
 MAX_CHANGE_SETS = 16
+REWRITE_SHARE = 0.25
+
 CHANGE_MARKS = (StructField("_order", IntegerType()), StructField("_deleted", BooleanType()))
 
 Notes = Mapping[str, Any]
@@ -86,7 +89,7 @@ class StoredTable:
         if not (keys and later):
             return self._scan(manifest, [first, *later])
         base = self._scan(manifest, [first])
-        changes = latest(self._scan(manifest, later, CHANGE_MARKS), keys, ["_order"])
+        changes = self._net_changes(manifest)
         untouched = base.join(changes, [base[k].eqNullSafe(changes[k]) for k in keys], "left_anti")
         return untouched.unionByName(changes.where("NOT _deleted").select(*base.columns))
 
@@ -134,8 +137,10 @@ class StoredTable:
         manifest = self._find_manifest()
         if manifest is None:
             return self.replace(rows.where(~deleted), notes)
-        if len(manifest["versions"]) > MAX_CHANGE_SETS or manifest["keys"] != self.keys:
+        if manifest["keys"] != self.keys:
             manifest = self.compact()._manifest()
+        elif len(manifest["versions"]) > MAX_CHANGE_SETS:
+            manifest = self._merge_changes(manifest)._manifest()
         marks = {"_order": F.lit(len(manifest["versions"])), "_deleted": deleted}
         return self._commit(_in_stored_layout(rows, manifest).withColumns(marks), manifest, notes)
 
@@ -145,6 +150,17 @@ class StoredTable:
         emptied = manifest | {"versions": [], "keys": self.keys or manifest["keys"]}
         return self._commit(self.read(), emptied, None)
 
+    def _net_changes(self, manifest: dict) -> DataFrame:
+        changes = self._scan(manifest, manifest["versions"][1:], CHANGE_MARKS)
+        return latest(changes, manifest["keys"], ["_order"])
+
+    def _merge_changes(self, manifest: dict) -> "StoredTable":
+        full_copy, *change_sets = map(self._folder.size, manifest["versions"])
+        if sum(change_sets) > REWRITE_SHARE * full_copy:
+            return self.compact()
+        merged = self._net_changes(manifest).withColumn("_order", F.lit(1))
+        return self._commit(merged, manifest | {"versions": manifest["versions"][:1]}, None)
+
     def _scan(
         self, manifest: dict, versions: Sequence[str], extra: Sequence[StructField] = ()
     ) -> DataFrame:

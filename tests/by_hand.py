@@ -1,5 +1,8 @@
 """Slow, plain Python versions of the computations, to hold the Spark ones to."""
 
+import json
+import math
+import re
 from datetime import date, timedelta
 from statistics import fmean, stdev
 
@@ -72,3 +75,36 @@ def ks(a, b) -> float:
 def wasserstein(a, b) -> float:
     values, gaps = distribution_gaps(a, b)
     return float(gaps[:-1] @ np.diff(values))
+
+
+def request_error(body: str) -> str | None:
+    def refuse(constant):
+        raise ValueError(constant)
+
+    def as_number(value) -> float:
+        is_quoted = isinstance(value, str) and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", value)
+        return float(value) if is_quoted or isinstance(value, float) else math.nan
+
+    def is_point(point) -> bool:
+        try:
+            is_date = date.fromisoformat(point["ds"]).isoformat() == point["ds"]
+            return is_date and math.isfinite(as_number(point["demand"]))
+        except (KeyError, TypeError, ValueError):
+            return False
+
+    try:
+        request = json.loads(body, parse_constant=refuse, parse_int=float)
+    except ValueError:
+        request = None
+    if not isinstance(request, dict):
+        return "bad_json"
+    history = request.get("history")
+    if not isinstance(history, list):
+        return "no_history"
+    if not all(map(is_point, history)):
+        return "bad_point"
+    if as_number(request.get("horizon", 1.0)) not in range(1, 91):
+        return "bad_horizon"
+    if not history:
+        return "empty_history"
+    return "short_history" if len(history) < 28 else None

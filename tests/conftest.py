@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         # Test queries are too short to repay the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -28,12 +28,13 @@ def test_only_hot_keys_are_split_and_no_row_is_lost(spark):
 
 def test_hot_keys_beyond_the_salted_ones_and_null_keys_keep_their_rows(spark, monkeypatch):
     monkeypatch.setattr(keyed, "MAX_HOT_KEYS", 2)
-    rows = spark.range(5000).selectExpr("id", "nullif(id % 5, 0) AS key")
+    monkeypatch.setattr(keyed, "MAX_LANES", 3)
+    rows = spark.range(15_000).selectExpr("id", "nullif(id % 5, 0) AS key")
     lookup = spark.range(4).selectExpr("id AS key", "10 * id AS found")
     assert tuples(keyed.look_up(rows, lookup, ["key"], "id").groupBy("key", "found").count()) == [
-        (None, None, 1000),
-        *[(key, 10 * key, 1000) for key in (1, 2, 3)],
-        (4, None, 1000),
+        (None, None, 3000),
+        *[(key, 10 * key, 3000) for key in (1, 2, 3)],
+        (4, None, 3000),
     ]
 
 

@@ -51,6 +51,15 @@ def test_rows_are_scored_in_each_bundles_own_order_and_the_rest_reported(
     assert tuples(workspace.table("unscored").read()) == [*REASONS, (8, "no_model")]
 
 
+def test_a_missing_input_gives_no_prediction_but_a_missing_extra_does_no_harm(spark):
+    on_y = bundle(1, 1, [forest(stump(0, 5.0, 1, 2))], ["y"])
+    on_both = bundle(2, 2, [linear([1.0, 1.0])], ["x", "y"])
+    entries = [(1, day(0), None, 5), (1, day(1), 5, None), (2, day(0), 1, 2)]
+    rows = frame(spark, "series_id BIGINT, ds DATE, x DOUBLE, y DOUBLE", entries)
+    scored = scoring.score_rows(rows, frame(spark, "model_bundles", [on_y, on_both]))
+    assert [row[-1] for row in tuples(scored)] == [1, None, 3]
+
+
 def test_forecasts_feed_the_blend_back_and_refill_gaps_at_every_step(spark, served):
     history = series(spark, {1: GAPPY, 2: GAPPY})
     found = by(scoring.forecast_series(history, served, horizon=120), "series_id")

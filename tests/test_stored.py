@@ -41,7 +41,11 @@ def test_files_without_a_manifest_do_not_count(spark, workspace):
     assert table.unused_folders() == [f"{table.path}/v00000001"]
 
 
-def test_upserts_insert_overwrite_delete_and_restore(spark, workspace, monkeypatch):
+@pytest.mark.parametrize(("rewrite_share", "n_folders"), [(0, 2), (1000, 3)])
+def test_upserts_insert_overwrite_delete_and_restore(
+    spark, workspace, monkeypatch, rewrite_share, n_folders
+):
+    monkeypatch.setattr(stored, "REWRITE_SHARE", rewrite_share)
     monkeypatch.setattr(stored, "MAX_CHANGE_SETS", 2)
     table, gone = workspace.table("t", keys=["key"]), F.col("value") == "gone"
     table.upsert(entries(spark, (1, "a"), (2, "b"), (None, "n"), (9, "gone")), {"first": 1}, gone)
@@ -51,7 +55,7 @@ def test_upserts_insert_overwrite_delete_and_restore(spark, workspace, monkeypat
     assert tuples(table.read()) == [(None, "m"), (3, "c")]
     table.upsert(entries(spark, (1, "back")), {"last": 4})
     assert tuples(workspace.table("t").read()) == [(None, "m"), (1, "back"), (3, "c")]
-    assert (len(table.folders()), table.notes()) == (2, {"first": 1, "last": 4})
+    assert (len(table.folders()), table.notes()) == (n_folders, {"first": 1, "last": 4})
     assert tuples(before) == [(None, "n"), (1, "a"), (2, "b")]
 
 

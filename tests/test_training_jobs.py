@@ -21,6 +21,7 @@ from shelfcast.operators.training import fit_member, training_rows
 from shelfcast.operators.versions import probe_bundles
 from shelfcast.plans import training
 from shelfcast.plans.common import daily_rows
+from shelfcast.plans.features_sql import SPLIT_HOLDOUT
 from shelfcast.plans.training_sql import RIDGE_FIT, TRAIN_EVALUATE
 from tests import by_hand
 from tests.builders import (
@@ -105,6 +106,15 @@ def test_the_training_job_keeps_its_laws(spark, data_root):
     for error in ("mae", "rmse"):
         bound = sum(found[f"{m}_weight"] * found[f"{m}_{error}"] for m in ("ridge", "forest"))
         assert (found[f"ensemble_{error}"] <= bound + 1e-9).all()
+    rows = run_sql(SPLIT_HOLDOUT, data_dir).to_pandas()
+    train, holdout = rows[rows.split == "train"], rows[rows.split == "validation"]
+    misses = holdout.demand - holdout.series_id.map(train.groupby("series_id").demand.mean())
+    rmse_of_mean = found.series_id.map((misses**2).groupby(holdout.series_id).mean() ** 0.5)
+    beats_the_mean = (found.forest_rmse < rmse_of_mean)[found.n_train >= 100]
+    assert len(beats_the_mean) >= 50
+    assert beats_the_mean.mean() > 0.5
+    forests = summary.selectExpr("series_id", "forest_mae AS mae", "forest_rmse AS rmse")
+    assert_same(training.forest_fit(spark, str(data_dir)).select(*forests.columns), forests)
 
 
 def test_forecasts_use_the_trained_members_on_the_blended_history(spark, data_root):
