@@ -1,4 +1,7 @@
-"""Recursive forecasts for a batch of series: steps follow one another, series advance together."""
+"""Applying a batch of bundles, once to given features or step after step to their own forecasts.
+
+Steps have to follow one another, but all the series in a batch take each step together.
+"""
 
 import numpy as np
 import pyarrow as pa

@@ -89,15 +89,18 @@ def split_hot_keys(
     keys: Sequence[str],
     row_id: str,
     rows_per_lane: int = ROWS_PER_LANE,
+    sized_by: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Salt both sides of a many-to-one join, which can then run on `keys` and `LANE`.
 
     A key gets one lane for every `rows_per_lane` of its rows, so only the lookup rows of hot keys
-    are repeated. The lane follows from the unique `row_id` and is the same in a retried task.
+    are repeated. The lane follows from the `row_id` and is the same in a retried task. If the rows
+    are costly to compute, keys are counted in the cheaper frame `sized_by` instead.
     """
     needed = F.least(F.ceil(F.count("*") / rows_per_lane), F.lit(MAX_LANES))
+    counted = rows if sized_by is None else sized_by
     hot = (
-        rows.groupBy(*keys)
+        counted.groupBy(*keys)
         .agg(F.count("*").alias("_n_rows"), needed.alias("_lanes"))
         .where("_lanes > 1")
         .orderBy(F.desc("_n_rows"), *keys)

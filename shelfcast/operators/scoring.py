@@ -20,7 +20,6 @@ from shelfcast.operators.bundles import input_places, serving_error
 from shelfcast.operators.features import feature_columns
 from shelfcast.operators.history import check_horizon, forecast_states
 from shelfcast.operators.keyed import LANE, split_hot_keys
-from shelfcast.operators.splits import with_position
 
 STATE_COLUMNS = ("recent", "last_known")
 MODEL_COLUMNS = ("members", "inputs")
@@ -124,15 +123,6 @@ def forecast_points(date_type: str = "date") -> Column:
     return F.expr(f"transform(forecast, (demand, place) -> struct({day} AS ds, demand AS demand))")
 
 
-def timeline(series: DataFrame, forecasts: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Observed days followed by forecast days, with their `position` and `is_forecast`."""
-    columns = [*keys, "ds", "demand"]
-    observed = series.select(*columns, F.lit(False).alias("is_forecast"))
-    predicted = forecast_days(forecasts).select(*columns, F.lit(True).alias("is_forecast"))
-    days = with_position(observed.unionByName(predicted), keys)
-    return days.select(*keys, "ds", "position", "demand", "is_forecast")
-
-
 def _forecast(
     states: DataFrame, bundles: DataFrame, on: Sequence[str], carry: Sequence[str], part: Column
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from shelfcast.operators.bundles import (
     newest_bundles,
     with_plain_trees,
 )
-from shelfcast.operators.keyed import look_up, version_in_force
+from shelfcast.operators.keyed import LANE, look_up, split_hot_keys, version_in_force
 from shelfcast.operators.scoring import forecast_requests, score_own_input, score_rows
 
 
@@ -38,9 +38,10 @@ def probe_bundles(bundles: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame
 
 
 def bundle_errors(rows: DataFrame, bundles: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """MAE and RMSE of every usable bundle on its series' full feature rows."""
+    """Errors of every usable bundle on its series' feature rows, however many bundles it has."""
+    bundles, rows = split_hot_keys(bundles, rows, keys, "bundle_id")
     return (
-        score_rows(rows, bundles, keys=keys, carry=["bundle_id"])
+        score_rows(rows, bundles, [*keys, LANE], carry=["bundle_id"])
         .groupBy("bundle_id", *keys)
         .agg(
             F.count("*").alias("n"),

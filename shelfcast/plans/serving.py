@@ -1,17 +1,14 @@
 """Scores, forecasts and answers to requests, from the published bundles."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.defaults import HORIZON
-from shelfcast.functions.errors import mae, rmse
 from shelfcast.jobs.replay import merge_run_forecasts
 from shelfcast.jobs.serving import run_batch_scoring, run_forecast_job, run_request_job
 from shelfcast.jobs.workspace import Workspace
-from shelfcast.operators import bundles, scoring, versions
+from shelfcast.operators import bundles, outlook, scoring, versions
 from shelfcast.operators.history import tail
 from shelfcast.operators.requests import parse_pastes, parse_requests, tail_requests
-from shelfcast.operators.staging import with_labels
 from shelfcast.plans.common import (
     daily_rows,
     full_rows,
@@ -75,20 +72,14 @@ def forecast_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """One numbered timeline per series: its observed days, then its two-week forecast."""
     series = daily_rows(spark, data_dir)
-    return scoring.timeline(series, _forecasts(series, data_dir))
+    return outlook.timeline(series, _forecasts(series, data_dir))
 
 
 def forecast_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast demand per day for every store, every category and the whole business."""
     forecasts = _forecasts(daily_rows(spark, data_dir), data_dir)
     catalog = read_input(spark, data_dir, "series_catalog")
-    days = scoring.forecast_days(with_labels(forecasts, catalog, ["store_id", "category"]))
-    levels = F.expr("map('store', store_id, 'category', category, 'total', 'all')")
-    return (
-        days.select(F.explode(levels).alias("level", "name"), "ds", "demand")
-        .groupBy("level", "name", "ds")
-        .agg(F.count("*").alias("n_series"), F.sum("demand").alias("demand"))
-    )
+    return outlook.roll_up(forecasts, catalog, {"store": "store_id", "category": "category"})
 
 
 def forecast_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,21 +122,10 @@ def score_pasted_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_error_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the error of the forecasts served to requests grows with the days ahead."""
+    requests = read_input(spark, data_dir, "forecast_requests")
     served = served_bundles(spark, data_dir)
-    forecasts = scoring.forecast_requests(_requests(spark, data_dir), served, "request_id")
-    actuals = observed_rows(spark, data_dir).withColumnRenamed("demand", "actual")
-    return (
-        scoring.forecast_days(forecasts)
-        .join(actuals, ["series_id", "ds"], "left")
-        .groupBy("step")
-        .agg(
-            F.count("*").alias("n_points"),
-            F.count("actual").alias("n_scored"),
-            F.expr("avg(demand - actual) AS bias"),
-            mae("actual", "demand").alias("mae"),
-            rmse("actual", "demand").alias("rmse"),
-        )
-    )
+    forecasts = scoring.forecast_requests(parse_requests(requests), served, "request_id")
+    return outlook.errors_by_step(forecasts, requests, observed_rows(spark, data_dir))
 
 
 def replay_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Monitors of monthly drift and weekly accuracy, revised as late rows come in."""
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -41,8 +40,9 @@ def monitor_drift(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         ledger.add(batch, batch_id)
         touched = batch.select(*SERIES, month_start("sale_date").alias("month_start"))
+        days = ledger.days().where(_from_first(touched, "month_start"))
         months = (
-            _days_in(ledger.days(), touched, month_start)
+            having_keys(days.withColumn("month_start", month_start("ds")), touched)
             .groupBy(*MONTH)
             .agg(F.count("*").alias("n_days"), F.expr(mean_sql("demand")).alias("cur_mean"))
             .join(baseline.read(), list(SERIES), "left")
@@ -68,7 +68,7 @@ def monitor_accuracy(
     def store_predictions(logged: DataFrame) -> None:
         news = current_predictions(logged)
         if predictions.exists():
-            stored = predictions.read().where(F.col("ds") >= logged.agg(F.min("ds")).scalar())
+            stored = predictions.read().where(_from_first(logged, "ds"))
             news = newer_than(news, stored, MODEL_DAY, SCORING_ORDER)
         predictions.upsert(news)
 
@@ -77,9 +77,10 @@ def monitor_accuracy(
         store_predictions(batch.where("NOT is_sale"))
         sold_or_predicted_day = F.coalesce("sale_date", "ds")
         touched = batch.select(*SERIES, week_start(sold_or_predicted_day).alias("week_start"))
-        sold = ledger.days().where(F.col("ds") >= touched.agg(F.min("week_start")).scalar())
+        sold = ledger.days().where(_from_first(touched, "week_start"))
+        predicted = predictions.read().where(_from_first(touched, "week_start"))
         weeks = (
-            _days_in(predictions.read(), touched, week_start)
+            having_keys(predicted.withColumn("week_start", week_start("ds")), touched)
             .join(sold.select(*DAY, "demand"), list(DAY), "left")
             .groupBy(*MODEL_WEEK)
             .agg(F.expr("count(demand, prediction) AS n"), *all_errors("demand", "prediction"))
@@ -92,8 +93,6 @@ def monitor_accuracy(
     return start(workspace, both, apply_batch, monitor.read, every)
 
 
-def _days_in(days: DataFrame, periods: DataFrame, start_of: Callable[[str], Column]) -> DataFrame:
-    """The days within some periods, each given as a series and, in the last column, a start."""
-    start = periods.columns[-1]
-    reached = days.where(F.col("ds") >= periods.agg(F.min(start)).scalar())
-    return having_keys(reached.withColumn(start, start_of("ds")), periods)
+def _from_first(batch: DataFrame, day: str) -> Column:
+    """A bound that lets the scan of a stored table skip the days before a batch's first."""
+    return F.col("ds") >= batch.agg(F.min(day)).scalar()

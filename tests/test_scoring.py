@@ -110,6 +110,14 @@ def test_a_forecast_needs_a_horizon_and_the_series_columns(spark, served):
         scoring.forecast_series(history.withColumnRenamed("demand", "units"), served)
 
 
+def test_every_version_of_a_much_republished_model_is_compared(spark):
+    constants = [bundle(i, 1, [linear([], i)], [], at=-i) for i in range(1200)]
+    published = frame(spark, "model_bundles", constants)
+    errors = versions.bundle_errors(full_features(series(spark, {1: [-1.0] * 30})), published)
+    ranked = tuples(versions.rank_bundles(errors, published))
+    assert ranked == [(i, 1, i == 0, 2, i + 1, i + 1, i) for i in range(1200)]
+
+
 def test_metadata_never_falls_back_to_an_older_bundle(served):
     found = by(bundles.describe(served, ["series_id", "bundle_id"]), "series_id")
     members = [("ridge", 0.7), ("random_forest", 0.5)]
