@@ -49,15 +49,17 @@ class Forests:
 
     def predict(self, forest: np.ndarray, x: np.ndarray) -> np.ndarray:
         """The mean over the trees of `forest[i]` for each row `x[i]`, or 0 if it has no trees."""
-        n_trees = self.n_trees[forest]
-        totals = np.zeros(len(forest))
-        cuts = 1 + np.flatnonzero(np.diff(np.cumsum(n_trees) // WALKS_PER_GROUP))
-        for rows in np.split(np.arange(len(forest)), cuts):
+        n_trees, means = self.n_trees[forest], np.zeros(len(forest))
+        wooded = np.flatnonzero(n_trees)
+        cuts = 1 + np.flatnonzero(np.diff(np.cumsum(n_trees[wooded]) // WALKS_PER_GROUP))
+        for rows in np.split(wooded, cuts):
             row, tree = unnest(n_trees[rows])
             roots = self.root[self.first_tree[forest[rows]][row] + tree]
-            leaves = self._descend(roots, row, x[rows])
-            totals[rows] = np.bincount(row, self.leaf_value[leaves], len(rows))
-        return totals / np.maximum(n_trees, 1)
+            values = self.leaf_value[self._descend(roots, row, x[rows])]
+            # Averaging around the first tree keeps the result exact when all trees agree.
+            first = values[starts(n_trees[rows])]
+            means[rows] = first + np.bincount(row, values - first[row]) / n_trees[rows]
+        return means
 
     def _descend(self, node: np.ndarray, row: np.ndarray, x: np.ndarray) -> np.ndarray:
         walking = np.flatnonzero(self.feature[node] >= 0)

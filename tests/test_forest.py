@@ -59,9 +59,10 @@ def test_every_split_is_the_best_one_and_every_leaf_is_a_mean(n_rows, max_depth,
                 assert taken == pytest.approx(best, rel=1e-3, abs=1e-3)
 
 
-def test_a_constant_target_grows_single_leaves():
-    trees = grow_forest(np.arange(50.0)[:, None], np.full(50, 0.1), 4, 8, seed=1).to_pylist()
-    assert [[node["leaf_value"] for node in tree] for tree in trees] == [[0.1]] * 4
+def test_a_constant_target_grows_single_leaves_and_is_predicted_exactly():
+    trees = grow_forest(np.arange(50.0)[:, None], np.full(50, 0.1), 100, 8, seed=1)
+    assert [[node["leaf_value"] for node in tree] for tree in trees.to_pylist()] == [[0.1]] * 100
+    assert Forests(nest(trees, np.array([100]))).predict(np.zeros(1, int), np.ones((1, 1))) == 0.1
 
 
 def test_packed_forests_predict_what_their_nodes_say():
