@@ -27,7 +27,7 @@ from shelfcast.operators.bundles import describe
 from shelfcast.operators.forest import DEFAULT_FOREST, ForestSettings
 from shelfcast.operators.staging import daily_demand
 from shelfcast.session import build_session
-from shelfcast.sources.inputs import read_input, read_sales, read_source, stream_input
+from shelfcast.sources.inputs import as_keyed, read_input, read_sales, read_source, stream_input
 from shelfcast.sources.landing import landed_exports
 from shelfcast.streaming import intake, monitors, sales
 
@@ -126,7 +126,7 @@ def update_mart(
     workspace: Workspace, source: str, loaded_before: datetime | None = None
 ) -> DataFrame:
     """Merge newly loaded sales into the stored mart."""
-    return refresh_mart(workspace, read_source(workspace.spark, source), loaded_before)
+    return refresh_mart(workspace, as_keyed(read_source(workspace.spark, source)), loaded_before)
 
 
 def correct(workspace: Workspace, source: str, corrections: str) -> DataFrame:
@@ -146,7 +146,7 @@ def forecast(workspace: Workspace, source: str, bundles: str, horizon: int = HOR
 def score(workspace: Workspace, source: str, bundles: str) -> DataFrame:
     """Predict every row of a feature table."""
     rows, published = read_source(workspace.spark, source), read_source(workspace.spark, bundles)
-    scores = serving.run_batch_scoring(workspace, rows, published)
+    scores = serving.run_batch_scoring(workspace, as_keyed(rows), published)
     return workspace.table("scores").replace(scores).read()
 
 

@@ -37,6 +37,10 @@ class Workspace:
         """A new workspace in the cluster's shared scratch folder."""
         return cls(spark, scratch_folder(spark, purpose))
 
+    def within(self, name: str) -> "Workspace":
+        """The workspace in a subfolder, for a job whose tables no other job may touch."""
+        return Workspace(self.spark, f"{self.folder}/{name}", self.run_id, self.resume)
+
     def table(self, name: str, file_format: str = "parquet", **layout) -> StoredTable:
         """The output of that name. To read it, the name is enough."""
         return StoredTable(self.spark, f"{self.folder}/{name}", file_format, **layout)

@@ -19,6 +19,10 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The folder's full address, which means the same in any working directory."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

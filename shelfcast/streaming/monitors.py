@@ -32,6 +32,7 @@ def monitor_drift(
 
     The reference is the part of `past_sales` before that date. It is fixed at the first start.
     """
+    workspace = workspace.within("drift_stream")
     ledger, baseline = DailyLedger(workspace), workspace.table("baseline")
     monitor = workspace.table("drift_monitor", keys=MONTH)
     if not baseline.exists():
@@ -61,6 +62,7 @@ def monitor_accuracy(
     Either side can revise or undo a pair long after it was formed, which a stream-to-stream join
     cannot express. Both are stored, and the weeks that a batch touches are joined afresh.
     """
+    workspace = workspace.within("accuracy_stream")
     ledger = DailyLedger(workspace)
     predictions = workspace.table("predictions", keys=MODEL_DAY, sort_by=["ds"])
     monitor = workspace.table("accuracy_monitor", keys=MODEL_WEEK)

@@ -15,6 +15,7 @@ def keep_daily_series(
     workspace: Workspace, sales: DataFrame, every: str | None = None
 ) -> StreamingJob:
     """Keep each day's demand, row count and worst delay current."""
+    workspace = workspace.within("daily_stream")
     ledger = DailyLedger(workspace)
     return start(workspace, sales, ledger.add, lambda: ledger.days().drop("revision"), every)
 
@@ -27,6 +28,7 @@ def keep_full_features(
     A changed day rewrites its own row and the 28 after it. Those that it leaves incomplete are
     deleted, and come back if units for the day follow.
     """
+    workspace = workspace.within("features_stream")
     ledger, features = DailyLedger(workspace), workspace.table("features", keys=DAY)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -42,6 +44,7 @@ def keep_next_day_forecasts(
     workspace: Workspace, sales: DataFrame, bundles: DataFrame, every: str | None = None
 ) -> StreamingJob:
     """Keep one row per series with the forecast for the day after its last sale."""
+    workspace = workspace.within("next_day_stream")
     ledger, forecasts = DailyLedger(workspace), workspace.table("next_day", keys=SERIES)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:

@@ -3,8 +3,13 @@ from pathlib import Path
 import pytest
 
 from shelfcast import cli
+from shelfcast.jobs.corrections import CorrectedSeries
 from shelfcast.jobs.workspace import Workspace
+from shelfcast.plans.features_sql import FEATURES_MART
+from shelfcast.plans.ingest_sql import DAILY_SALES_UPSERT
+from shelfcast.plans.serving_sql import SCORE_REQUESTS
 from tests.builders import day, seasonal, tuples
+from tests.compare import assert_same, run_sql
 
 
 @pytest.fixture
@@ -60,10 +65,20 @@ def test_a_plain_csv_without_series_ids_is_one_series(run, tmp_path):
 def test_queries_and_streams_run_on_a_folder_of_tables(run, data_root):
     run(f"query --plan ingest.daily_series --data-dir {data_root}/sf0.001")
     out = run(f"stream --name daily --data-dir {data_root}/sf0.001")
-    batch = out.table("daily_series").read()
-    assert tuples(out.table("daily").read(), "series_id", "ds", "n_rows") == tuples(
-        batch, "series_id", "ds", "n_rows"
-    )
+    batch, streamed = out.table("daily_series").read(), out.table("daily_stream/daily").read()
+    columns = ("series_id", "ds", "n_rows")
+    assert tuples(streamed, *columns) == tuples(batch, *columns)
+
+
+def test_upkeep_and_serving_commands_store_what_the_queries_return(run, data_root):
+    tables = data_root / "sf0.001"
+    sales, bundles = (f"{tables}/{name}.parquet" for name in ("raw_sales", "model_bundles"))
+    run(f"update-mart --source {sales} --loaded-before 2030-01-01T06:00")
+    run(f"correct --source {sales} --corrections {tables}/sales_corrections.parquet")
+    out = run(f"answer --source {tables}/forecast_requests.parquet --bundles {bundles}")
+    assert_same(out.table("mart").read(), run_sql(FEATURES_MART, tables))
+    assert_same(CorrectedSeries(out).days(), run_sql(DAILY_SALES_UPSERT, tables))
+    assert_same(out.table("responses").read(), run_sql(SCORE_REQUESTS, tables))
 
 
 def test_an_unknown_job_is_a_usage_error(run):

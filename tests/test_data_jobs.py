@@ -1,3 +1,4 @@
+import os
 from html.parser import HTMLParser
 from pathlib import Path
 
@@ -49,6 +50,7 @@ def test_the_data_job_stores_periods_a_report_and_metrics(spark, workspace, sale
 
 
 def test_a_strict_build_stops_and_leaves_the_previous_mart(spark, workspace, sales):
+    workspace = Workspace(spark, os.path.relpath(workspace.folder))
     dirty = sales.where("series_id = 3").union(frame(spark, "raw_sales", [sale(3, None, 1)]))
     mart = build_mart(workspace, sales, strict=True)
     with pytest.raises(DataQualityError, match="raw_sales.sale_date"):

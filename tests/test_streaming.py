@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from shelfcast.jobs.mart import refresh_mart
 from shelfcast.plans import features_sql, serving_sql, streams_sql
 from shelfcast.plans.common import served_bundles
 from shelfcast.sources.inputs import read_input, stream_input
@@ -51,18 +52,20 @@ def feed(spark, tmp_path):
 
 
 @pytest.fixture
-def check(feed, workspace):
+def check(feed):
     """Restart a job after each delivery, and make it repeat its second batch."""
 
     def run(start, sql: str, **deliveries):
         for batch, files in enumerate(zip(*deliveries.values(), strict=True)):
             for table, rows in zip(deliveries, files):
                 feed.deliver(table, rows)
-            assert_same(start().result(), run_sql(sql, feed.folder))
+            job = start()
+            assert_same(job.result(), run_sql(sql, feed.folder))
             if batch == 1:
                 # As if the job had died after storing the batch and before recording that it had.
                 for record in ("1", ".1.crc"):
-                    Path(workspace.folder, "offsets", "commits", record).unlink()
+                    Path(job.workspace.folder, "offsets", "commits", record).unlink()
+        return job.workspace
 
     return run
 
@@ -150,11 +153,21 @@ def test_requests_are_answered_once(check, feed, workspace):
 def test_sales_files(check, feed, workspace):
     # Exports with a bad line, made up for the test.
     files = [(i, 1, moment(i), f"sale_date,units_sold\n2024-01-0{i},{i}\nlost") for i in (1, 2, 3)]
-    check(
+    stored = check(
         lambda: intake.ingest_sales_files(workspace, feed.stream("sales_files")),
         streams_sql.FILE_ACCOUNTS,
         sales_files=[[file] for file in files],
     )
-    assert [
-        workspace.table(name).read().count() for name in ("sales_lines", "quarantine")
-    ] == [3, 3]
+    assert [stored.table(name).read().count() for name in ("sales_lines", "quarantine")] == [3, 3]
+
+
+def test_streams_and_batch_jobs_can_share_an_output_folder(feed, workspace):
+    feed.deliver("raw_sales", SALES[0])
+    refresh_mart(workspace, feed.table("raw_sales"))
+    feed.deliver("raw_sales", SALES[1])
+    daily = sales.keep_daily_series(workspace, feed.stream("raw_sales"), every="1 second")
+    features = sales.keep_full_features(workspace, feed.stream("raw_sales"))
+    daily.query.processAllAvailable()
+    daily.query.stop()
+    assert_same(daily.read(), run_sql(streams_sql.DAILY_TOTALS_WITH_DELAY, feed.folder))
+    assert_same(features.result(), run_sql(features_sql.FEATURES_FULL, feed.folder))

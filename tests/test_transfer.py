@@ -75,9 +75,10 @@ def test_exports_are_picked_up_from_a_folder_once_each(spark, workspace, tmp_pat
 
     land(7, b"2024-01-01,3\n2024-01-02,\xff\n")
     land(8, b"2024-01-01,4\n")
-    lines = workspace.table("sales_lines").read()
+    stored = workspace.within("files_stream")
+    lines = stored.table("sales_lines").read()
     assert tuples(lines, "series_id", "units_sold") == [(7, 3), (8, 4)]
-    assert tuples(workspace.table("quarantine").read(), "series_id", "reason") == [(7, "bad_units")]
+    assert tuples(stored.table("quarantine").read(), "series_id", "reason") == [(7, "bad_units")]
     assert tuples(landed_exports(spark, str(landing)), "landed_at")[0] == (datetime(1970, 1, 8),)
 
 
