@@ -9,14 +9,21 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.exact_dedup import exact_duplicates, without_spaces
 from shelfcast.llm.jaccard_join import similarity_classes
+from shelfcast.llm.licences import scan_licences, train_licence_model
 from shelfcast.llm.mixing import mix_sources
+from shelfcast.llm.neighbours import build_index, nearest_neighbours
 from shelfcast.llm.packing import pack_sequences
+from shelfcast.llm.pii import find_personal_data, label_by_patterns, train_tagger
+from shelfcast.llm.pii_patterns import KINDS
 from shelfcast.llm.substrings import remove_repeated_passages
+from shelfcast.llm.token_files import read_token_files, write_token_files
 from shelfcast.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from shelfcast.sources.inputs import input_path
+from shelfcast.sources.scratch import scratch_folder
 
 TOXIC_FROM = 0.5
 SOURCE_WEIGHTS = (5, 2, 1)
+TOKENIZER = "byte_bpe_50k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -52,6 +59,12 @@ def training_mix(docs: DataFrame) -> DataFrame:
     return mix_sources(docs, in_turn, total_share=1.5, max_copies=2, hold_shares_of=language)
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings to each one whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(vectors), vectors.where("vec_id % 100 = 0"))
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class, where five-word shingle sets link from a similarity of 0.8."""
     return similarity_classes(read_table(spark, data_dir))
@@ -68,6 +81,15 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_sequences(read_table(spark, data_dir))
 
 
+def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as token files, and give each one's place and checksum as read back."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    folder = scratch_folder(spark, "tokens")
+    write_token_files(read_table(spark, data_dir), folder, tokenizer)
+    stored = read_token_files(spark, folder, as_bytes=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, and whether its label was kept from the model."""
     scores = score_toxicity(read_table(spark, data_dir), toxicity_model(spark, data_dir))
@@ -75,6 +97,31 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the patterns' share.
+
+    The tables have no span labels, so the tagger learns from what the patterns find.
+    """
+    docs = read_table(spark, data_dir)
+    found = find_personal_data(docs, train_tagger(label_by_patterns(docs)))
+    sure = F.filter("spans", lambda span: ~span.by_model)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(sure, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    digest = F.sha2(listed(sure), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, KINDS), digest, listed(F.col("spans")).alias("spans"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence family that every document states, if any."""
+    docs = read_table(spark, data_dir)
+    return scan_licences(docs, train_licence_model(docs))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 13-word windows that earlier ones have."""
     kept = remove_repeated_passages(read_table(spark, data_dir))
