@@ -67,7 +67,8 @@ def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts end to end, and the offsets that part them."""
-    _, offsets, data = texts.cast(pa.large_binary()).buffers()
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
     if not len(texts):
         return np.empty(0, np.uint8), np.zeros(1, np.int64)
     offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
