@@ -23,13 +23,17 @@ def documents(docs: DataFrame, **extra: Column) -> DataFrame:
 
 
 def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
-    """The greatest row of each non-null id. Only the ids are shuffled unless one is repeated."""
+    """For each non-null id, the row that is greatest in the next column, and then as JSON text.
+
+    Only the ids are shuffled unless one is repeated.
+    """
     rows = rows.where(F.col(key).isNotNull())
     n_rows, n_ids = rows.agg(F.count("*"), F.count_distinct(key)).first()
     if n_rows == n_ids:
         return rows
-    others = F.struct(*(name for name in rows.columns if name != key))
-    return rows.groupBy(key).agg(F.max(others).alias("row")).select(key, "row.*")
+    first, *rest = (name for name in rows.columns if name != key)
+    rank = F.struct(first, F.to_json(F.struct(key, *rest)))
+    return rows.groupBy(key).agg(F.max_by(F.struct(first, *rest), rank).alias("row")).select(key, "row.*")
 
 
 def word_count(text: Column | str) -> Column:

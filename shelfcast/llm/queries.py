@@ -126,7 +126,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 13-word windows that earlier ones have."""
     kept = remove_repeated_passages(read_table(spark, data_dir))
     digest = F.sha2("text", 256).alias("kept_sha256")
-    return kept.select("doc_id", "n_words", "n_removed", digest, "removed")
+    return kept.select("doc_id", "n_words", "n_removed", digest)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
