@@ -17,12 +17,11 @@ def moments(
 
     `products[i][j]`, for j up to i, sums column i times column j. Values are measured from the
     series' first row, its `anchor`, so that a constant column has exactly no variance and a high
-    level costs no precision. Without keys all rows are pooled and measured from zero, because
-    finding a first row would take a pass of its own.
+    level costs no precision.
     """
     places = range(len(columns))
     values = [f"double({quoted(name)})" for name in columns]
-    anchors = [f"first({value}) {over_days(keys)}" if keys else "0D" for value in values]
+    anchors = [f"first({value}) {over_days(keys)}" for value in values]
     anchored = rows.selectExpr("*", *(f"{anchors[i]} AS _anchor_{i}" for i in places))
     shifted = anchored.selectExpr("*", *(f"{values[i]} - _anchor_{i} AS _x_{i}" for i in places))
     return shifted.groupBy(*keys, *parts).agg(

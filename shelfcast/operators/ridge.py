@@ -21,7 +21,8 @@ from shelfcast.operators.moments import (
     moments,
     scatter_sql,
 )
-from shelfcast.operators.splits import TRAIN, VALIDATION
+from shelfcast.operators.pooled_ridge import fit_pooled_ridge
+from shelfcast.operators.splits import VALIDATION
 
 # Errors closer than this count as equal when models are compared.
 ERROR_TOLERANCE = 1e-6
@@ -34,6 +35,8 @@ def fit_ridge(
     alphas: Sequence[float] = (RIDGE_ALPHA,),
 ) -> DataFrame:
     """Fit one model per series and `alpha`. Without keys, all rows feed a single model."""
+    if not keys:
+        return fit_pooled_ridge(rows, features, _penalties(alphas, len(features)))
     return _solve(moments(rows, keys, [*features, "demand"]), len(features), alphas)
 
 
@@ -74,6 +77,30 @@ def predict_ridge(
     return rows.join(models, list(keys)).withColumn("prediction", linear_prediction(features))
 
 
+def predict_holdout(
+    split_rows: DataFrame,
+    features: Sequence[str],
+    keys: Sequence[str] = SERIES,
+    alphas: Sequence[float] = (RIDGE_ALPHA,),
+) -> DataFrame:
+    """Each validation row with the model of its series' training rows, and its `prediction`.
+
+    The rows are read once. Each validation row passes through the aggregation as a part of its
+    own, and then takes the model from the part that holds the training rows.
+    """
+    held = F.when(F.expr(VALIDATION), F.struct("ds", "demand", *features))
+    parts = moments(split_rows.withColumn("_held", held), keys, [*features, "demand"], ["_held"])
+    model = F.when(F.isnull("_held"), F.struct("n_train", "intercept", "coef"))
+    shared = F.first(model, ignorenulls=True).over(Window.partitionBy(*keys, "alpha"))
+    return (
+        _solve(parts, len(features), alphas, only=F.isnull("_held"))
+        .withColumn("_model", shared)
+        .where("_held IS NOT NULL AND _model IS NOT NULL")
+        .select(*keys, "alpha", "_model.*", "_held.*")
+        .withColumn("prediction", linear_prediction(features))
+    )
+
+
 def search_alpha(
     split_rows: DataFrame,
     features: Sequence[str],
@@ -81,9 +108,8 @@ def search_alpha(
     keys: Sequence[str] = SERIES,
 ) -> DataFrame:
     """Holdout RMSE per series and penalty. Of equally good penalties the largest `is_best`."""
-    models = fit_ridge(split_rows.where(TRAIN), features, keys, alphas)
     errors = (
-        predict_ridge(split_rows.where(VALIDATION), models, features, keys)
+        predict_holdout(split_rows, features, keys, alphas)
         .groupBy(*keys, "alpha")
         .agg(rmse("demand", "prediction").alias("rmse"))
     )
@@ -94,14 +120,20 @@ def search_alpha(
     return good.select(*keys, "alpha", "rmse", is_best.alias("is_best"))
 
 
-def _solve(summaries: DataFrame, n_features: int, alphas: Sequence[float]) -> DataFrame:
-    """Solve the normal equations of every row of moments by Gauss-Jordan elimination.
+def _penalties(alphas: Sequence[float], n_features: int) -> list[float]:
+    if n_features < 1 or min(alphas) <= 0:
+        raise ValueError("Ridge regression needs at least one feature and positive penalties")
+    return sorted({float(alpha) for alpha in alphas})
+
+
+def _solve(
+    summaries: DataFrame, n_features: int, alphas: Sequence[float], only: Column | None = None
+) -> DataFrame:
+    """Solve the normal equations of all rows of moments, or `only` some, by Gauss-Jordan steps.
 
     Each step eliminates the first remaining column and drops it, until only the solution is left.
     The matrix is positive definite and no pivot is smaller than alpha, so rows are never swapped.
     """
-    if n_features < 1 or min(alphas) <= 0:
-        raise ValueError("Ridge regression needs at least one feature and positive penalties")
     target, places = n_features, f"sequence(0, {n_features - 1})"
     equations = f"""
         transform({places}, i ->
@@ -120,8 +152,8 @@ def _solve(summaries: DataFrame, n_features: int, alphas: Sequence[float]) -> Da
     keys = [name for name in summaries.columns if name not in MOMENT_COLUMNS]
     return (
         summaries.where("n > 0")
-        .withColumn("alpha", F.explode(F.lit(sorted({float(alpha) for alpha in alphas}))))
-        .withColumn("coef", F.expr(coef))
-        .withColumn("intercept", F.expr(intercept))
+        .withColumn("alpha", F.explode(F.lit(_penalties(alphas, n_features))))
+        .withColumn("coef", F.expr(coef) if only is None else F.when(only, F.expr(coef)))
+        .withColumn("intercept", F.when(F.isnotnull("coef"), F.expr(intercept)))
         .select(*keys, "alpha", F.col("n").alias("n_train"), "intercept", "coef")
     )

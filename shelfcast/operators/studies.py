@@ -14,7 +14,7 @@ from shelfcast.operators.ridge import (
     fit_ridge,
     fit_ridge_at,
     linear_prediction,
-    predict_ridge,
+    predict_holdout,
     prefixed,
 )
 from shelfcast.operators.scoring import forecast_days, forecast_from_states
@@ -49,9 +49,8 @@ def compare_with_extras(
 
 def weekday_skew(split_mart: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """What it costs to serve a model of the mart (Sunday 1) with weekdays counted from Monday 0."""
-    models = fit_ridge(split_mart.where(TRAIN), MART_FEATURES, keys)
     return (
-        predict_ridge(split_mart.where(VALIDATION), models, MART_FEATURES, keys)
+        predict_holdout(split_mart, MART_FEATURES, keys)
         .withColumn("dayofweek", F.weekday("ds"))
         .withColumn("served", linear_prediction(MART_FEATURES))
         .groupBy(*keys)

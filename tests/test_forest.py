@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.defaults import FULL_FEATURES
 from shelfcast.jobs.training import run_pooled_forest_job
+from shelfcast.kernels import growing
 from shelfcast.kernels.growing import grow_forest
 from shelfcast.kernels.members import Forests, pack_trees, unpack_trees
 from shelfcast.kernels.ragged import nest
 from shelfcast.operators.features import full_features
 from shelfcast.operators.forest import fit_forests
-from shelfcast.operators.pooled_forest import fit_pooled_forest
+from shelfcast.operators.pooled_forest import Binning, fit_pooled_forest
 from shelfcast.operators.splits import TRAIN, with_holdout
 from shelfcast.plans import training
 from shelfcast.plans.common import full_rows
@@ -134,3 +135,21 @@ def test_there_is_no_pooled_forest_without_training_rows(spark, workspace):
     path, predicted = run_pooled_forest_job(workspace, full_features(series(spark, {1: [1] * 29})))
     assert path is None
     assert predicted.isEmpty()
+
+
+@pytest.mark.parametrize("outlier", [60.0, 1e9])
+def test_trees_do_not_depend_on_how_many_are_grown_together(monkeypatch, outlier):
+    rng = np.random.default_rng(0)
+    x, y = rng.normal(size=(700, 4)).round(1), np.array([outlier, *seasonal(699)])
+    forests = []
+    for draws in (1, 5_000, 10**9):
+        monkeypatch.setattr(growing, "DRAWS_PER_GROUP", draws)
+        forests.append(grow_forest(np.column_stack([x, x[:, 0]]), y, 30, 8, 42))
+    assert forests[0] == forests[1] == forests[2]
+    assert set(forests[0].flatten().field("feature").to_pylist()) == {0, 1, 2, 3, None}
+
+
+def test_the_binning_sets_how_many_cuts_a_pooled_forest_has():
+    quantiles = [-1e6, 1.0, 2.0, 1e6]
+    assert Binning(n_tail_cuts=0).edges(quantiles) == [-np.inf, *quantiles, np.inf]
+    assert len(Binning(n_tail_cuts=10).edges(quantiles)) == 6 + 2 * 9

@@ -45,10 +45,18 @@ def test_one_row_or_a_constant_series_gives_exactly_no_slopes(rows):
 
 
 def test_pooled_model_matches_least_squares(rows):
-    pool = rows.where("series_id != 2")
-    (model,) = fit_ridge(pool, FULL_FEATURES, keys=()).collect()
-    assert [model.intercept, *model.coef] == pytest.approx(expected_model(pool.toPandas()))
-    assert fit_ridge(pool.limit(0), FULL_FEATURES, keys=()).isEmpty()
+    (model,) = fit_ridge(rows, FULL_FEATURES, keys=()).collect()
+    assert [model.intercept, *model.coef] == pytest.approx(expected_model(rows.toPandas()))
+    assert fit_ridge(rows.limit(0), FULL_FEATURES, keys=()).isEmpty()
+
+
+@pytest.mark.parametrize("level", [1e2, 5e6, 1e9])
+def test_a_pool_of_one_series_gets_its_model_at_any_level(spark, level):
+    rows = spark.createDataFrame(
+        full_features(series(spark, {1: seasonal(300, 4, level)})).toArrow()
+    )
+    pooled = fit_ridge(rows.repartition(3), FULL_FEATURES, keys=())
+    assert_same(pooled, fit_ridge(rows, FULL_FEATURES).drop("series_id"))
 
 
 def test_models_at_origins_equal_models_of_the_rows_before_them(rows):
