@@ -13,11 +13,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.defaults import HORIZON, MODEL_NAMES, SERIES, SPLIT_DATE, VAL_FRACTION
+from shelfcast.defaults import DAY, HORIZON, MODEL_NAMES, SERIES, SPLIT_DATE, VAL_FRACTION
 from shelfcast.jobs import data as data_jobs
 from shelfcast.jobs import serving
 from shelfcast.jobs.corrections import CorrectedSeries
-from shelfcast.jobs.mart import refresh_mart, register_table
+from shelfcast.jobs.mart import carry_to_mart, refresh_mart, register_table
 from shelfcast.jobs.refresh import JOBS, run_end_to_end, run_refresh
 from shelfcast.jobs.training import run_training_job
 from shelfcast.jobs.transfer import export_sales, load_sales_files
@@ -25,7 +25,7 @@ from shelfcast.jobs.workspace import Workspace
 from shelfcast.operators import scenarios as planning
 from shelfcast.operators.bundles import describe
 from shelfcast.operators.forest import DEFAULT_FOREST, ForestSettings
-from shelfcast.operators.staging import daily_demand
+from shelfcast.operators.staging import daily_inputs
 from shelfcast.session import build_session
 from shelfcast.sources.inputs import as_keyed, read_input, read_sales, read_source, stream_input
 from shelfcast.sources.landing import landed_exports
@@ -42,7 +42,9 @@ OPTIONS = {
     "split_date": {"type": date.fromisoformat, "help": "first day of the current period"},
     "loaded_before": {"type": datetime.fromisoformat, "help": "leave out sales loaded later"},
     "strict": {"action": "store_true", "help": "stop if a not-null check fails"},
-    "pages": {"action": "store_true", "help": "also write an HTML report per series"},
+    "pages": {"action": "store_true", "help": "also store an HTML report per series"},
+    "series": {"nargs": "+", "type": int, "metavar": "SERIES_ID", "help": "the series wanted"},
+    "started_at": {"type": datetime.fromisoformat, "help": "leave out what came from then on"},
     "register_as": {"help": "publish the mart in the catalog under this name"},
     "method": {"choices": data_jobs.DRIFT_METHODS, "help": "two-sample tests or mean shifts"},
     "job": {"choices": tuple(JOBS), "help": "what to run"},
@@ -70,9 +72,7 @@ def data(
     register_as: str | None = None,
 ) -> DataFrame:
     """Rebuild the feature mart from raw sales and report drift."""
-    outputs = data_jobs.run_data_job(workspace, source, split_date, strict)
-    if pages:
-        data_jobs.publish_drift_pages(workspace, outputs, split_date)
+    outputs = data_jobs.run_data_job(workspace, source, split_date, strict, pages=pages)
     if register_as:
         register_table(outputs.features, register_as)
     return outputs.drift_report.read()
@@ -85,6 +85,12 @@ def features(
     return data_jobs.run_feature_job(workspace, source, split_date, method).drift_report.read()
 
 
+def drift_page(workspace: Workspace, series: Sequence[int]) -> DataFrame:
+    """Write the stored drift reports of some series as HTML files."""
+    paths = data_jobs.export_drift_pages(workspace, series)
+    return workspace.spark.createDataFrame(list(paths.items()), "series_id BIGINT, file STRING")
+
+
 def train(
     workspace: Workspace,
     source: str,
@@ -131,13 +137,21 @@ def update_mart(
 
 def correct(workspace: Workspace, source: str, corrections: str) -> DataFrame:
     """Merge corrections into the daily totals of raw sales."""
-    series = CorrectedSeries(workspace).start_from(read_sales(workspace.spark, source))
+    series = CorrectedSeries(workspace).take_sales(read_sales(workspace.spark, source))
     return series.merge(read_source(workspace.spark, corrections)).days()
 
 
+def correct_mart(
+    workspace: Workspace, source: str, corrections: str, started_at: datetime
+) -> DataFrame:
+    """Carry new sales, restated totals and withdrawn days through to the stored mart."""
+    inputs = (as_keyed(read_source(workspace.spark, table)) for table in (source, corrections))
+    return carry_to_mart(workspace, *inputs, started_at)
+
+
 def forecast(workspace: Workspace, source: str, bundles: str, horizon: int = HORIZON) -> DataFrame:
-    """Forecast every series of raw sales."""
-    series = daily_demand(read_sales(workspace.spark, source))
+    """Forecast every series of raw sales or of daily demand."""
+    series = daily_inputs(as_keyed(read_source(workspace.spark, source))).select(*DAY, "demand")
     served = serving.load_bundles(workspace.spark, bundles)
     days = serving.run_forecast_job(workspace, series, served, horizon)
     return days.select(*SERIES, "step", "ds", "demand")
@@ -191,6 +205,7 @@ def stream(
     data_dir: str,
     every: str | None = None,
     files_per_batch: int | None = None,
+    bundles: str | None = None,
 ) -> DataFrame:
     """Keep a table current from the files that arrive in the input tables."""
 
@@ -201,7 +216,7 @@ def stream(
         return read_input(workspace.spark, data_dir, table)
 
     def served() -> DataFrame:
-        return serving.load_bundles(workspace.spark, fixed("model_bundles"))
+        return serving.load_bundles(workspace.spark, bundles or fixed("model_bundles"))
 
     match name:
         case "daily":
@@ -221,7 +236,8 @@ def stream(
             corrections = arriving("sales_corrections")
             job, inputs = intake.apply_corrections, [corrections, fixed("raw_sales")]
         case _:
-            job, inputs = intake.serve_requests, [arriving("forecast_requests"), served()]
+            requests = arriving("forecast_requests")
+            job, inputs = intake.serve_requests, [requests, bundles or served()]
     return job(workspace, *inputs, every=every).result()
 
 
@@ -237,11 +253,13 @@ COMMANDS = (
     load,
     data,
     features,
+    drift_page,
     train,
     refresh,
     end_to_end,
     update_mart,
     correct,
+    correct_mart,
     forecast,
     score,
     answer,

@@ -37,6 +37,9 @@ MODEL_NAMES = ("ridge", "random_forest")
 VAL_FRACTION = 0.2
 RIDGE_ALPHA = 1.0
 
+# What each model's columns start with in a report.
+COLUMN_PREFIX = {"ridge": "ridge", "random_forest": "forest"}
+
 # Days forecast by scheduled jobs, and the most that one request may ask for.
 HORIZON = 14
 MAX_REQUEST_HORIZON = 90

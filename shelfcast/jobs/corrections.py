@@ -3,48 +3,91 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.defaults import DAY
+from shelfcast.defaults import DAY, SERIES
+from shelfcast.jobs.ledger import RevisedDays, differing_months
 from shelfcast.jobs.workspace import Workspace
-from shelfcast.operators.keyed import having_keys, latest, newer_than
-from shelfcast.operators.staging import daily_demand, rename_sales
+from shelfcast.operators.keyed import latest, narrowing_to, newer_than
+from shelfcast.operators.staging import exact_daily_totals, rename_sales
 
 ISSUE_ORDER = ("issued_at", "correction_id")
 
+# What a day keeps of its raw rows: their number and the sum of their hashes. With hashes this
+# short, a long holds the sum of a million million rows.
+TALLIES = ("n_rows", "checksum")
+ROW_HASH = "shiftright(hash(ds, double(demand)), 8)"
 
-class CorrectedSeries:
+
+class CorrectedSeries(RevisedDays):
     """A daily series in which the last issued correction of a day replaces what was sold.
 
-    Each stored day remembers its correction, and a withdrawn day stays as a marker. Corrections
-    can therefore come in any order and any number of times.
+    Each stored day remembers its correction, and a withdrawn day stays as a marker without demand.
+    Sales and corrections can therefore come in any order and any number of times.
     """
 
     def __init__(self, workspace: Workspace):
-        self.table = workspace.table("corrected_daily", keys=DAY)
+        super().__init__(workspace, "corrected_daily")
+
+    def take_sales(self, sales: DataFrame) -> "CorrectedSeries":
+        """Bring the days in line with all raw sales as they now stand, underneath the corrections.
 
-    def start_from(self, sales: DataFrame) -> "CorrectedSeries":
-        """Store the daily totals of raw sales, unless the table has been started before."""
+        Load times play no part. The months whose rows differ from those taken before are added up
+        again, and only the days that changed are written.
+        """
+        dated = rename_sales(sales).select(*SERIES, F.col("ds").cast("date"), "demand")
+        tallies = {"n_rows": F.lit(1), "checksum": F.expr(ROW_HASH)}
+        dated = dated.dropna(subset="ds").withColumns(tallies)
         if not self.table.exists():
-            uncorrected = daily_demand(sales).selectExpr(
-                "*",
-                "'raw' AS origin",
-                "false AS is_void",
-                "CAST(NULL AS TIMESTAMP_NTZ) AS issued_at",
-                "CAST(NULL AS BIGINT) AS correction_id",
+            return self._revise(_uncorrected(dated))
+
+        in_months = differing_months(dated, self.table.read(), TALLIES)
+        sold = _uncorrected(in_months(dated)).select(
+            *DAY, F.struct("demand", *TALLIES).alias("sold")
+        )
+        days = self.table.read(in_months).join(sold, list(DAY), "full")
+        differs = " OR ".join(
+            f"{name} IS DISTINCT FROM zeroifnull(sold.{name})" for name in TALLIES
+        )
+        return self._revise(
+            days.where(differs).selectExpr(
+                *DAY,
+                "if(correction_id IS NULL, sold.demand, demand) AS demand",
+                *(f"zeroifnull(sold.{name}) AS {name}" for name in TALLIES),
+                "if(correction_id IS NULL, sold IS NULL, is_void) AS is_void",
+                *ISSUE_ORDER,
             )
-            self.table.replace(uncorrected)
-        return self
+        )
 
     def merge(self, corrections: DataFrame) -> "CorrectedSeries":
         """Apply the dated corrections that are newer than the one their day already has."""
         dated = rename_sales(corrections).where("ds IS NOT NULL")
-        stated = dated.select(*DAY, F.col("demand").cast("double"), "is_void", *ISSUE_ORDER)
-        stored = having_keys(self.table.read(), stated.select(*DAY))
-        news = newer_than(latest(stated, DAY, ISSUE_ORDER), stored, DAY, ISSUE_ORDER, ["origin"])
-        origin = F.when(F.col("origin").isin("raw", "updated"), "updated").otherwise("inserted")
-        self.table.upsert(news.withColumn("origin", origin))
-        return self
+        demand = F.when(~F.col("is_void"), F.col("demand").cast("double")).alias("demand")
+        stated = dated.select(*DAY, demand, "is_void", *ISSUE_ORDER)
+        stored = self.table.read(narrowing_to(stated.select(*DAY), not_before="ds"))
+        winners = latest(stated, DAY, ISSUE_ORDER)
+        return self._revise(newer_than(winners, stored, DAY, ISSUE_ORDER, carry=TALLIES))
 
     def days(self) -> DataFrame:
         """The days that stand, with their `origin` and the `correction_id` that set them."""
+        origin = F.when(F.isnull("correction_id"), "raw").when(F.col("n_rows") > 0, "updated")
         standing = self.table.read().where("NOT is_void")
-        return standing.select(*DAY, "demand", "origin", "correction_id")
+        return standing.select(
+            *DAY, "demand", origin.otherwise("inserted").alias("origin"), "correction_id"
+        )
+
+    def _revise(self, days: DataFrame) -> "CorrectedSeries":
+        self._write(days, (self.revision() or 0) + 1)
+        return self
+
+
+def _uncorrected(dated: DataFrame) -> DataFrame:
+    totals = exact_daily_totals(
+        dated, SERIES, "ds", "demand", [F.sum("checksum").alias("checksum")]
+    )
+    return totals.selectExpr(
+        *DAY,
+        "double(demand) AS demand",
+        *TALLIES,
+        "false AS is_void",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS issued_at",
+        "CAST(NULL AS BIGINT) AS correction_id",
+    )

@@ -1,57 +1,38 @@
 """Stored daily totals that absorb new sales, however late they come."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import DAY, MIN_HISTORY, SERIES
+from shelfcast.functions.dates import month_start
 from shelfcast.jobs.workspace import Workspace
-from shelfcast.operators.keyed import having_counted_keys, having_keys
+from shelfcast.operators.keyed import Narrowing, broadcast_if_few, narrowing_to
 from shelfcast.operators.staging import exact_daily_totals
+from shelfcast.sources.scratch import materialize
+from shelfcast.sources.stored import Notes, StoredTable
 
-# How far back the first look for history goes: this many days before the revisions of all series
-# but this share of them. Neither value affects a result, only how much is read to get it.
+# The first look for a series' history goes this far back from its first revision, unless that is
+# among this earliest share of them. Neither value affects a result, only how much is read.
 LOOK_BACK = timedelta(days=2 * MIN_HISTORY)
 OUTLYING_SHARE = 0.05
 
 
-class DailyLedger:
-    """Exact `demand`, `n_rows` and `max_delay_days` per series and day.
+class RevisedDays:
+    """A stored table of days, each of which remembers the last numbered `revision` to change it.
 
-    Sales are added in numbered revisions, and each day remembers the last one that changed it.
-    That makes adding safe to repeat, and tells the tables built on the ledger what to recompute.
-    Files are in date order, so that readers can skip the days they do not reach back to.
+    That tells the tables built on it what to recompute. Files are in date order, so that readers
+    can skip the days they do not reach back to.
     """
 
-    def __init__(self, workspace: Workspace):
-        self.table = workspace.table("daily", keys=DAY, sort_by=["ds"])
+    def __init__(self, workspace: Workspace, name: str):
+        self.table: StoredTable = workspace.table(name, keys=DAY, sort_by=["ds"])
 
     def revision(self) -> int | None:
         return self.table.notes().get("revision")
 
-    def add(self, sales: DataFrame, revision: int) -> None:
-        """Add raw sales to their days, unless this revision or a later one is already in."""
-        applied, notes = self.revision(), {"revision": revision}
-        if applied is not None and applied >= revision:
-            return
-        delay = F.max(F.datediff(F.col("loaded_at").cast("date"), "sale_date"))
-        totals = exact_daily_totals(sales, extra=[delay.alias("max_delay_days")])
-        if applied is None:
-            notes["first_revision"] = revision
-        else:
-            totals = self._on_top_of_stored(totals, sales.agg(F.min("sale_date")).scalar())
-        self.table.upsert(totals.withColumn("revision", F.lit(revision).cast("long")), notes)
-
-    def days(self) -> DataFrame:
-        """Every day, with `demand` as a double."""
-        return self.table.read().withColumn("demand", F.col("demand").cast("double"))
-
-    def earliest_revised(self, since: int) -> Column:
-        """The first date that was changed by revision `since` or a later one."""
-        written = self.table.read_with_superseded()
-        return written.where(F.col("revision") >= since).agg(F.min("ds")).scalar()
-
     def revised_histories(self, since: int) -> DataFrame:
         """The days `revised` from revision `since` on, with all the days that their features need.
 
@@ -59,31 +40,67 @@ class DailyLedger:
         first change or else all it has. Recent dates hold that much for nearly every series. Only
         the rest, which are new, sparse or changed far back, are looked up among the older dates.
         """
-        series, is_revised = list(SERIES), F.col("revision") >= since
-        days = self.days().select(*DAY, "demand", is_revised.alias("revised"))
+        is_revised = F.col("revision") >= since
+        columns = [*DAY, F.col("demand").cast("double"), is_revised.alias("revised")]
         if since <= self.table.notes()["first_revision"]:
-            return days
-        # A day never loses its row or its demand, so its earlier states can be counted with it.
-        written = self.table.read_with_superseded()
-        starts = written.where(is_revised).groupBy(*series).agg(F.min("ds").alias("start"))
-        (usual_start,) = starts.agg(F.approx_percentile("start", OUTLYING_SHARE)).first()
-        if usual_start is None:
-            return days.limit(0)
-        is_recent = F.col("ds") >= usual_start - LOOK_BACK
-        covered = (
-            written.where(is_recent & F.isnotnull("demand"))
-            .join(starts, series)
-            .where("ds < start")
-            .groupBy(*series)
-            .agg(F.count_distinct("ds").alias("n_days"))
-            .where(F.col("n_days") >= MIN_HISTORY)
-        )
-        changed = starts.select(*series)
-        older = having_counted_keys(days.where(~is_recent), changed.join(covered, series, "anti"))
-        return having_keys(days.where(is_recent), changed).unionByName(older)
+            return self.table.read().select(columns)
+        written = self.table.read_with_superseded().where(is_revised)
+        starts = materialize(written.groupBy(*SERIES).agg(F.min("ds").alias("start")), "starts")
+        usual = F.approx_percentile("start", OUTLYING_SHARE)
+        n_changed, usual_start = starts.agg(F.count("*"), usual).first()
+        if n_changed == 0:
+            return self.table.read().select(columns).limit(0)
+
+        is_recent = F.col("ds") >= F.date_sub("start", LOOK_BACK.days)
+        is_recent &= F.col("ds") >= usual_start - LOOK_BACK
+        days = materialize(self._days_of(starts, n_changed, is_recent), "recent-days")
+        known = days.where("ds < start AND demand IS NOT NULL").groupBy(*SERIES).count()
+        uncovered = starts.join(known.where(F.col("count") >= MIN_HISTORY), list(SERIES), "anti")
+        if n_uncovered := uncovered.count():
+            days = days.unionByName(self._days_of(uncovered, n_uncovered, ~is_recent))
+        return days.select(columns)
+
+    def _days_of(self, starts: DataFrame, n_starts: int, wanted: Column) -> DataFrame:
+        """The `wanted` days of some series, each with its series' `start`."""
+        in_series, few = narrowing_to(starts.select(*SERIES)), broadcast_if_few(starts, n_starts)
+        return self.table.read(lambda rows: in_series(rows).join(few, list(SERIES)).where(wanted))
+
+    def _write(self, days: DataFrame, revision: int, notes: Notes | None = None) -> None:
+        first = self.table.notes().get("first_revision", revision)
+        marked = days.withColumn("revision", F.lit(revision).cast("long"))
+        self.table.upsert(marked, {**(notes or {}), "revision": revision, "first_revision": first})
+
+
+class DailyLedger(RevisedDays):
+    """Exact `demand`, `n_rows` and `max_delay_days` per series and day."""
+
+    def __init__(self, workspace: Workspace):
+        super().__init__(workspace, "daily")
 
-    def _on_top_of_stored(self, totals: DataFrame, earliest: Column) -> DataFrame:
-        stored = self.table.read().where(F.col("ds") >= earliest)
+    def add(self, sales: DataFrame, revision: int, notes: Notes | None = None) -> None:
+        """Add raw sales to their days, unless this revision or a later one is already in."""
+        applied = self.revision()
+        if applied is not None and applied >= revision:
+            return
+        totals = _totals(sales)
+        if applied is not None:
+            totals = self._on_top_of_stored(totals, sold_days(sales))
+        self._write(totals, revision, notes)
+
+    def restate(self, sales: DataFrame, revision: int, notes: Notes | None = None) -> None:
+        """Given all the sales that should be in, add up afresh the days that lack some of them."""
+        counted = sold_days(sales).withColumn("n_rows", F.lit(1))
+        in_months = differing_months(counted, self.table.read(), ["n_rows"])
+        stored = self.table.read(in_months).select(*DAY, "n_rows")
+        totals = _totals(in_months(sales.withColumn("ds", F.col("sale_date").cast("date"))))
+        self._write(totals.join(stored, stored.columns, "left_anti"), revision, notes)
+
+    def days(self, narrow: Narrowing | None = None) -> DataFrame:
+        """Every day, with `demand` as a double."""
+        return self.table.read(narrow).withColumn("demand", F.col("demand").cast("double"))
+
+    def _on_top_of_stored(self, totals: DataFrame, touched: DataFrame) -> DataFrame:
+        stored = self.table.read(narrowing_to(touched, not_before="ds"))
         before = stored.select(*DAY, F.struct("demand", "n_rows", "max_delay_days").alias("old"))
         demand = F.expr("coalesce(demand + old.demand, demand, old.demand)")
         return totals.join(before, list(DAY), "left").select(
@@ -92,3 +109,27 @@ class DailyLedger:
             F.expr("n_rows + coalesce(old.n_rows, 0) AS n_rows"),
             F.expr("greatest(max_delay_days, old.max_delay_days) AS max_delay_days"),
         )
+
+
+def sold_days(sales: DataFrame) -> DataFrame:
+    """The series and day of each dated row."""
+    return sales.select(*SERIES, F.col("sale_date").cast("date").alias("ds")).dropna(subset="ds")
+
+
+def differing_months(source: DataFrame, stored: DataFrame, tallies: Sequence[str]) -> Narrowing:
+    """Narrow rows to the series and months in which two tables' `tallies` do not add up alike.
+
+    Tasks add up their own rows first, so this shuffles a row per month rather than per day.
+    """
+    signed = source.select(*DAY, *tallies).unionByName(
+        stored.select(*DAY, *((-F.col(name)).alias(name) for name in tallies))
+    )
+    differs = F.expr(" OR ".join(f"sum({name}) != 0" for name in tallies)).alias("differs")
+    months = signed.groupBy(*SERIES, month_start("ds").alias("month")).agg(differs)
+    wanted = materialize(months.where("differs").drop("differs"), "months")
+    return narrowing_to(wanted, not_before="month", month=month_start("ds"))
+
+
+def _totals(sales: DataFrame) -> DataFrame:
+    delay = F.max(F.datediff(F.col("loaded_at").cast("date"), "sale_date"))
+    return exact_daily_totals(sales, extra=[delay.alias("max_delay_days")])

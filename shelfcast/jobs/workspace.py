@@ -52,13 +52,14 @@ class Workspace:
         build: Callable[[], DataFrame],
         file_format: str = "parquet",
         audit: Audit | None = None,
+        **layout,
     ) -> StoredTable:
         """Build and store an output, unless the stored one was `made_from` the very same things.
 
         These are parameters and stored tables. None stands for an input whose version is unknown,
         and always leads to a rebuild.
         """
-        table = self.table(name, file_format)
+        table = self.table(name, file_format, **layout)
         recipe = {
             part: value.folders()[-1] if isinstance(value, StoredTable) else str(value)
             for part, value in made_from.items()

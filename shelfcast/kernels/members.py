@@ -74,7 +74,7 @@ class Forests:
 
 
 class Members:
-    """A column of member lists. A member is linear, or a forest that is plain or packed."""
+    """A column of member lists. A member is linear or a forest."""
 
     def __init__(self, bundles: pa.ListArray):
         members = bundles.flatten()
@@ -83,10 +83,7 @@ class Members:
         self.intercept = numbers(members.field("intercept"), 0)
         self.n_coef = lengths(members.field("coef"))
         self.coef = numbers(members.field("coef").flatten())
-        trees = members.field("trees")
-        self.forests = [Forests(trees)]
-        if "packed_trees" in members.type.names:
-            self.forests.append(Forests(unpack_trees(members.field("packed_trees"), trees.type)))
+        self.forests = Forests(members.field("trees"))
 
     def of(self, bundle: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pair each row with every member of its bundle, giving the rows and the members."""
@@ -98,7 +95,7 @@ class Members:
         row, place = unnest(self.n_coef[member])
         terms = self.coef[starts(self.n_coef)[member][row] + place] * x[row, place]
         linear = self.intercept[member] + np.bincount(row, terms, len(member))
-        return linear + sum(forests.predict(member, x) for forests in self.forests)
+        return linear + self.forests.predict(member, x)
 
     def blend(self, bundle: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The weighted sum for each row, and the member predictions in the order of `of`."""

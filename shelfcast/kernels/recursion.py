@@ -43,13 +43,14 @@ def step_features(recent: np.ndarray, day: np.ndarray) -> np.ndarray:
 def score_block(
     bundles: pa.RecordBatch, rows: pa.StructArray, bundle: np.ndarray
 ) -> list[pa.Array]:
-    """The blended prediction for each row's `features`: null if a member or input is lacking."""
+    """The blend for each row's `features`, and each member's part. Null if anything is lacking."""
     members, inputs = Members(bundles["members"]), padded(bundles["inputs"], np.intp)
     x = np.take_along_axis(padded(rows.field("features"), float), inputs[bundle], axis=1)
-    blended, _ = members.blend(bundle, x)
+    blended, by_member = members.blend(bundle, x)
     is_input = np.arange(x.shape[1]) < lengths(bundles["inputs"])[bundle, None]
     lacking = (members.counts[bundle] == 0) | (np.isnan(x) & is_input).any(axis=1)
-    return [pa.array(blended, mask=lacking)]
+    by_member = by_member[np.repeat(~lacking, members.counts[bundle])].astype(float)
+    return [pa.array(blended, mask=lacking), nest(by_member, members.counts[bundle] * ~lacking)]
 
 
 def forecast_block(

@@ -13,7 +13,7 @@ from shelfcast.defaults import SERIES
 from shelfcast.functions.dates import week_start
 from shelfcast.functions.errors import all_errors, inverse_error, mse
 from shelfcast.functions.numeric import finite
-from shelfcast.operators.keyed import by_day, latest
+from shelfcast.operators.keyed import latest
 from shelfcast.operators.quality import DataQualityError
 
 SCORING_ORDER = ("scored_at", "prediction_id")
@@ -46,18 +46,13 @@ def matched_pairs(
 def align(predictions: DataFrame, series: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Every day in a model's logged span that has a logged row or an actual, with its `status`.
 
-    `aligned` is true for a series and model whose days are all `matched`. The days that a model
-    skipped are generated, so that actuals are found by an equality join on the day.
+    `aligned` is true for a series and model whose days are all `matched`.
     """
     model = [*keys, "model_name"]
-    until = F.coalesce(F.date_sub(F.lead("ds").over(by_day(model)), 1), "ds")
-    days = (
-        predictions.withColumn("_until", until)
-        .withColumnRenamed("ds", "_logged")
-        .withColumn("ds", F.explode(F.sequence("_logged", "_until")))
-        .join(_actuals(series, keys), [*keys, "ds"], "left")
-        .where("ds = _logged OR actual IS NOT NULL")
-        .select(*model, "ds", "actual", F.expr("if(ds = _logged, prediction, NULL) AS prediction"))
+    spans = predictions.groupBy(*model).agg(F.min("ds").alias("_from"), F.max("ds").alias("_to"))
+    due = _actuals(series, keys).join(spans, list(keys)).where("ds BETWEEN _from AND _to")
+    days = due.join(predictions, [*model, "ds"], "full").select(
+        *model, "ds", "actual", "prediction"
     )
     status = (
         F.when(F.isnull("prediction"), "no_prediction")

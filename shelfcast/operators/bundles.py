@@ -2,23 +2,17 @@
 
 Its columns are `bundle_type`, `feature_cols` (the inputs, in order), `metrics` and `members`. A
 member has a name, a weight, and either `intercept` and `coef` or `trees`. Bundles trained by this
-library keep their forests in the member field `packed_trees`, and name the feature `profile` they
-were trained on so that they are served with the same weekday numbers.
+library also name the feature `profile` they were trained on, so that they are served with the same
+weekday numbers.
 """
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 from shelfcast.defaults import FULL_FEATURES, SERIES
-from shelfcast.kernels.members import unpack_trees
-from shelfcast.kernels.ragged import lengths, nest
-from shelfcast.operators.keyed import latest
-from shelfcast.sources.schemas import TREES
+from shelfcast.operators.keyed import having_counted_keys, latest
 
 DEFAULT_TYPE = "weighted_ensemble"
 PUBLICATION_ORDER = ("published_at", "bundle_id")
@@ -31,11 +25,8 @@ def newest_bundles(bundles: DataFrame, keys: Sequence[str] = SERIES) -> DataFram
 
 def load_error() -> Column:
     """Why a bundle is malformed, or null if it is not."""
-    return (
-        F.when(F.isnull("members"), "missing_members")
-        .when(F.isnull("feature_cols"), "missing_feature_cols")
-        .when(F.size("members") == 0, "no_members")
-    )
+    is_empty = "exists(members, m -> m.coef IS NULL AND zeroifnull(array_size(m.trees)) = 0)"
+    return _layout_error().when(F.expr(is_empty), "empty_member")
 
 
 def missing_features(available: Sequence[str] = FULL_FEATURES) -> Column:
@@ -43,11 +34,19 @@ def missing_features(available: Sequence[str] = FULL_FEATURES) -> Column:
     return F.filter("feature_cols", lambda name: ~name.isin(*available))
 
 
-def serving_error(available: Sequence[str] = FULL_FEATURES) -> Column:
-    """Why a bundle cannot predict from the available features, or null if it can."""
-    return F.when(load_error().isNotNull(), "bad_bundle").when(
-        F.size(missing_features(available)) > 0, "missing_feature"
-    )
+def serving_error(available: Sequence[str] = FULL_FEATURES, models: bool = True) -> Column:
+    """Why a bundle cannot predict from the available features, or null if it can.
+
+    Without `models`, members are taken on trust, so that `without_models` is enough to tell.
+    """
+    is_malformed = (load_error() if models else _layout_error()).isNotNull()
+    lacks_input = F.size(missing_features(available)) > 0
+    return F.when(is_malformed, "bad_bundle").when(lacks_input, "missing_feature")
+
+
+def of_member(model_name: str, names: Column, values: Column) -> Column:
+    """Of values listed like the members' `names`, that of one model. Null if it is no member."""
+    return F.get(values, F.array_position(names, model_name).cast("int") - 1)
 
 
 def input_places(available: Sequence[str] = FULL_FEATURES) -> Column:
@@ -76,24 +75,6 @@ def without_models(bundles: DataFrame) -> DataFrame:
     )
 
 
-def with_plain_trees(bundles: DataFrame) -> DataFrame:
-    """Unpack any `packed_trees` into `trees`, for SQL and other tools that read the nodes."""
-    if "packed_trees" not in bundles.schema["members"].dataType.elementType.names:
-        return bundles
-    forest_type = to_arrow_type(DataType.fromDDL(TREES))
-
-    @F.arrow_udf(f"ARRAY<{TREES}>")
-    def unpacked(packed: pa.Array) -> pa.Array:
-        return nest(unpack_trees(packed.flatten(), forest_type), lengths(packed))
-
-    def plain(member: Column, trees: Column) -> Column:
-        either = F.coalesce(trees, member["trees"])
-        return member.withField("trees", either).dropFields("packed_trees")
-
-    with_trees = bundles.withColumn("_trees", unpacked("members.packed_trees"))
-    return with_trees.withColumn("members", F.zip_with("members", "_trees", plain)).drop("_trees")
-
-
 def describe(bundles: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Type, features, metrics and member weights of each bundle, or the `error` in it."""
     details = {
@@ -102,7 +83,7 @@ def describe(bundles: DataFrame, identity: Sequence[str]) -> DataFrame:
         "metrics": metrics_map(),
         "members": F.col("members"),
     }
-    checked = without_models(bundles).withColumn("error", load_error())
+    checked = without_models(bundles).withColumn("error", _layout_error())
     valid = F.isnull("error")
     return checked.select(
         *identity, "error", *(F.when(valid, value).alias(name) for name, value in details.items())
@@ -126,21 +107,42 @@ def feature_matrix(
     return rows.join(layouts, list(keys)).withColumn("features", features).drop("_places")
 
 
-def unserved_series(
+def with_bundle_error(
+    series: DataFrame, published: DataFrame, error: Column, keys: Sequence[str] = SERIES
+) -> DataFrame:
+    """Add `bundle_error`: `no_model`, or the `error` of the series' newest bundle.
+
+    Each bundle is judged where it is read, so no model is shuffled.
+    """
+    judged = published.select(*keys, *PUBLICATION_ORDER, error.alias("bundle_error"))
+    found = series.join(newest_bundles(judged, keys), list(keys), "left")
+    reason = F.when(F.isnull("bundle_id"), "no_model").otherwise(F.col("bundle_error"))
+    return found.select(*series.columns, reason.alias("bundle_error"))
+
+
+def explain_unscored(
+    unscored: DataFrame,
     rows: DataFrame,
-    bundles: DataFrame,
+    published: DataFrame,
     available: Sequence[str] = FULL_FEATURES,
     keys: Sequence[str] = SERIES,
 ) -> DataFrame:
-    """The series among the rows that have no bundle able to score them, with the `reason`."""
-    checked = without_models(bundles).select(
-        *keys, F.lit(True).alias("_published"), serving_error(available).alias("reason")
-    )
-    reason = F.when(F.isnull("_published"), "no_model").otherwise(F.col("reason"))
+    """The `reason` why each of the `unscored` series got no prediction for the feature `rows`.
+
+    The forests are not read again. A bundle that looks sound without them, and had rows to score,
+    can only have been refused for an empty member.
+    """
+    error = serving_error(available, models=False)
+    judged = with_bundle_error(unscored, without_models(published), error, keys)
+    offered = having_counted_keys(rows.select(*keys), unscored).groupBy(*keys).count()
+    otherwise = F.when(F.isnull("count"), "short_history").otherwise("bad_bundle")
+    reason = F.coalesce("bundle_error", otherwise).alias("reason")
+    return judged.join(offered, list(keys), "left").select(*keys, reason)
+
+
+def _layout_error() -> Column:
     return (
-        rows.select(*keys)
-        .distinct()
-        .join(checked, list(keys), "left")
-        .select(*keys, reason.alias("reason"))
-        .where("reason IS NOT NULL")
+        F.when(F.isnull("members"), "missing_members")
+        .when(F.isnull("feature_cols"), "missing_feature_cols")
+        .when(F.size("members") == 0, "no_members")
     )

@@ -19,6 +19,7 @@ from shelfcast.functions.numeric import round_millionths
 from shelfcast.functions.tails import chi_square_tail, kolmogorov_tail, normal_two_sided_tail
 from shelfcast.operators.keyed import running, whole
 from shelfcast.operators.splits import REFERENCE
+from shelfcast.sources.scratch import materialize
 
 # A feature with up to this many distinct values counts as binary, or as having few values.
 BINARY_VALUES = 2
@@ -91,16 +92,16 @@ def compare_periods(counts: DataFrame, keys: Sequence[str] = SERIES) -> DataFram
 
 
 def compare_pooled_periods(
-    counts: DataFrame, keys: Sequence[str], slice_width: float = 1.0
+    counts: DataFrame, keys: Sequence[str], n_slices: int = 256
 ) -> DataFrame:
     """The same exact statistics, for pools of series that are too large to sort in one task.
 
-    The value axis is cut into slices. Running counts are taken within each slice and then lifted
-    by the totals of the slices below. Values have six decimals, so a slice of width 1 never holds
-    more than about a million of them, however large the pool. `counts` is read twice.
+    Each feature's values are cut at quantiles into `n_slices` slices of about equal length. Running
+    counts are taken within each slice and then lifted by the totals of the slices below. `counts`
+    is read three times.
     """
     group = [*keys, "feature"]
-    sliced = counts.withColumn("slice", F.floor(F.col("value") / slice_width))
+    sliced = _with_slice(counts, group, n_slices)
     across = Window.partitionBy(*group).orderBy("slice")
     slices = (
         sliced.groupBy(*group, "slice")
@@ -223,6 +224,20 @@ def dataset_verdict(
     )
 
 
+def _with_slice(counts: DataFrame, group: list[str], n_slices: int) -> DataFrame:
+    """Add `slice`, the number of the group's quantiles below the value, found by bisection."""
+    shares = [(place + 1) / n_slices for place in range(n_slices)]
+    edges = counts.groupBy(*group).agg(
+        F.percentile_approx("value", shares, 4 * n_slices).alias("edges")
+    )
+    # Sketched quantiles may differ from run to run, so they are stored before anything uses them.
+    sliced = counts.join(materialize(edges, "edges"), group).withColumn("slice", F.lit(0))
+    for step in (2**bit for bit in reversed(range(n_slices.bit_length()))):
+        is_above = F.col("value") > F.get("edges", F.col("slice") + step - 1)
+        sliced = sliced.withColumn("slice", F.col("slice") + F.when(is_above, step).otherwise(0))
+    return sliced.drop("edges")
+
+
 def _statistics(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Aggregate the steps of the two empirical distribution functions to test statistics."""
     shares = steps.selectExpr(

@@ -13,13 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.defaults import LAGS, MIN_HISTORY, SERIES, WINDOWS
+from shelfcast.defaults import FULL_FEATURES, LAGS, MIN_HISTORY, SERIES, WINDOWS
 from shelfcast.functions.dates import is_weekend
-from shelfcast.functions.sql import over_days
+from shelfcast.functions.sql import over_days, quoted
 from shelfcast.operators.keyed import by_day, running
 
 # Columns that place a row or hold its target, and so are never model inputs.
-NON_FEATURES = ("ds", "demand", "period", "position", "split")
+NON_FEATURES = ("ds", "demand", "period", "position", "split", "run_id")
 
 
 def with_lags(
@@ -120,22 +120,31 @@ def is_complete() -> Column:
 
 
 def full_features(series: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """The complete rows of the full profile. Further input columns stay on as features."""
-    rows = with_full_features(series, keys).where(is_complete())
-    extra = feature_columns(series, keys)
-    return rows.dropna(subset=extra) if extra else rows
+    """The complete rows of the full profile.
+
+    Further input columns stay on as features, unless a built feature takes their name.
+    """
+    extra = [name for name in input_columns(series, keys) if name.lower() not in FULL_FEATURES]
+    renamed, plain = with_plain_names(series, extra, keys)
+    rows = with_full_features(renamed, keys).where(is_complete())
+    complete = rows.dropna(subset=plain) if extra else rows
+    return complete.toDF(*keys, "ds", "demand", *extra, *FULL_FEATURES)
 
 
 def with_mart_features(observed: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Add the mart's features to days that all have a demand, and drop the warm-up rows."""
-    rows = with_mart_calendar(with_partial_means(with_lags(observed, keys), keys))
-    return rows.where(f"lag_{max(LAGS)} IS NOT NULL")
+    """Add the mart's features to days that all have a demand, warm-up rows included."""
+    return with_mart_calendar(with_partial_means(with_lags(observed, keys), keys))
+
+
+def is_warmed_up() -> Column:
+    """Whether a row of `with_mart_features` has every feature."""
+    return F.isnotnull(f"lag_{max(LAGS)}")
 
 
 def mart_features(series: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """The rows of the mart profile. Further input columns are left out."""
     observed = series.select(*keys, "ds", "demand").where("demand IS NOT NULL")
-    return with_mart_features(observed, keys)
+    return with_mart_features(observed, keys).where(is_warmed_up())
 
 
 def feature_columns(rows: DataFrame, keys: Sequence[str] = SERIES) -> list[str]:
@@ -143,12 +152,41 @@ def feature_columns(rows: DataFrame, keys: Sequence[str] = SERIES) -> list[str]:
     return [name for name in rows.columns if name not in (*keys, *NON_FEATURES)]
 
 
-def with_stale_flag(series: DataFrame, revised: Column, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Add `stale`: true on the days that meet `revised` and on the rows that look back on one."""
+def input_columns(rows: DataFrame, keys: Sequence[str] = SERIES) -> list[str]:
+    """Every column but the keys, the date and the demand, whatever its name."""
+    return [name for name in rows.columns if name not in (*keys, "ds", "demand")]
+
+
+def with_plain_names(
+    rows: DataFrame, features: Sequence[str], keys: Sequence[str] = SERIES
+) -> tuple[DataFrame, list[str]]:
+    """Rename features by their place, so that none clashes with a working column, and list them."""
+    plain = [f"x{place}" for place in range(len(features))]
+    renamed = (F.col(quoted(name)).alias(alias) for name, alias in zip(features, plain))
+    return rows.select(*keys, "ds", "demand", *renamed), plain
+
+
+def with_given_names(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Undo `with_plain_names` in a `feature` column that holds the names."""
+    given = F.create_map(
+        *(F.lit(n) for place, name in enumerate(features) for n in (f"x{place}", name))
+    )
+    return rows.withColumn("feature", F.coalesce(F.try_element_at(given, "feature"), "feature"))
+
+
+def with_stale_flag(
+    series: DataFrame, revised: Column, keys: Sequence[str] = SERIES, skip_unknown: bool = False
+) -> DataFrame:
+    """Add `stale`: true on the days that meet `revised` and on the rows that look back on one.
+
+    With `skip_unknown`, days without a demand are dropped and not counted. A revised one still
+    makes the rows stale that look back across it.
+    """
     days = by_day(keys)
-    last_revised = F.max(F.when(revised, F.col("ds"))).over(running(days))
-    reach = F.coalesce(F.lag("ds", MIN_HISTORY).over(days), last_revised)
-    return series.withColumn("stale", (last_revised >= reach).eqNullSafe(True))
+    marked = series.withColumn("_revised", F.max(F.when(revised, F.col("ds"))).over(running(days)))
+    counted = marked.where("demand IS NOT NULL") if skip_unknown else marked
+    is_stale = F.col("_revised") >= F.coalesce(F.lag("ds", MIN_HISTORY).over(days), "_revised")
+    return counted.withColumn("stale", is_stale.eqNullSafe(True)).drop("_revised")
 
 
 def profile_of(rows: DataFrame) -> str:

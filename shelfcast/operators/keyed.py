@@ -1,9 +1,14 @@
 """Keyed building blocks that hold up when one key has a large share of the rows."""
 
-from collections.abc import Sequence
+import functools
+import inspect
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from shelfcast.functions.sql import quoted
 
 LANE = "_lane"
 ROWS_PER_LANE = 512
@@ -18,6 +23,14 @@ MAX_HOT_KEYS = 10_000
 # Keys that may be broadcast as a filter: some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# The bitmap of `narrowing_to` has at most this many 64-bit words, whatever the number of keys. It
+# lets one stranger in 700 through at a million keys, and one in 14 at ten million.
+BITMAP_WORDS = 2**20
+
+ONLY_SERIES = "_only_series"
+
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 def by_day(keys: Sequence[str]) -> WindowSpec:
     """Each series in date order."""
@@ -75,7 +88,69 @@ def having_counted_keys(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     n_keys = wanted.count()
     if n_keys == 0:
         return stored.limit(0)
-    return having_keys(stored, F.broadcast(wanted) if n_keys <= MAX_BROADCAST_KEYS else wanted)
+    return having_keys(stored, broadcast_if_few(wanted, n_keys))
+
+
+def broadcast_if_few(keys: DataFrame, n_keys: int) -> DataFrame:
+    """Mark narrow rows that have been counted for a broadcast, unless they are too many."""
+    return F.broadcast(keys) if n_keys <= MAX_BROADCAST_KEYS else keys
+
+
+def narrowing_to(wanted: DataFrame, not_before: str | None = None, **derived: Column) -> Narrowing:
+    """A filter that keeps every row whose keys are among the rows of `wanted`, and few others.
+
+    It broadcasts a bitmap of the keys' hashes, so a large table is cut down where it is read and
+    only the rest is shuffled into an exact join. `derived` gives the expression for each key that
+    the filtered rows lack. Rows whose `ds` lies before every `not_before` date of `wanted` go too,
+    which lets a scan skip them.
+    """
+
+    def word_and_bits(keys: Sequence[Column]) -> tuple[Column, Column]:
+        kinds = (field.dataType for field in wanted.schema)
+        typed = (k.cast("long" if isinstance(t, IntegralType) else t) for k, t in zip(keys, kinds))
+        digest, one = F.xxhash64(*typed), F.lit(1).cast("long")
+        places = (F.pmod(F.shiftright(digest, shift), 64).cast("int") for shift in (48, 56))
+        first, second = (F.call_function("shiftleft", one, place) for place in places)
+        return F.pmod(digest, BITMAP_WORDS), first.bitwiseOR(second)
+
+    word, bits = word_and_bits([F.col(name) for name in wanted.columns])
+    bitmap = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    word, bits = word_and_bits([derived.get(name, F.col(name)) for name in wanted.columns])
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        if not_before:
+            rows = rows.where(F.col("ds") >= wanted.agg(F.min(not_before)).scalar())
+        return rows.join(bitmap, is_set, "left_semi")
+
+    return narrow
+
+
+def constant_key(rows: DataFrame) -> Column:
+    """0 in every row. Spark would fold a literal, and turn a join on it into a nested loop."""
+    return F.xxhash64(F.isnull(quoted(rows.columns[0]))) * 0
+
+
+def also_keyless(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an operator that joins frames on `keys` take none: each frame is then a single series."""
+    signature = inspect.signature(operator)
+
+    def keyed(value):
+        if isinstance(value, list):
+            return [keyed(item) for item in value]
+        if isinstance(value, DataFrame):
+            return value.withColumn(ONLY_SERIES, constant_key(value))
+        return value
+
+    @functools.wraps(operator)
+    def with_any_keys(*args, **kwargs) -> DataFrame:
+        given = signature.bind(*args, **kwargs).arguments
+        if "keys" not in given or given["keys"]:
+            return operator(*args, **kwargs)
+        arguments = {name: keyed(value) for name, value in given.items()}
+        return operator(**arguments | {"keys": [ONLY_SERIES]}).drop(ONLY_SERIES)
+
+    return with_any_keys
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

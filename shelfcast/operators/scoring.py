@@ -13,16 +13,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.defaults import FULL_FEATURES, HORIZON, SERIES
+from shelfcast.defaults import COLUMN_PREFIX, FULL_FEATURES, HORIZON, SERIES
+from shelfcast.functions.sql import quoted
 from shelfcast.kernels.ragged import lengths, unnest
 from shelfcast.kernels.recursion import forecast_block, score_block
-from shelfcast.operators.bundles import input_places, serving_error
+from shelfcast.operators.bundles import input_places, of_member, serving_error
 from shelfcast.operators.features import feature_columns
 from shelfcast.operators.history import check_horizon, forecast_states
-from shelfcast.operators.keyed import LANE, split_hot_keys
+from shelfcast.operators.keyed import LANE, also_keyless, split_hot_keys
 
 STATE_COLUMNS = ("recent", "last_known")
 MODEL_COLUMNS = ("members", "inputs")
+SCORES = "prediction DOUBLE, member_predictions ARRAY<DOUBLE>"
 
 # A block holds a series' rows of at most this many days, or at most this many requests.
 DAYS_PER_BLOCK = 4096
@@ -34,26 +36,32 @@ BLOCKS_AT_ONCE = 128
 BlockFunction = Callable[[pa.RecordBatch, pa.StructArray, np.ndarray], list[pa.Array]]
 
 
+@also_keyless
 def score_rows(
     rows: DataFrame,
     bundles: DataFrame,
     keys: Sequence[str] = SERIES,
     carry: Sequence[str] = (),
+    features: Sequence[str] | None = None,
+    by_member: bool = False,
 ) -> DataFrame:
-    """Replace the features of daily rows by the `prediction` of their series' bundle.
+    """Replace the `features` of daily rows by the `prediction` of their series' bundle.
 
     Rows without a usable bundle are left out, and a series with several bundles is scored by each.
-    A row that lacks one of the bundle's inputs gets null. `carry` names bundle columns to keep.
+    A row that lacks one of the bundle's inputs gets null. `carry` names bundle columns to keep, and
+    `by_member` adds the `member_predictions`.
     """
-    features = feature_columns(rows, keys)
+    features = features or feature_columns(rows, keys)
     others = [name for name in rows.columns if name not in features]
-    offered = F.array(*features, F.weekday("ds"), F.dayofweek("ds")).cast("array<double>")
+    values = (F.col(quoted(name)).try_cast("double") for name in features)
+    offered = F.array(*values, F.weekday("ds"), F.dayofweek("ds")).cast("array<double>")
     vectors = rows.select(*others, offered.alias("features"))
     models = _models(bundles, keys, carry, features)
     usable = models.where("_model_error IS NULL").drop("_model_error")
     stretch = F.floor(F.unix_date("ds") / DAYS_PER_BLOCK)
     blocks = _blocks(vectors, keys, stretch).join(usable, list(keys))
-    return _map_blocks(blocks, score_block, "prediction DOUBLE", spent=["features"])
+    scored = _map_blocks(blocks, score_block, SCORES, spent=["features"])
+    return scored if by_member else scored.drop("member_predictions")
 
 
 def score_own_input(bundles: DataFrame, features: Column) -> DataFrame:
@@ -64,7 +72,7 @@ def score_own_input(bundles: DataFrame, features: Column) -> DataFrame:
             "inputs": F.transform("feature_cols", lambda _, place: place),
         }
     )
-    return _map_blocks(blocks, score_block, "prediction DOUBLE", spent=["features"])
+    return _map_blocks(blocks, score_block, SCORES, spent=["features"]).drop("member_predictions")
 
 
 def forecast_from_states(
@@ -93,6 +101,7 @@ def forecast_requests(
     return _forecast(states, bundles, [*on, LANE], carry, part).drop(LANE)
 
 
+@also_keyless
 def forecast_series(
     series: DataFrame,
     bundles: DataFrame,
@@ -117,10 +126,24 @@ def forecast_days(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def forecast_points(date_type: str = "date") -> Column:
-    """A row's `forecast` as an array of `ds` and `demand`."""
-    day = f"CAST(date_add(last_ds, place + 1) AS {date_type})"
-    return F.expr(f"transform(forecast, (demand, place) -> struct({day} AS ds, demand AS demand))")
+def forecast_points(date_type: str = "date", member_names: Column | None = None) -> Column:
+    """A row's `forecast` as an array of `ds` and `demand`, and the named members' predictions."""
+
+    def point(demand: Column, place: Column) -> Column:
+        day = F.date_add("last_ds", place + 1).cast(date_type).alias("ds")
+        on_day = F.transform("member_forecasts", lambda forecast: forecast[place])
+        parts = [] if member_names is None else member_columns(member_names, on_day)
+        return F.struct(day, *parts, demand.alias("demand"))
+
+    return F.transform("forecast", point)
+
+
+def member_columns(member_names: Column, predictions: Column) -> list[Column]:
+    """`ridge_prediction` and `forest_prediction`, from a list in the order of the members."""
+    return [
+        of_member(name, member_names, predictions).alias(f"{prefix}_prediction")
+        for name, prefix in COLUMN_PREFIX.items()
+    ]
 
 
 def _forecast(

@@ -9,6 +9,7 @@ from pyspark.sql.types import DecimalType
 from shelfcast.defaults import DEMAND_DRIVERS, SERIES
 from shelfcast.functions.numeric import finite
 from shelfcast.functions.parsing import iso_day, number
+from shelfcast.operators.features import input_columns, with_plain_names
 from shelfcast.operators.keyed import latest
 
 UNKNOWN = "unknown"
@@ -66,6 +67,26 @@ def daily_demand(
     return _by_day(facts, keys, date).agg(demand.alias("demand"))
 
 
+def daily_inputs(source: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """The daily series of raw sales, or of rows of `ds` and `demand`, with their further columns.
+
+    A further column becomes a number, the mean of the day's readable values. The `channel` and
+    `loaded_at` of raw sales describe single rows, and are left out.
+    """
+    if "sale_date" in source.columns:
+        source = rename_sales(source.drop("channel", "loaded_at"))
+    extra = input_columns(source, keys)
+    rows, plain = with_plain_names(source, extra, keys)
+    if dict(rows.dtypes)["demand"] == "string":
+        rows = rows.withColumn("demand", F.col("demand").cast("double"))
+    if not extra:
+        return daily_demand(rows, keys, "ds", "demand")
+    means = [F.avg(name).alias(name) for name in plain]
+    days = exact_daily_totals(coerce_numeric(rows, plain), keys, "ds", "demand", means)
+    typed = days.select(*keys, "ds", F.col("demand").cast("double"), *plain)
+    return typed.toDF(*keys, "ds", "demand", *extra)
+
+
 def observed_demand(sales: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """The daily series of sales, without the days that have no units."""
     return daily_demand(sales.where(_measured(sales, "units_sold").isNotNull()), keys)

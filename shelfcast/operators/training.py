@@ -4,28 +4,33 @@ A fitted member is one row per series: the model, its feature order, its predict
 holdout and its errors there. Blending needs nothing else, so no model is ever run twice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from shelfcast.defaults import EPSILON, MODEL_NAMES, SERIES, VAL_FRACTION
 from shelfcast.functions.errors import inverse_error
+from shelfcast.kernels.members import unpack_trees
+from shelfcast.kernels.ragged import lengths, nest
 from shelfcast.operators.bundles import DEFAULT_TYPE
 from shelfcast.operators.features import feature_columns
 from shelfcast.operators.forest import DEFAULT_FOREST, ForestSettings, fit_forests
-from shelfcast.operators.ridge import fit_ridge, predict_ridge
-from shelfcast.operators.splits import TRAIN, VALIDATION, with_holdout
+from shelfcast.operators.keyed import also_keyless
+from shelfcast.operators.ridge import predict_holdout
+from shelfcast.operators.splits import with_holdout
 from shelfcast.operators.staging import coerce_numeric, drop_incomplete
-from shelfcast.sources.schemas import TREES
+from shelfcast.sources.schemas import MEMBER, TREES
 
-MODEL_FIELDS = {
-    "intercept": "DOUBLE",
-    "coef": "ARRAY<DOUBLE>",
-    "trees": TREES,
-    "packed_trees": "BINARY",
-}
+# A fitted member keeps its forest packed, so that joins move it as one value.
+MODEL_FIELDS = {"intercept": "DOUBLE", "coef": "ARRAY<DOUBLE>", "packed_trees": "BINARY"}
+
+# Bundles whose forests a task has unpacked at any one time.
+BUNDLES_AT_ONCE = 16
 
 
 def check_model_names(model_names: Sequence[str]) -> None:
@@ -45,14 +50,19 @@ def training_rows(
     return with_holdout(drop_incomplete(typed, ["ds", *needed]), keys, val_fraction)
 
 
+@also_keyless
 def fit_member(
     model_name: str,
     split_rows: DataFrame,
     features: Sequence[str],
     keys: Sequence[str] = SERIES,
     forest: ForestSettings = DEFAULT_FOREST,
+    known_as: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Fit the named model to each series' training rows and score it on the validation rows."""
+    """Fit the named model to each series' training rows and score it on the validation rows.
+
+    `known_as` gives the names under which the model will ask for the features, if they differ.
+    """
     check_model_names([model_name])
     if model_name == "ridge":
         fitted = _fit_ridges(split_rows, features, keys)
@@ -65,7 +75,7 @@ def fit_member(
     holdout = fitted.select(
         *keys,
         F.lit(model_name).alias("model_name"),
-        F.lit(list(features)).alias("feature_cols"),
+        F.lit(list(known_as or features)).alias("feature_cols"),
         *model,
         "n_train",
         F.size("predictions").cast("long").alias("n_val"),
@@ -75,6 +85,7 @@ def fit_member(
     return holdout.withColumns(_holdout_errors())
 
 
+@also_keyless
 def blend_members(
     members: Sequence[DataFrame], profile: str, keys: Sequence[str] = SERIES
 ) -> DataFrame:
@@ -103,7 +114,7 @@ def blend_members(
         weight = F.col(f"{side}_weight").alias("weight")
         return F.struct(f"{side}.model_name", weight, *(f"{side}.{name}" for name in MODEL_FIELDS))
 
-    return scored.select(
+    packed = scored.select(
         *keys,
         F.lit(DEFAULT_TYPE).alias("bundle_type"),
         F.lit(profile).alias("profile"),
@@ -111,6 +122,7 @@ def blend_members(
         F.struct("rmse", "mae", "mape").alias("metrics"),
         F.array(*map(listed, sides)).alias("members"),
     )
+    return _with_plain_trees(packed)
 
 
 def as_linear_bundles(models: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -121,11 +133,29 @@ def as_linear_bundles(models: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
+def _with_plain_trees(bundles: DataFrame) -> DataFrame:
+    """Turn the `packed_trees` in the last column, `members`, into nodes that any tool can read."""
+    member_type = DataType.fromDDL(MEMBER)
+    *model, trees = to_arrow_type(member_type)
+    schema = StructType(bundles.schema.fields[:-1]).add("members", ArrayType(member_type))
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), BUNDLES_AT_ONCE):
+                some = batch.slice(first, BUNDLES_AT_ONCE)
+                *parts, packed = some["members"].flatten().flatten()
+                parts.append(unpack_trees(packed, trees.type))
+                plain = pa.StructArray.from_arrays(parts, fields=[*model, trees])
+                members = nest(plain, lengths(some["members"]))
+                yield some.set_column(some.num_columns - 1, "members", members)
+
+    return bundles.mapInArrow(unpack, schema.toNullable())
+
+
 def _fit_ridges(split_rows: DataFrame, features: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    models = fit_ridge(split_rows.where(TRAIN), features, keys)
     days = F.sort_array(F.collect_list(F.struct("ds", "demand", "prediction")))
     return (
-        predict_ridge(split_rows.where(VALIDATION), models, features, keys)
+        predict_holdout(split_rows, features, keys)
         .groupBy(*keys, "n_train", "intercept", "coef")
         .agg(days.alias("predictions"))
     )

@@ -39,9 +39,17 @@ def metric_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_mape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's mean absolute percentage error per category, which compares across levels."""
+    """Each model's mean absolute percentage error per category.
+
+    One zero actual swamps `mape`, so compare categories by `mape_nonzero`, which leaves them out.
+    """
     categories = with_category(_pairs(spark, data_dir), data_dir).groupBy("model_name", "category")
-    return categories.agg(F.count("*").alias("n"), mape("actual", "prediction").alias("mape"))
+    return categories.agg(
+        F.count("*").alias("n"),
+        mape("actual", "prediction").alias("mape"),
+        F.count_if(F.col("actual") == 0).alias("n_zero_actuals"),
+        mape(F.nullifzero("actual"), "prediction").alias("mape_nonzero"),
+    )
 
 
 def inverse_error_weights(spark: SparkSession, data_dir: str) -> DataFrame:

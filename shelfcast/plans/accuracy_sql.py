@@ -49,7 +49,14 @@ METRIC_MAE = _pooled_error("ds", "mae")
 
 METRIC_RMSE = _pooled_error("week_start", "rmse")
 
-METRIC_MAPE = _pooled_error("category", "mape")
+METRIC_MAPE = f"""
+    SELECT model_name, category, count(*) AS n, avg(miss) AS mape,
+           count(*) FILTER (actual = 0) AS n_zero_actuals,
+           avg(miss) FILTER (actual != 0) AS mape_nonzero
+    FROM (SELECT *, 100 * abs(actual - prediction) / (abs(actual) + 1e-9) AS miss
+          FROM ({with_category(MATCHED_PAIRS)}))
+    GROUP BY ALL
+"""
 
 
 def _weights(pairs: str) -> str:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.defaults import FULL_FEATURES
 from shelfcast.operators.bundles import newest_bundles
 from shelfcast.operators.features import full_features, mart_features
+from shelfcast.operators.requests import accept_repeated_fields
 from shelfcast.operators.staging import daily_demand, observed_demand, with_labels
 from shelfcast.sources.inputs import read_input
 
@@ -40,5 +41,10 @@ def served_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest_bundles(published_bundles(spark, data_dir))
 
 
+def received_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    accept_repeated_fields(spark)
+    return read_input(spark, data_dir, "forecast_requests")
+
+
 def with_category(rows: DataFrame, data_dir: str) -> DataFrame:
     return with_labels(rows, read_input(rows.sparkSession, data_dir, "series_catalog"))

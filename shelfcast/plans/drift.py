@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import DEMAND_DRIVERS, SERIES
-from shelfcast.jobs.data import publish_drift_pages, run_data_job, run_feature_job
+from shelfcast.jobs.data import run_data_job, run_feature_job
+from shelfcast.jobs.refresh import run_refresh
 from shelfcast.jobs.replay import drift_history
 from shelfcast.jobs.workspace import Workspace
 from shelfcast.operators import drift_tests, sketches
@@ -20,8 +21,15 @@ from shelfcast.operators.mean_shift import (
 from shelfcast.operators.requests import parse_requests
 from shelfcast.operators.splits import with_period
 from shelfcast.operators.staging import daily_readings
-from shelfcast.plans.common import MONITORED, full_rows, observed_rows, raw_sales, with_category
-from shelfcast.sources.inputs import read_input
+from shelfcast.plans.common import (
+    MONITORED,
+    full_rows,
+    observed_rows,
+    raw_sales,
+    received_requests,
+    with_category,
+)
+from shelfcast.sources.inputs import input_path, read_input
 from shelfcast.sources.scratch import materialize
 
 PROFILE_PERCENTS = (1, 25, 50, 75, 99)
@@ -138,8 +146,22 @@ def drift_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish an HTML page per series with its verdict, column tests and histograms."""
     workspace = Workspace.scratch(spark, "drift-pages")
-    outputs = run_feature_job(workspace, raw_sales(spark, data_dir), method="tests")
-    return publish_drift_pages(workspace, outputs)
+    run_feature_job(workspace, raw_sales(spark, data_dir), method="tests", pages=True)
+    return workspace.table("drift_pages").read()
+
+
+def weekly_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both forms of the scheduled run's drift report, read back: its JSON tests and its page."""
+    output = Workspace.scratch(spark, "weekly-report").folder
+    run = run_refresh(spark, input_path(data_dir, "raw_sales"), output, job="data")
+    pages = spark.read.parquet(run.html_report).select(*SERIES, "html")
+    return run.table("drift_report").read().join(pages, list(SERIES)).selectExpr(
+        *SERIES,
+        "dataset_drift",
+        "number_of_drifted_columns",
+        "transform(columns, c -> struct(c.feature, c.test, c.score, c.drifted)) AS tests",
+        "html AS page",
+    )
 
 
 def drift_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +201,7 @@ def drift_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag valid requests whose history is far from usual for the series, as in a wrong unit."""
-    requests = parse_requests(read_input(spark, data_dir, "forecast_requests"))
+    requests = parse_requests(received_requests(spark, data_dir))
     baseline = demand_baseline(observed_rows(spark, data_dir))
     compared = look_up(requests, baseline, SERIES, "request_id").where("error IS NULL")
     return with_zscore(compared, "history_mean").select(

@@ -2,16 +2,18 @@
 
 from datetime import datetime
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import HORIZON, MIN_HISTORY, WINDOWS
 from shelfcast.jobs.data import store_periods
-from shelfcast.jobs.mart import MART_VALUES, build_mart, refresh_mart, register_table
+from shelfcast.jobs.mart import MART_VALUES, build_mart, carry_to_mart, refresh_mart, register_table
 from shelfcast.jobs.training import store_training_data
 from shelfcast.jobs.workspace import Workspace
 from shelfcast.operators import bundles, features, history, splits
+from shelfcast.operators.replay import in_groups, runs_of
 from shelfcast.operators.staging import (
     daily_demand,
     exact_daily_totals,
@@ -59,6 +61,24 @@ def mart_incremental_refresh(
     return refresh_mart(workspace, sales)
 
 
+def corrections_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart after each data run has carried its sales and corrections into the same tables.
+
+    `run_id` is the last run that inserted or changed the row.
+    """
+    sales, corrections = raw_sales(spark, data_dir), read_input(
+        spark, data_dir, "sales_corrections"
+    )
+    runs = runs_of(read_input(spark, data_dir, "job_runs"), "data")
+    shared = Workspace.scratch(spark, "corrected-mart")
+    for run in chain.from_iterable(in_groups(runs)):
+        workspace = Workspace(spark, shared.folder, str(run.run_id))
+        carry_to_mart(workspace, sales, corrections, run.started_at)
+    mart, unbuilt = shared.table("mart"), mart_rows(spark, data_dir).withColumn("run_id", F.lit(0))
+    rows = mart.read() if mart.exists() else unbuilt.limit(0)
+    return rows.select("series_id", "ds", F.col("run_id").cast("long"), *MART_VALUES)
+
+
 def parquet_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full features as the next job gets them: stored as Parquet and read back."""
     table = Workspace.scratch(spark, "features").table("features")

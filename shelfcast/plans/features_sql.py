@@ -13,6 +13,7 @@ from shelfcast.plans.common_sql import (
     NEWEST_BUNDLES,
     OBSERVED_DEMAND,
     bundle_inputs,
+    demand_seen_by,
     full_features,
     mart_features,
     windows,
@@ -38,6 +39,34 @@ MART_INCREMENTAL_REFRESH = f"""
     WHERE was.ds IS NULL OR greatest({_GAPS}) > 1e-6
 """
 
+_CORRECTED_BY_RUN = f"""
+    WITH winners AS (
+        SELECT run_id, series_id, sale_date AS ds, units_sold, is_void
+        FROM sales_corrections JOIN job_runs ON issued_at < started_at
+        WHERE job_name = 'data' AND sale_date IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY run_id, series_id, ds ORDER BY issued_at DESC, correction_id DESC) = 1)
+    SELECT run_id, series_id, ds, if(is_void IS NULL, demand, units_sold::DOUBLE) AS demand
+    FROM ({demand_seen_by("data")}) FULL JOIN winners USING (run_id, series_id, ds)
+    WHERE is_void IS NOT TRUE
+"""
+
+CORRECTIONS_TO_MART = f"""
+    WITH runs AS (
+        SELECT run_id, row_number() OVER (ORDER BY started_at DESC, run_id DESC) AS age
+        FROM job_runs WHERE job_name = 'data'),
+    marts AS (
+        SELECT * FROM ({mart_features(_CORRECTED_BY_RUN, "run_id, series_id")})
+        JOIN runs USING (run_id)),
+    changed AS (
+        SELECT now.series_id, now.ds, arg_min(now.run_id, now.age) AS run_id
+        FROM marts now LEFT JOIN marts was
+            ON was.series_id = now.series_id AND was.ds = now.ds AND was.age = now.age + 1
+        WHERE was.ds IS NULL OR greatest({_GAPS}) > 1e-6 GROUP BY ALL)
+    SELECT changed.*, marts.* EXCLUDE (run_id, series_id, ds, age)
+    FROM changed JOIN marts USING (series_id, ds) WHERE age = 1
+"""
+
 FEATURES_TOTAL_SERIES = mart_features(
     """
     SELECT sale_date AS ds, sum(units_sold)::DOUBLE AS demand

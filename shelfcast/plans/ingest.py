@@ -11,7 +11,7 @@ from shelfcast.jobs.corrections import CorrectedSeries
 from shelfcast.jobs.transfer import export_sales, load_sales_files
 from shelfcast.jobs.workspace import Workspace
 from shelfcast.operators import quality, sales_files, staging
-from shelfcast.operators.requests import pasted_points
+from shelfcast.operators.requests import pasted_lines
 from shelfcast.plans.common import mart_rows, raw_sales
 from shelfcast.sources.inputs import input_path, read_input, read_sales
 
@@ -50,10 +50,9 @@ def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headerless `ds,demand` text as one typed row per line. Unreadable fields are null."""
+    """Headerless `ds,demand` text as a typed row per line that is not blank, null if unreadable."""
     pastes = read_input(spark, data_dir, "pasted_histories")
-    lines = pastes.select("paste_id", "series_id", F.inline(pasted_points("pasted_text")))
-    return lines.selectExpr("paste_id", "series_id", "place + 1 AS line_number", "ds", "demand")
+    return pasted_lines(pastes.select("paste_id", "series_id", "pasted_text"))
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,4 +115,4 @@ def daily_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily series, merge the stores' corrections into it, and list what stands."""
     series = CorrectedSeries(Workspace.scratch(spark, "corrections"))
     corrections = read_input(spark, data_dir, "sales_corrections")
-    return series.start_from(raw_sales(spark, data_dir)).merge(corrections).days()
+    return series.take_sales(raw_sales(spark, data_dir)).merge(corrections).days()

@@ -82,23 +82,30 @@ SALES_QUARANTINE = f"""
     FROM ({NEWEST_FILE_LINES}) WHERE reason IS NOT NULL
 """
 
-CSV_INGEST = rf"""
-    WITH texts AS (
-        SELECT *, regexp_split_to_array(
-            regexp_replace(coalesce(pasted_text, ''), '^\s+|\s+$', '', 'g'), '\n+') AS lines
-        FROM pasted_histories),
-    lines AS (
-        SELECT paste_id, series_id, string_split(unnest(lines), ',') AS fields,
-               generate_subscripts(lines, 1)::INT AS line_number
-        FROM texts),
-    fields AS (
-        SELECT *, regexp_replace(fields[1], '^\s+|\s+$', '', 'g') AS date_text,
-               regexp_extract(fields[2], '^\s*({NUMBER})', 1) AS demand_text
-        FROM lines)
-    SELECT paste_id, series_id, line_number, {real_date("date_text")} AS ds,
-           {finite_number("demand_text")} AS demand
-    FROM fields
-"""
+
+def _typed_lines(lines: str, kept: str) -> str:
+    return rf"""
+        WITH texts AS (SELECT *, {lines} AS lines FROM pasted_histories),
+        lines AS (
+            SELECT paste_id, series_id, unnest(lines) AS line,
+                   generate_subscripts(lines, 1)::INT AS line_number
+            FROM texts),
+        fields AS (
+            SELECT *, regexp_replace(split_part(line, ',', 1), '^\s+|\s+$', '', 'g') AS date_text,
+                   regexp_extract(split_part(line, ',', 2), '^\s*({NUMBER})', 1) AS demand_text
+            FROM lines WHERE {kept})
+        SELECT paste_id, series_id, line_number, {real_date("date_text")} AS ds,
+               {finite_number("demand_text")} AS demand
+        FROM fields
+    """
+
+
+CSV_INGEST = _typed_lines("string_split(pasted_text, chr(10))", r"regexp_matches(line, '\S')")
+
+PASTED_POINTS = _typed_lines(
+    r"regexp_split_to_array(regexp_replace(ifnull(pasted_text, ''), '^\s+|\s+$', '', 'g'), '\n+')",
+    "true",
+)
 
 CSV_EXPORT = """
     SELECT dataset, series_id, count(*) AS n_rows, count(*) - count(sale_date) AS n_null_dates,

@@ -5,13 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.jobs.transfer import export_sales
 from shelfcast.jobs.workspace import Workspace
-from shelfcast.operators.scenarios import (
-    expected_sales,
-    regime_days,
-    regimes,
-    simulated_sales,
-    units,
-)
+from shelfcast.operators.scenarios import expected_sales, regime_days, regimes, units
 from shelfcast.sources.inputs import read_input
 
 BASE = "regime = 'base'"
@@ -52,20 +46,5 @@ def uplift_clip_round(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select("scenario_id", "regime", "ds", "level", promo_units)
 
 
-def synth_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Simulated sales of each base regime, with noise and promotions that repeat for a seed."""
-    return simulated_sales(_regimes(spark, data_dir).where(BASE)).drop("regime")
-
-
-def synth_drift_regime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Simulated sales of each drifted regime."""
-    return simulated_sales(_regimes(spark, data_dir).where(DRIFT)).drop("regime")
-
-
-def union_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Simulated sales of both regimes end to end: a history with a known break, to try jobs on."""
-    return simulated_sales(_regimes(spark, data_dir))
-
-
 def _regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return regimes(read_input(spark, data_dir, "demand_scenarios"))

@@ -7,7 +7,7 @@ from shelfcast.jobs.replay import merge_run_forecasts
 from shelfcast.jobs.serving import run_batch_scoring, run_forecast_job, run_request_job
 from shelfcast.jobs.workspace import Workspace
 from shelfcast.operators import bundles, outlook, scoring, versions
-from shelfcast.operators.history import tail
+from shelfcast.operators.history import forecast_states, tail
 from shelfcast.operators.requests import parse_pastes, parse_requests, tail_requests
 from shelfcast.plans.common import (
     daily_rows,
@@ -15,6 +15,7 @@ from shelfcast.plans.common import (
     observed_rows,
     published_bundles,
     raw_sales,
+    received_requests,
     served_bundles,
 )
 from shelfcast.sources.inputs import read_input
@@ -65,8 +66,11 @@ def recursive_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZO
 
 def forecast_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series that get no forecast, with the reason, so that they can be planned by hand."""
-    outcomes = _forecasts(daily_rows(spark, data_dir), data_dir, horizon=1)
-    return outcomes.where("error IS NOT NULL").select("series_id", "last_ds", "error")
+    states = forecast_states(daily_rows(spark, data_dir))
+    published = published_bundles(spark, data_dir)
+    judged = bundles.with_bundle_error(states, published, bundles.serving_error())
+    gaps = judged.selectExpr("series_id", "last_ds", "coalesce(error, bundle_error) AS error")
+    return gaps.where("error IS NOT NULL")
 
 
 def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +111,7 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every JSON request with its series' newest bundle, or with an error."""
-    requests = read_input(spark, data_dir, "forecast_requests")
+    requests = received_requests(spark, data_dir)
     workspace = Workspace.scratch(spark, "requests")
     return run_request_job(workspace, requests, served_bundles(spark, data_dir))
 
@@ -122,7 +126,7 @@ def score_pasted_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_error_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the error of the forecasts served to requests grows with the days ahead."""
-    requests = read_input(spark, data_dir, "forecast_requests")
+    requests = received_requests(spark, data_dir)
     served = served_bundles(spark, data_dir)
     forecasts = scoring.forecast_requests(parse_requests(requests), served, "request_id")
     return outlook.errors_by_step(forecasts, requests, observed_rows(spark, data_dir))
@@ -135,8 +139,8 @@ def replay_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_requests(read_input(spark, data_dir, "forecast_requests"))
+    return parse_requests(received_requests(spark, data_dir))
 
 
-def _forecasts(series: DataFrame, data_dir: str, horizon: int = HORIZON) -> DataFrame:
-    return scoring.forecast_series(series, served_bundles(series.sparkSession, data_dir), horizon)
+def _forecasts(series: DataFrame, data_dir: str) -> DataFrame:
+    return scoring.forecast_series(series, served_bundles(series.sparkSession, data_dir))

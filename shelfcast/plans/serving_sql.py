@@ -10,7 +10,7 @@ from shelfcast.plans.common_sql import (
     demand_seen_by,
 )
 from shelfcast.plans.features_sql import FEATURE_VALUES, NEXT_STEP_FEATURES
-from shelfcast.plans.ingest_sql import CSV_INGEST
+from shelfcast.plans.ingest_sql import PASTED_POINTS
 from shelfcast.plans.requests_sql import PARSED_REQUESTS, VALID_REQUESTS
 
 
@@ -182,7 +182,7 @@ SCORE_PASTED_HISTORIES = f"""
                     WHEN len(points) < 28 THEN 'short_history' ELSE {BUNDLE_ERROR} END AS error
         FROM (SELECT paste_id, bool_or(ds IS NULL OR demand IS NULL) AS has_bad_line,
                      list({{'ds': ds, 'demand': demand}} ORDER BY ds, line_number) AS points
-              FROM ({CSV_INGEST}) GROUP BY 1)
+              FROM ({PASTED_POINTS}) GROUP BY 1)
         JOIN pasted_histories USING (paste_id) LEFT JOIN ({NEWEST_BUNDLES}) USING (series_id))
     SELECT paste_id, series_id, error, forecast
     FROM pastes LEFT JOIN (

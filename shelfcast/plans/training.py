@@ -7,27 +7,39 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.defaults import DEMAND_DRIVERS, FULL_FEATURES
+from shelfcast.defaults import DAY, DEMAND_DRIVERS, FULL_FEATURES, HORIZON, SERIES
 from shelfcast.jobs.data import run_feature_job
 from shelfcast.jobs.refit import refit_drifted
 from shelfcast.jobs.refresh import run_end_to_end, run_refresh
 from shelfcast.jobs.replay import log_training_runs
-from shelfcast.jobs.serving import run_forecast_job
+from shelfcast.jobs.serving import load_bundles, run_forecast_job
 from shelfcast.jobs.training import run_pooled_forest_job, run_training_job
 from shelfcast.jobs.workspace import Workspace
 from shelfcast.operators import studies
-from shelfcast.operators.features import feature_columns
+from shelfcast.operators.bundles import of_member
+from shelfcast.operators.features import feature_columns, full_features
 from shelfcast.operators.forest import fit_forests
+from shelfcast.operators.history import check_horizon
+from shelfcast.operators.keyed import having_keys
 from shelfcast.operators.ridge import fit_ridge, search_alpha
+from shelfcast.operators.scoring import forecast_days, forecast_series, member_columns, score_rows
 from shelfcast.operators.splits import TRAIN, with_holdout
+from shelfcast.operators.staging import daily_demand, daily_readings
 from shelfcast.operators.training import fit_member, training_rows
 from shelfcast.plans.common import daily_rows, full_rows, mart_rows, raw_sales
 from shelfcast.plans.features import features_with_drivers
 from shelfcast.sources.inputs import input_path, read_input
+from shelfcast.sources.scratch import materialize
 
 SEARCHED_ALPHAS = (0.1, 1.0, 10.0, 100.0, 1000.0, 10000.0)
 BACKTEST_ORIGINS = tuple(date(2024, month, 1) for month in range(7, 13))
 EVALUATION = ("series_id", "model_name", "n_train", "n_val", "mae", "rmse", "mape")
+TRAINING_FIGURES = (
+    *(f"{model}_{error}" for model in ("ridge", "forest") for error in ("rmse", "mae")),
+    "ridge_weight",
+    "forest_weight",
+    *(f"ensemble_{error}" for error in ("rmse", "mae", "mape")),
+)
 
 
 def ridge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,15 +122,7 @@ def forest_fit_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scheduled training job on the mart, and list each series' errors and weights."""
     outputs = run_training_job(Workspace.scratch(spark, "training"), mart_rows(spark, data_dir))
-    return outputs.summary().select(
-        "series_id",
-        "n_train",
-        "n_val",
-        *(f"{model}_{error}" for model in ("ridge", "forest") for error in ("rmse", "mae")),
-        "ridge_weight",
-        "forest_weight",
-        *(f"ensemble_{error}" for error in ("rmse", "mae", "mape")),
-    )
+    return outputs.summary().select("series_id", "n_train", "n_val", *TRAINING_FIGURES)
 
 
 def end_to_end_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +141,26 @@ def end_to_end_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def end_to_end_with_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same run on daily demand with price, promotion, temperature and stock as features."""
+    readings = daily_readings(read_input(spark, data_dir, "daily_drivers")).drop("reading_id")
+    measured = read_input(spark, data_dir, "daily_drivers").select(*SERIES)
+    source = having_keys(daily_rows(spark, data_dir), measured).join(readings, list(DAY), "left")
+    workspace = Workspace.scratch(spark, "end-to-end")
+    summary = run_end_to_end(workspace, source)
+    report = workspace.table("drift_report").read().drop("dataset_drift")
+    layouts = workspace.table("ensemble").read().select(*SERIES, "feature_cols")
+    return summary.join(report, list(SERIES)).join(layouts, list(SERIES), "left").selectExpr(
+        "series_id",
+        "n_reference + n_current AS n_rows",
+        "n_columns",
+        "drifted_columns",
+        "dataset_drift",
+        "feature_cols",
+        *TRAINING_FIGURES,
+    )
+
+
 def train_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and publish ensembles, then forecast two weeks with them as they are loaded back."""
     workspace = Workspace.scratch(spark, "train-and-forecast")
@@ -156,6 +180,31 @@ def train_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forecast_total_series(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
+    """Train, publish, score and forecast the whole business's demand, a series without a key."""
+    check_horizon(horizon)
+    workspace = Workspace.scratch(spark, "total-series")
+    history = materialize(daily_demand(raw_sales(spark, data_dir), keys=()), "total-demand")
+    rows = full_features(history, keys=())
+    bundle = load_bundles(spark, run_training_job(workspace, rows).bundles.path)
+    names, weights = F.col("members.model_name"), F.col("members.weight")
+    carried = {"member_names": names, "ridge_weight": of_member("ridge", names, weights)}
+    bundle, carry = bundle.withColumns(carried), list(carried)
+
+    scored = score_rows(with_holdout(rows, keys=()), bundle, keys=(), carry=carry, by_member=True)
+    forecast = forecast_series(history, bundle, horizon, keys=(), carry=carry)
+    ahead = forecast_days(forecast).selectExpr(
+        "ds",
+        "'forecast' AS split",
+        *carry,
+        "transform(member_forecasts, days -> days[step - 1]) AS member_predictions",
+        "demand AS prediction",
+    )
+    members = member_columns(F.col("member_names"), F.col("member_predictions"))
+    timeline = scored.unionByName(ahead, allowMissingColumns=True)
+    return timeline.select("ds", "split", "demand", "ridge_weight", *members, "prediction")
+
+
 def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the weekly refresh with a stop after the drift report, and show what the restart kept."""
     source, output = input_path(data_dir, "raw_sales"), Workspace.scratch(spark, "refresh").folder

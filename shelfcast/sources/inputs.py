@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.operators.keyed import constant_key
 from shelfcast.sources.schemas import SCHEMAS
 from shelfcast.sources.stored import StoredTable
 
@@ -67,7 +68,7 @@ def as_keyed(rows: DataFrame) -> DataFrame:
     """The rows, as series 0 if they name no series."""
     if "series_id" in rows.columns:
         return rows
-    return rows.select(F.lit(0).cast("long").alias("series_id"), "*")
+    return rows.select(constant_key(rows).alias("series_id"), "*")
 
 
 def source_version(spark: SparkSession, source: Source) -> str | None:

@@ -31,7 +31,7 @@ SCHEMAS = {
     "model_bundles": (
         "bundle_id BIGINT, series_id BIGINT, published_at TIMESTAMP_NTZ, bundle_type STRING,"
         " feature_cols ARRAY<STRING>, metrics STRUCT<rmse: DOUBLE, mae: DOUBLE, mape: DOUBLE>,"
-        f" members ARRAY<{MEMBER}>"
+        f" members ARRAY<{MEMBER}>, profile STRING"
     ),
     "prediction_log": (
         "prediction_id BIGINT, series_id BIGINT, ds DATE, model_name STRING, prediction DOUBLE,"

@@ -6,22 +6,25 @@ to a new numbered folder instead, and counts only once its manifest is in place:
     mart/v00000001/part-*.parquet, _manifest.json     all rows
     mart/v00000002/part-*.parquet, _manifest.json     rows upserted since
     mart/v00000003/part-*.parquet                     a stopped write, which readers ignore
+    mart/_latest.json                                 where to start looking for the last manifest
 
 Nothing is ever deleted. A table has one writer at a time and any number of readers.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from shelfcast.operators.keyed import latest
+from shelfcast.operators.keyed import Narrowing, latest
 from shelfcast.sources.folder import Folder
 
 MANIFEST = "_manifest.json"
+LATEST = "_latest.json"
 VERSION_PATTERN = "v" + "[0-9]" * 8
 FORMAT_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": False}, "csv": {"header": True}}
 
@@ -30,6 +33,12 @@ FORMAT_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": False}, "csv": {"h
 MAX_CHANGE_SETS = 16
 REWRITE_SHARE = 0.25
 
+# This many appends are merged into one folder, this many such folders into one, and so on.
+MERGE_WIDTH = 8
+
+# Spark reads a Parquet row group's rows thousands at a time, so huge rows need small groups.
+SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 4}
+
 CHANGE_MARKS = (StructField("_order", IntegerType()), StructField("_deleted", BooleanType()))
 
 Notes = Mapping[str, Any]
@@ -41,7 +50,8 @@ class StoredTable:
 
     Each write may carry `notes`, such as how far its input was read. They are stored in the same
     step as the rows, so a restarted job can tell exactly what has been applied. Files are
-    sorted by the `sort_by` columns, so that a filter on them can skip most of each file.
+    sorted by the `sort_by` columns, so that a filter on them can skip most of each file. Say
+    `huge_rows` if a row may take megabytes.
     """
 
     def __init__(
@@ -51,6 +61,7 @@ class StoredTable:
         file_format: str = "parquet",
         keys: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        huge_rows: bool = False,
     ):
         if file_format not in FORMAT_OPTIONS:
             raise ValueError(f"Unknown format {file_format!r}; choose from {list(FORMAT_OPTIONS)}")
@@ -58,6 +69,7 @@ class StoredTable:
         self.file_format = file_format
         self.keys = list(keys)
         self.sort_by = list(sort_by)
+        self._write_options = SMALL_ROW_GROUPS if huge_rows else {}
         self._folder = Folder(spark, path)
 
     @property
@@ -82,14 +94,17 @@ class StoredTable:
         older = (v for v in self._folder.names_descending(VERSION_PATTERN) if v < live[-1])
         return [f"{self.path}/{version}" for version in sorted(set(older) - set(live))]
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not alter the returned frame."""
-        manifest = self._manifest()
+    def read(self, narrow: Narrowing | None = None) -> DataFrame:
+        """The current rows. Later writes do not alter the returned frame.
+
+        `narrow`, a filter on the keys, is applied to the files before anything is shuffled.
+        """
+        manifest, narrow = self._manifest(), narrow or _unchanged
         keys, (first, *later) = manifest["keys"], manifest["versions"]
         if not (keys and later):
-            return self._scan(manifest, [first, *later])
-        base = self._scan(manifest, [first])
-        changes = self._net_changes(manifest)
+            return narrow(self._scan(manifest, [first, *later]))
+        base = narrow(self._scan(manifest, [first]))
+        changes = self._net_changes(manifest, narrow)
         untouched = base.join(changes, [base[k].eqNullSafe(changes[k]) for k in keys], "left_anti")
         return untouched.unionByName(changes.where("NOT _deleted").select(*base.columns))
 
@@ -122,7 +137,9 @@ class StoredTable:
             return self.replace(rows, notes)
         if manifest["keys"]:
             raise ValueError(f"{self.path} has keys; use upsert")
-        return self._commit(_in_stored_layout(rows, manifest), manifest, notes)
+        manifest = self._merge_appends(manifest)
+        grown = manifest | {"levels": [*_levels(manifest), 0]}
+        return self._commit(_in_stored_layout(rows, manifest), grown, notes)
 
     def upsert(
         self, rows: DataFrame, notes: Notes | None = None, delete_when: Column | None = None
@@ -147,18 +164,28 @@ class StoredTable:
     def compact(self) -> "StoredTable":
         """Rewrite the current rows into a single folder, keeping their format, keys and notes."""
         manifest = self._manifest()
-        emptied = manifest | {"versions": [], "keys": self.keys or manifest["keys"]}
+        keys, levels = self.keys or manifest["keys"], _levels(manifest)[:1]
+        emptied = manifest | {"versions": [], "keys": keys, "levels": levels}
         return self._commit(self.read(), emptied, None)
 
-    def _net_changes(self, manifest: dict) -> DataFrame:
-        changes = self._scan(manifest, manifest["versions"][1:], CHANGE_MARKS)
+    def _merge_appends(self, manifest: dict) -> dict:
+        """Keep the folders, and the times a row is rewritten, logarithmic in the appends."""
+        while (levels := _levels(manifest))[-MERGE_WIDTH:] == levels[-1:] * MERGE_WIDTH:
+            kept, merged = manifest["versions"][:-MERGE_WIDTH], manifest["versions"][-MERGE_WIDTH:]
+            after = {"versions": kept, "levels": [*levels[:-MERGE_WIDTH], levels[-1] + 1]}
+            self._commit(self._scan(manifest, merged), manifest | after, None)
+            manifest = self._manifest()
+        return manifest
+
+    def _net_changes(self, manifest: dict, narrow: Narrowing) -> DataFrame:
+        changes = narrow(self._scan(manifest, manifest["versions"][1:], CHANGE_MARKS))
         return latest(changes, manifest["keys"], ["_order"])
 
     def _merge_changes(self, manifest: dict) -> "StoredTable":
         full_copy, *change_sets = map(self._folder.size, manifest["versions"])
         if sum(change_sets) > REWRITE_SHARE * full_copy:
             return self.compact()
-        merged = self._net_changes(manifest).withColumn("_order", F.lit(1))
+        merged = self._net_changes(manifest, _unchanged).withColumn("_order", F.lit(1))
         return self._commit(merged, manifest | {"versions": manifest["versions"][:1]}, None)
 
     def _scan(
@@ -172,9 +199,8 @@ class StoredTable:
     def _commit(
         self, rows: DataFrame, manifest: dict, notes: Notes | None, audit: Audit | None = None
     ) -> "StoredTable":
-        last = next(self._folder.names_descending(VERSION_PATTERN), "v0")
-        version = f"v{int(last[1:]) + 1:08d}"
-        options = FORMAT_OPTIONS[manifest["format"]]
+        version = _following(next(self._latest_versions(), "v0"))
+        options = FORMAT_OPTIONS[manifest["format"]] | self._write_options
         ordered = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
         ordered.write.save(f"{self.path}/{version}", manifest["format"], **options)
         findings = audit(self._scan(manifest, [version])) if audit else {}
@@ -183,10 +209,26 @@ class StoredTable:
             "notes": {**manifest["notes"], **(notes or {}), **findings},
         }
         self._folder.publish_json(f"{version}/{MANIFEST}", manifest | progress)
+        self._folder.write(LATEST, json.dumps(version).encode())
         return self
 
+    def _latest_versions(self) -> Iterator[str]:
+        """Version folders, newest first, at least down to one that is finished.
+
+        The pointer may lag, or be caught half written. Only then are all folders listed.
+        """
+        try:
+            versions = [self._folder.read_json(LATEST)] if self._folder.has(LATEST) else []
+        except (Py4JJavaError, ValueError):
+            versions = []
+        if not versions or not self._folder.has(f"{versions[0]}/{MANIFEST}"):
+            return self._folder.names_descending(VERSION_PATTERN)
+        while self._folder.has(later := _following(versions[-1])):
+            versions.append(later)
+        return reversed(versions)
+
     def _find_manifest(self) -> dict | None:
-        for version in self._folder.names_descending(VERSION_PATTERN):
+        for version in self._latest_versions():
             if self._folder.has(f"{version}/{MANIFEST}"):
                 return self._folder.read_json(f"{version}/{MANIFEST}")
         return None
@@ -198,6 +240,19 @@ class StoredTable:
         return manifest
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def _following(version: str) -> str:
+    return f"v{int(version[1:]) + 1:08d}"
+
+
+def _levels(manifest: dict) -> list[int]:
+    """How many times the rows in each folder of an appended table have been merged."""
+    return manifest.get("levels") or [0] * len(manifest["versions"])
+
+
 def _schema(manifest: dict) -> StructType:
     return StructType.fromJson(json.loads(manifest["schema"]))
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import DAY, SERIES, SPLIT_DATE
@@ -11,7 +11,7 @@ from shelfcast.functions.errors import all_errors
 from shelfcast.jobs.ledger import DailyLedger
 from shelfcast.jobs.workspace import Workspace
 from shelfcast.operators.accuracy import SCORING_ORDER, current_predictions
-from shelfcast.operators.keyed import having_keys, newer_than
+from shelfcast.operators.keyed import having_keys, narrowing_to, newer_than
 from shelfcast.operators.mean_shift import demand_baseline, mean_sql, with_zscore
 from shelfcast.operators.staging import observed_demand
 from shelfcast.streaming.runner import StreamingJob, start
@@ -41,12 +41,12 @@ def monitor_drift(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         ledger.add(batch, batch_id)
         touched = batch.select(*SERIES, month_start("sale_date").alias("month_start"))
-        days = ledger.days().where(_from_first(touched, "month_start"))
+        days = ledger.days(narrowing_to(touched, "month_start", month_start=month_start("ds")))
         months = (
             having_keys(days.withColumn("month_start", month_start("ds")), touched)
             .groupBy(*MONTH)
             .agg(F.count("*").alias("n_days"), F.expr(mean_sql("demand")).alias("cur_mean"))
-            .join(baseline.read(), list(SERIES), "left")
+            .join(baseline.read(narrowing_to(batch.select(*SERIES))), list(SERIES), "left")
         )
         monitor.upsert(with_zscore(months).drop("ref_mean", "ref_std"))
 
@@ -70,7 +70,7 @@ def monitor_accuracy(
     def store_predictions(logged: DataFrame) -> None:
         news = current_predictions(logged)
         if predictions.exists():
-            stored = predictions.read().where(_from_first(logged, "ds"))
+            stored = predictions.read(narrowing_to(logged.select(*DAY), not_before="ds"))
             news = newer_than(news, stored, MODEL_DAY, SCORING_ORDER)
         predictions.upsert(news)
 
@@ -79,8 +79,8 @@ def monitor_accuracy(
         store_predictions(batch.where("NOT is_sale"))
         sold_or_predicted_day = F.coalesce("sale_date", "ds")
         touched = batch.select(*SERIES, week_start(sold_or_predicted_day).alias("week_start"))
-        sold = ledger.days().where(_from_first(touched, "week_start"))
-        predicted = predictions.read().where(_from_first(touched, "week_start"))
+        in_weeks = narrowing_to(touched, "week_start", week_start=week_start("ds"))
+        sold, predicted = ledger.days(in_weeks), predictions.read(in_weeks)
         weeks = (
             having_keys(predicted.withColumn("week_start", week_start("ds")), touched)
             .join(sold.select(*DAY, "demand"), list(DAY), "left")
@@ -93,8 +93,3 @@ def monitor_accuracy(
         log.withColumn("is_sale", F.lit(False)), allowMissingColumns=True
     )
     return start(workspace, both, apply_batch, monitor.read, every)
-
-
-def _from_first(batch: DataFrame, day: str) -> Column:
-    """A bound that lets the scan of a stored table skip the days before a batch's first."""
-    return F.col("ds") >= batch.agg(F.min(day)).scalar()

@@ -38,6 +38,7 @@ SQL_OF = {
     features.features_mart: features_sql.FEATURES_MART,
     features.materialize_models: features_sql.FEATURES_MART,
     features.mart_incremental_refresh: features_sql.MART_INCREMENTAL_REFRESH,
+    features.corrections_to_mart: features_sql.CORRECTIONS_TO_MART,
     features.parquet_roundtrip: features_sql.FEATURES_FULL,
     features.features_total_series: features_sql.FEATURES_TOTAL_SERIES,
     features.features_by_category_channel: features_sql.FEATURES_BY_CATEGORY_CHANNEL,

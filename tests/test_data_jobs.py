@@ -5,10 +5,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.jobs import data as data_jobs
 from shelfcast.jobs.corrections import CorrectedSeries
-from shelfcast.jobs.data import publish_drift_pages, run_data_job, run_feature_job
+from shelfcast.jobs.data import export_drift_pages, run_data_job, run_feature_job
 from shelfcast.jobs.ledger import DailyLedger
 from shelfcast.jobs.mart import STAGING_VIEW, build_mart, refresh_mart, register_table
+from shelfcast.jobs.refresh import run_refresh
 from shelfcast.jobs.workspace import Workspace
 from shelfcast.operators.features import mart_features
 from shelfcast.operators.quality import DataQualityError
@@ -80,17 +82,33 @@ def test_an_unknown_drift_method_is_refused_before_any_work(workspace, sales):
 
 
 def test_each_series_gets_a_page_with_its_verdict_tests_and_charts(workspace, sales):
-    outputs = run_feature_job(workspace, sales, method="tests")
-    pages = by(publish_drift_pages(workspace, outputs), "series_id")
+    run_feature_job(workspace, sales, method="tests", pages=True)
+    pages = by(workspace.table("drift_pages").read(), "series_id")
+    files = export_drift_pages(workspace, [1, 2, 3, 99])
     for key, verdict in {1: "Drift detected", 2: "No drift detected", 3: "Not tested"}.items():
-        (file,) = Path(pages[key].page_folder).glob("*.htm")
-        html = file.read_text().strip()
+        html = Path(files[key]).read_text()
         assert html == pages[key].html
         assert f"<strong>{verdict}" in html
         assert "null" not in html
         assert (Page(html).tags.count("tr"), Page(html).tags.count("svg")) == (12, 11)
 
 
+def test_the_scheduled_report_is_finished_only_with_its_pages(spark, tmp_path, sales, monkeypatch):
+    source, output = str(tmp_path / "sales"), str(tmp_path / "out")
+    sales.where("series_id = 3").write.parquet(source)
+    first = run_refresh(spark, source, output, "data").html_report
+    sales.where("series_id = 1").write.mode("append").parquet(source)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(data_jobs, "render_pages", None)
+        run_refresh(spark, source, output, "data")
+    assert tuples(Workspace(spark, output).table("drift_report").read(), "series_id") == [(3,)]
+    run = run_refresh(spark, source, output, "data")
+    assert run.reused["mart"] and not run.reused["drift_report"] and run.html_report != first
+    verdicts = tuples(spark.read.parquet(run.html_report), "series_id", "dataset_drift")
+    assert verdicts == tuples(run.table("drift_report").read(), "series_id", "dataset_drift")
+    assert verdicts == [(1, True), (3, False)]
+
+
 def test_names_cannot_inject_markup(spark):
     (safe,) = spark.range(1).select(escaped(F.lit('<b a="1">&\n'))).first()
     assert safe == "&#60;b a=&#34;1&#34;&#62;&#38;&#10;"
@@ -134,7 +152,7 @@ def test_corrections_can_be_merged_in_any_order_and_twice(spark, workspace):
     newer += [(6, 1, day(7), 7, False, moment(9)), (7, 1, None, 1, False, moment(9))]
     older = [(8, 1, day(0), 50, False, moment(8)), (3, 1, day(1), 60, False, moment(9))]
     older += [(9, 1, day(2), 3, False, moment(1)), (1, 1, day(7), 0, True, moment(1))]
-    series = CorrectedSeries(workspace).start_from(sales)
+    series = CorrectedSeries(workspace).take_sales(sales)
     for batch in (newer, older + older, newer):
         series.merge(frame(spark, "sales_corrections", batch))
     assert [row[1:] for row in tuples(series.days())] == [

@@ -77,10 +77,10 @@ def test_missing_values_and_float_noise_do_not_count(outcomes):
     assert (found.n_reference, found.n_current, found.n_distinct) == (2, 2, 3)
 
 
-@pytest.mark.parametrize("slice_width", [0.05, 1.0, 1e6])
-def test_slicing_the_value_axis_changes_no_statistic(spark, slice_width):
+@pytest.mark.parametrize("n_slices", [1, 7, 256])
+def test_slicing_the_value_axis_changes_no_statistic(spark, n_slices):
     counts = drift_tests.value_counts(tagged(spark, SAMPLES), ["x"])
-    sliced = drift_tests.compare_pooled_periods(counts, ["series_id"], slice_width)
+    sliced = drift_tests.compare_pooled_periods(counts, ["series_id"], n_slices)
     assert_same(sliced, drift_tests.compare_periods(counts))
 
 

@@ -70,3 +70,17 @@ def test_listing_metadata_reads_no_trees(spark, plan_of):
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     read_schema = plan_of(serving.bundle_metadata).partition("ReadSchema")[2]
     assert "members:array<struct<model_name:string,weight:double>>" in read_schema
+
+
+@pytest.mark.parametrize(
+    "query", [training.ridge_evaluate, training.ridge_alpha_search, training.train_serve_skew]
+)
+def test_fitting_and_validating_share_one_pass_over_the_features(plan_of, query):
+    plan = plan_of(query)
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 2)
+
+
+def test_gaps_are_found_without_python_and_without_shuffling_models(plan_of):
+    plan = plan_of(serving.forecast_gaps)
+    assert not re.search("Arrow|Pandas|Python", plan)
+    assert not re.search("Aggregate.*members", plan)

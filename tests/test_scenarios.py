@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.scenarios import assuming, expected_sales, regimes, simulated_sales
 from shelfcast.plans import scenarios
+from shelfcast.sources.inputs import read_input
 from tests.builders import frame, tuples
 
 FLAT = {"trend_per_day": 0, "weekly_amplitude": 0, "yearly_amplitude": 0, "weekend_uplift": 1}
@@ -63,9 +64,10 @@ def test_a_simulation_depends_on_its_seed_and_not_on_its_neighbours(spark):
 
 def test_simulated_regimes_cover_the_planned_days(spark, data_root):
     data_dir, columns = str(data_root / "sf0.01"), ("scenario_id", "sale_date", "units_sold")
-    both = scenarios.union_regimes(spark, data_dir)
-    apart = scenarios.synth_series(spark, data_dir).union(
-        scenarios.synth_drift_regime(spark, data_dir)
+    settings = regimes(read_input(spark, data_dir, "demand_scenarios"))
+    both = simulated_sales(settings)
+    apart = simulated_sales(settings.where(scenarios.BASE)).union(
+        simulated_sales(settings.where(scenarios.DRIFT))
     )
     found = tuples(both, *columns)
     assert found == tuples(apart, *columns)

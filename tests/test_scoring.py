@@ -136,3 +136,16 @@ def test_bundles_survive_being_stored(workspace, published, file_format):
     assert probed[1][4:] == pytest.approx((2, 3, 7, expected))
     assert probed[4][2:] == ("no_members", None, None, None, None, None)
     assert probed[5][4:] == (1, 0, 0, 30)
+
+
+def test_every_series_is_scored_or_reported_and_an_empty_member_is_refused(spark, workspace):
+    sound, hollow = [linear([0.1] * 10)], [
+        linear([0.1] * 10), {"model_name": "random_forest", "weight": 1}
+    ]
+    members = {1: sound, 2: sound, 3: hollow, 4: [forest()]}
+    published = frame(spark, "model_bundles", [bundle(key, key, m) for key, m in members.items()])
+    daily = series(spark, {key: seasonal(28 if key in (2, 5) else 29) for key in range(1, 6)})
+    scores = run_batch_scoring(workspace, full_features(daily), published, series=daily)
+    assert tuples(scores, "series_id") == [(1,)]
+    reasons = dict(tuples(workspace.table("unscored").read()))
+    assert reasons == {2: "short_history", 3: "bad_bundle", 4: "bad_bundle", 5: "no_model"}

@@ -69,6 +69,23 @@ def test_compaction_keeps_the_format_and_the_notes(spark, workspace):
     assert (tuples(log.read()), log.notes()) == ([(1, None), (1, "a")], {"batch": 1})
 
 
+def test_many_appends_leave_few_folders_and_none_are_listed(spark, workspace, monkeypatch):
+    table = workspace.table("t").append(spark.range(1))
+    monkeypatch.delattr(stored.Folder, "names_descending")
+    for number in range(1, 200):
+        table.append(spark.range(number, number + 1, 1, 1), {"batch": number})
+        assert len(table.folders()) <= 2 * stored.MERGE_WIDTH + 1
+    assert (tuples(table.read()), table.notes()) == ([(n,) for n in range(200)], {"batch": 199})
+
+
+@pytest.mark.parametrize("pointer", ["", '"v00000001"', '"v00000099"'])
+def test_a_torn_or_stale_pointer_hides_no_write(spark, workspace, pointer):
+    table = workspace.table("t").append(spark.range(1)).append(spark.range(1, 2))
+    # The damage to the pointer is made up for the test.
+    stored.Folder(spark, table.path).write(stored.LATEST, pointer.encode())
+    assert tuples(table.append(spark.range(2, 3)).read()) == [(0,), (1,), (2,)]
+
+
 def test_rows_of_another_layout_are_refused(spark, workspace):
     table = workspace.table("t").replace(entries(spark, (1, "a")))
     with pytest.raises(ValueError, match="columns"):

@@ -8,11 +8,26 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.jobs.mart import refresh_mart
+from shelfcast.jobs.training import run_training_job
+from shelfcast.operators.features import mart_features
+from shelfcast.operators.requests import tail_requests
+from shelfcast.operators.scoring import forecast_series
+from shelfcast.operators.staging import daily_demand
 from shelfcast.plans import features_sql, serving_sql, streams_sql
 from shelfcast.plans.common import served_bundles
 from shelfcast.sources.inputs import read_input, stream_input
 from shelfcast.streaming import intake, monitors, sales
-from tests.builders import arrow_table, bundle, day, linear, moment, sale, sales_rows, seasonal
+from tests.builders import (
+    SMALL_FOREST,
+    arrow_table,
+    bundle,
+    day,
+    linear,
+    moment,
+    sale,
+    sales_rows,
+    seasonal,
+)
 from tests.compare import assert_same, run_sql
 
 ON_TIME = sales_rows({1: seasonal(80), 2: seasonal(80, 1), 3: seasonal(27, 2)}, start=-20)
@@ -171,3 +186,24 @@ def test_streams_and_batch_jobs_can_share_an_output_folder(feed, workspace):
     daily.query.stop()
     assert_same(daily.read(), run_sql(streams_sql.DAILY_TOTALS_WITH_DELAY, feed.folder))
     assert_same(features.result(), run_sql(features_sql.FEATURES_FULL, feed.folder))
+
+
+def test_requests_are_answered_by_the_bundles_last_published_in_a_folder(spark, feed, workspace):
+    feed.deliver("raw_sales", ON_TIME)
+    daily = daily_demand(feed.table("raw_sales"))
+    bodies = dict(tail_requests(daily, 40, 3).select("series_id", "body").collect())
+    mart, published = mart_features(daily), workspace.table("ensemble").path
+    for request_id, trained in enumerate((2, 1)):
+        run_training_job(workspace, mart.where(f"series_id = {trained}"), forest=SMALL_FOREST)
+        feed.deliver("forecast_requests", [(request_id, 1, moment(70), bodies[1])])
+        job = intake.serve_requests(
+            workspace, feed.stream("forecast_requests"), published, by_member=True
+        )
+        answers = sorted(job.result().collect())
+    assert [(answer.error, answer.horizon) for answer in answers] == [("no_model", None), (None, 3)]
+    bundles = workspace.table("ensemble").read()
+    in_batch = forecast_series(daily.where("series_id = 1"), bundles, 3).first()
+    weight, days = answers[1].ridge_weight, answers[1].forecast
+    assert [point.demand for point in days] == pytest.approx(in_batch.forecast)
+    blend = [weight * p.ridge_prediction + (1 - weight) * p.forest_prediction for p in days]
+    assert blend == pytest.approx(in_batch.forecast)

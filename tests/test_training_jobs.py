@@ -3,26 +3,25 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.defaults import FULL_FEATURES, MART_FEATURES
+from shelfcast.defaults import DEMAND_DRIVERS, FULL_FEATURES, MART_FEATURES, MODEL_NAMES
 from shelfcast.functions.errors import all_errors
 from shelfcast.jobs import training as training_jobs
 from shelfcast.jobs.lock import FolderBusyError, exclusive
 from shelfcast.jobs.refit import refit_drifted
 from shelfcast.jobs.refresh import run_end_to_end, run_refresh
-from shelfcast.jobs.serving import load_bundles
+from shelfcast.jobs.serving import load_bundles, run_batch_scoring
 from shelfcast.jobs.training import run_training_job
-from shelfcast.operators.bundles import with_plain_trees
 from shelfcast.operators.features import full_features, mart_features
 from shelfcast.operators.quality import DataQualityError
 from shelfcast.operators.ridge import fit_ridge
-from shelfcast.operators.scoring import score_rows
+from shelfcast.operators.scoring import forecast_days, forecast_series, score_rows
 from shelfcast.operators.splits import VALIDATION
-from shelfcast.operators.training import fit_member, training_rows
+from shelfcast.operators.training import blend_members, fit_member, training_rows
 from shelfcast.operators.versions import probe_bundles
 from shelfcast.plans import training
-from shelfcast.plans.common import daily_rows
+from shelfcast.plans.common import daily_rows, served_bundles
 from shelfcast.plans.features_sql import SPLIT_HOLDOUT
-from shelfcast.plans.training_sql import RIDGE_FIT, TRAIN_EVALUATE
+from shelfcast.plans.training_sql import RIDGE_FIT, RIDGE_WITH_DRIVERS, TRAIN_EVALUATE
 from tests import by_hand
 from tests.builders import (
     SMALL_FOREST,
@@ -53,9 +52,7 @@ def test_published_bundles_reproduce_the_metrics_they_state(spark, workspace):
     scored = score_rows(holdout, bundles).groupBy("series_id")
     stated = bundles.select("series_id", "metrics.mae", "metrics.rmse", "metrics.mape")
     assert_same(scored.agg(*all_errors("demand", "prediction")), stated)
-    plain, probed = by(
-        with_plain_trees(bundles), "series_id"
-    ), by(probe_bundles(bundles), "series_id")
+    plain, probed = by(bundles, "series_id"), by(probe_bundles(bundles), "series_id")
     probe = dict(zip(MART_FEATURES, range(10, 80, 10)))
     assert probed[1].n_trees == SMALL_FOREST.n_trees
     assert probed[1].probe_prediction == pytest.approx(
@@ -199,3 +196,68 @@ def test_only_better_refits_of_drifted_series_are_promoted(spark, workspace):
     assert_same(workspace.table("ridge_models").read(), expected)
     refit_drifted(workspace, rows, verdicts)
     assert_same(workspace.table("ridge_models").read(), expected)
+
+
+def test_trained_bundles_forecast_alike_as_the_input_table(spark, workspace, tmp_path):
+    daily = series(spark, {1: DEMANDS[1]})
+    bundles = run_training_job(workspace, mart_features(daily), forest=SMALL_FOREST).bundles
+    (tmp_path / "model_bundles.parquet").symlink_to(*bundles.folders())
+    declared = served_bundles(spark, str(tmp_path))
+    assert declared.dtypes == bundles.read().dtypes
+    own, served, as_full = (
+        forecast_series(daily, source, 7).first().forecast
+        for source in (bundles.read(), declared, declared.drop("profile"))
+    )
+    assert own == served != as_full
+
+
+def test_extra_columns_of_any_name_are_tested_trained_on_and_served(spark, workspace):
+    extras = {"split": F.col("demand") * 2, "unit price.eur": F.lit("1.5"), "period": F.day("ds")}
+    source = series(spark, {1: seasonal(150)}, start=-80).withColumns(extras)
+    (summary,) = run_end_to_end(workspace, source, forest=SMALL_FOREST).collect()
+    assert summary.ridge_rmse < 0.1
+
+    rows, bundles = (workspace.table(name).read() for name in ("features", "ensemble"))
+    assert bundles.first().feature_cols == rows.columns[3:] == [*extras, *FULL_FEATURES]
+    tested = [test.feature for test in workspace.table("drift_report").read().first().columns]
+    assert tested == sorted(rows.columns[2:])
+    scores = run_batch_scoring(workspace, rows, bundles)
+    assert scores.where("abs(demand - prediction) < 0.5").count() == 122
+
+
+def test_a_series_without_a_key_is_trained_scored_and_forecast(spark):
+    history = series(spark, {1: DEMANDS[2]}).drop("series_id")
+    rows = spark.createDataFrame(training_rows(full_features(history, []), []).toArrow())
+    members = [fit_member(name, rows, FULL_FEATURES, [], SMALL_FOREST) for name in MODEL_NAMES]
+    bundle = spark.createDataFrame(blend_members(members, "full", []).toArrow())
+    model = bundle.first().asDict(True)
+
+    scored = by(score_rows(rows, bundle, []), "ds")
+    expected = {row.ds: by_hand.prediction(model, row.asDict()) for row in rows.collect()}
+    assert {ds: row.prediction for ds, row in scored.items()} == pytest.approx(expected)
+    days = tuples(forecast_days(forecast_series(history, bundle, 3, [])), "ds", "demand")
+    assert [demand for _, demand in days] == pytest.approx(
+        by_hand.forecast(model, DEMANDS[2], day(89), 3)
+    )
+    with pytest.raises(ValueError, match="lacks"):
+        forecast_series(history.drop("demand"), bundle, 3, [])
+
+
+def test_the_total_series_is_blended_on_every_row_and_forecast_two_weeks(spark, data_root):
+    rows = training.forecast_total_series(spark, str(data_root / "sf0.001")).toPandas()
+    train, ahead = rows[rows.split == "train"], rows[rows.split == "forecast"]
+    assert rows.ds.is_unique and len(ahead) == 14 and ahead.demand.isna().all()
+    assert len(train) == int(0.8 * (len(rows) - 14))
+    weight = rows.ridge_weight
+    blend = weight * rows.ridge_prediction + (1 - weight) * rows.forest_prediction
+    assert rows.prediction.tolist() == pytest.approx(blend.tolist())
+    assert rows.forest_prediction.between(train.demand.min(), train.demand.max()).all()
+    assert np.sqrt(np.mean((train.demand - train.forest_prediction) ** 2)) < train.demand.std() / 2
+
+
+def test_the_run_with_drivers_has_the_ridge_errors_that_sql_computes(spark, data_root):
+    data_dir = data_root / "sf0.001"
+    summary = training.end_to_end_with_drivers(spark, str(data_dir)).dropna(subset="ridge_rmse")
+    assert summary.first().feature_cols == [*DEMAND_DRIVERS, *FULL_FEATURES]
+    expected = f"SELECT series_id, rmse_drivers AS ridge_rmse FROM ({RIDGE_WITH_DRIVERS})"
+    assert_same(summary.select("series_id", "ridge_rmse"), run_sql(expected, data_dir))
