@@ -104,6 +104,18 @@ def narrowing_to(wanted: DataFrame, not_before: str | None = None, **derived: Co
     the filtered rows lack. Rows whose `ds` lies before every `not_before` date of `wanted` go too,
     which lets a scan skip them.
     """
+    bitmap, is_set = key_bitmap(wanted, **derived)
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        if not_before:
+            rows = rows.where(F.col("ds") >= wanted.agg(F.min(not_before)).scalar())
+        return rows.join(bitmap, is_set, "left_semi")
+
+    return narrow
+
+
+def key_bitmap(wanted: DataFrame, **derived: Column) -> tuple[DataFrame, Column]:
+    """A Bloom filter of the rows of `wanted` as a table to broadcast, and the condition to join."""
 
     def word_and_bits(keys: Sequence[Column]) -> tuple[Column, Column]:
         kinds = (field.dataType for field in wanted.schema)
@@ -116,14 +128,7 @@ def narrowing_to(wanted: DataFrame, not_before: str | None = None, **derived: Co
     word, bits = word_and_bits([F.col(name) for name in wanted.columns])
     bitmap = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
     word, bits = word_and_bits([derived.get(name, F.col(name)) for name in wanted.columns])
-    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-
-    def narrow(rows: DataFrame) -> DataFrame:
-        if not_before:
-            rows = rows.where(F.col("ds") >= wanted.agg(F.min(not_before)).scalar())
-        return rows.join(bitmap, is_set, "left_semi")
-
-    return narrow
+    return bitmap, (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
 
 
 def constant_key(rows: DataFrame) -> Column:
