@@ -9,6 +9,7 @@ as empty and stays null. No documents give no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.sql import quoted
 from shelfcast.llm.corpus import one_row_per_id
 from shelfcast.llm.jaccard_join import similarity_classes
 from shelfcast.llm.packing import pack_sequences
@@ -47,7 +48,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     copies = training_mix(docs).select(
         F.explode(F.array_repeat("doc_id", F.col("copies").cast("int"))).alias("doc_id")
     )
-    return docs.alias("docs").join(copies, "doc_id").select("docs.*")
+    return _keep(docs, copies)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,7 +74,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    return docs.alias("docs").join(chosen.select("doc_id"), "doc_id", "left_semi").select("docs.*")
+    """Each document's rows, once for every time that `chosen` names it."""
+    return docs.join(chosen.select("doc_id"), "doc_id").select(*map(quoted, docs.columns))
 
 
 def _distinct_ids(docs: DataFrame) -> DataFrame:

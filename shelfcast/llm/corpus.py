@@ -33,7 +33,8 @@ def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
         return rows
     first, *rest = (name for name in rows.columns if name != key)
     rank = F.struct(first, F.to_json(F.struct(key, *rest)))
-    return rows.groupBy(key).agg(F.max_by(F.struct(first, *rest), rank).alias("row")).select(key, "row.*")
+    greatest = F.max_by(F.struct(first, *rest), rank).alias("row")
+    return rows.groupBy(key).agg(greatest).select(key, "row.*")
 
 
 def word_count(text: Column | str) -> Column:

@@ -8,6 +8,7 @@
    comparison per copy, and its pairs are never listed.
 """
 
+from collections import defaultdict
 from fractions import Fraction
 from functools import partial
 
@@ -18,14 +19,19 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.components import smallest_reachable
 from shelfcast.llm.corpus import documents, text_bytes
+from shelfcast.llm.exact_dedup import exact_duplicates
 from shelfcast.llm.parcels import PARCELS, Batches, Route
 from shelfcast.llm.partenum import Block, Scheme, Sets, needed_signatures, slots_of
 from shelfcast.llm.skew import join_few, join_salted, with_group_totals, with_salt
 from shelfcast.llm.words import chunks, run_starts
 from shelfcast.sources.scratch import materialize
 
+BUCKET_BYTES = 6 * 2**20
+BLOCK_SHINGLES = 400_000
 # A document weighs this much more than its shingles, which bounds the documents in a block.
 DOCUMENT_WEIGHT = 256
+# A tile is one or two blocks of a leader's followers, which one call compares.
+TILE = ("leader", "row", "column")
 
 # A chunk of documents reports each signature once, with its `count` and its first `holder` there.
 COUNTS = pa.schema(
@@ -36,7 +42,13 @@ COUNTS = pa.schema(
 #   ECHO    it has the same signature there as the holder (`other`)
 #   TOTAL   it is the holder; `n` documents of the corpus have the signature, led by `other`
 NOTES = pa.schema(
-    {"kind": pa.int8(), "doc_id": pa.int64(), "slot": pa.int32(), "n": pa.int64(), "other": pa.int64()}
+    {
+        "kind": pa.int8(),
+        "doc_id": pa.int64(),
+        "slot": pa.int32(),
+        "n": pa.int64(),
+        "other": pa.int64(),
+    }
 )
 ENTRY, ECHO, TOTAL = range(3)
 
@@ -45,8 +57,8 @@ def similarity_classes(
     docs: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
-    bucket_bytes: int = 6 * 2**20,
-    block_shingles: int = 400_000,
+    bucket_bytes: int = BUCKET_BYTES,
+    block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """Group documents that chains of links join. Two link when their similarity is `threshold` up.
 
@@ -61,8 +73,7 @@ def similarity_classes(
     """
     scheme, docs = _scheme(shingle_words, threshold), documents(docs)
     sets = materialize(_follow_leaders(docs, scheme, bucket_bytes), "followers")
-    weight = (F.col("n_shingles") + DOCUMENT_WEIGHT) / block_shingles
-    followers = sets.where("main_leader IS NOT NULL").withColumn("weight", weight)
+    followers = sets.where("main_leader IS NOT NULL").withColumn("weight", _weight(block_shingles))
 
     first_links = materialize(_links(docs, _main_blocks(followers), scheme), "links")
     followers = _relabelled(followers.withColumn("label", F.col("doc_id")), first_links)
@@ -72,6 +83,47 @@ def similarity_classes(
     return _relabelled(labelled, merged).selectExpr("doc_id", "n_shingles", "label AS component_id")
 
 
+def link_counts(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    bucket_bytes: int = BUCKET_BYTES,
+    block_shingles: int = BLOCK_SHINGLES,
+) -> DataFrame:
+    """`doc_id`, `n_shingles` and `n_links`, the exact number of others that a document links with.
+
+    The rules and parameters are those of `similarity_classes`. Equal texts are compared as one.
+    Every pair of different candidate texts has to be compared, block against block, so a large
+    family of near copies costs time in the square of its size. Only counts leave the blocks.
+    """
+    scheme, docs = _scheme(shingle_words, threshold), documents(docs)
+    copies = materialize(exact_duplicates(docs).drop("text_sha256"), "copies")
+    originals = copies.where("kept").select("doc_id", "group_size")
+    texts = materialize(docs.join(originals, "doc_id", "left_semi"), "originals")
+    sets = _follow_leaders(texts, scheme, bucket_bytes).join(originals, "doc_id")
+    sets = materialize(sets.withColumn("weight", _weight(block_shingles)), "followers")
+
+    followers = sets.withColumn("leader", F.explode("leaders"))
+    blocks = (
+        with_group_totals(followers, ["leader"], "doc_id", n_blocks=F.ceil(F.sum("weight")))
+        .withColumn("block", _block_of("n_blocks"))
+        .withColumn("partner", F.explode(_all_below(F.col("n_blocks"))))
+    )
+    members = texts.join(materialize(_as_tiles(blocks), "blocks"), "doc_id")
+    counts = members.groupBy(*TILE).applyInArrow(
+        lambda tile: _count_links(tile, scheme), "doc_id long, n long"
+    )
+    totals = sets.join(counts.groupBy("doc_id").agg(F.sum("n").alias("n")), "doc_id", "left")
+    n_links = "if(n_shingles > 0, zeroifnull(n) + group_size - 1, 0) AS n_links"
+    totals = materialize(totals.selectExpr("doc_id AS keep_id", "n_shingles", n_links), "totals")
+    return copies.join(totals, "keep_id").select("doc_id", "n_shingles", "n_links")
+
+
+def _weight(block_shingles: int) -> Column:
+    """The share of a block that a document takes up, in binary fractions that add up exactly."""
+    return F.ceil((F.col("n_shingles") + DOCUMENT_WEIGHT) * 2**16 / block_shingles) / 2**16
+
+
 def _scheme(shingle_words: int, threshold: float) -> Scheme:
     if shingle_words < 1 or not 0.01 <= threshold <= 1:
         raise ValueError("A shingle has at least one word, and the threshold is from 0.01 to 1")
@@ -81,7 +133,9 @@ def _scheme(shingle_words: int, threshold: float) -> Scheme:
 def _follow_leaders(docs: DataFrame, scheme: Scheme, bucket_bytes: int) -> DataFrame:
     """Each document's `leaders`, and the `main_leader` with which it shares most signatures."""
     n_bytes = text_bytes(docs)
-    out, back = Route.sized(COUNTS, n_bytes, bucket_bytes), Route.sized(NOTES, 4 * n_bytes, bucket_bytes)
+    out, back = Route.sized(COUNTS, n_bytes, bucket_bytes), Route.sized(
+        NOTES, 4 * n_bytes, bucket_bytes
+    )
     # Sorted input gives the same chunks when a task is run again, and their first documents first.
     counts = docs.sortWithinPartitions("doc_id").mapInArrow(
         partial(_send_signatures, scheme=scheme, out=out, back=back), PARCELS
@@ -191,7 +245,9 @@ def _main_blocks(followers: DataFrame) -> DataFrame:
         n_blocks=F.ceil(F.sum("weight")),
     )
     is_first = F.col("doc_id") == F.col("first")
-    blocks = F.when(is_first, _all_below(F.col("n_blocks"))).otherwise(F.array(_block_of("n_blocks")))
+    blocks = F.when(is_first, _all_below(F.col("n_blocks"))).otherwise(
+        F.array(_block_of("n_blocks"))
+    )
     return members.withColumn("row", F.explode(blocks)).selectExpr(
         "doc_id", "doc_id AS label", "main_leader AS leader", "row", "row AS column"
     )
@@ -217,14 +273,18 @@ def _open_blocks(followers: DataFrame) -> DataFrame:
     inside = F.col("label") == F.col("inside")
     block = F.when(inside, -1 - _block_of("n_inside")).otherwise(_block_of("n_outside"))
     lowest_partner = F.when(inside, 0).otherwise(-F.col("n_inside"))
-    return (
+    meetings = (
         join_salted(members, leaders.where("n_labels > 1"), ["leader"])
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(lowest_partner, F.col("n_outside") - 1)))
         .where("partner != block")
-        .withColumns({"row": F.greatest("block", "partner"), "column": F.least("block", "partner")})
-        .select("doc_id", "label", "leader", "row", "column")
     )
+    return _as_tiles(meetings).select("doc_id", "label", *TILE)
+
+
+def _as_tiles(meetings: DataFrame) -> DataFrame:
+    both = "block", "partner"
+    return meetings.withColumns({"row": F.greatest(*both), "column": F.least(*both)})
 
 
 def _links(docs: DataFrame, blocks: DataFrame, scheme: Scheme) -> DataFrame:
@@ -245,7 +305,28 @@ def _links(docs: DataFrame, blocks: DataFrame, scheme: Scheme) -> DataFrame:
         return pa.table({"node": nodes, "parent": labels[moved][first]})
 
     members = join_few(docs, materialize(blocks, "blocks"))
-    return members.groupBy("leader", "row", "column").applyInArrow(connect, "node long, parent long")
+    return members.groupBy(*TILE).applyInArrow(connect, "node long, parent long")
+
+
+def _count_links(tile: pa.Table, scheme: Scheme) -> pa.Table:
+    """Each member's links in the tile. A pair counts only under the smallest leader it shares."""
+    block, sides = Block(tile["text"].combine_chunks(), scheme), tile["block"].to_numpy()
+    copies, counts = tile["group_size"].to_numpy(), np.zeros(len(tile), np.int64)
+    leader, row, column = (tile[name][0].as_py() for name in TILE)
+    earlier = [[other for other in own if other < leader] for own in tile["leaders"].to_pylist()]
+    followers = defaultdict(list)
+    for member, own in enumerate(earlier):
+        for other in own:
+            followers[other].append(member)
+    for one in range(len(tile) - 1):
+        due = (sides != sides[one]) | (row == column)
+        due[: one + 1] = False
+        for other in earlier[one]:
+            due[followers[other]] = False
+        similar = block.similar_to(one, np.flatnonzero(due))
+        counts[one] += copies[similar].sum()
+        counts[similar] += copies[one]
+    return pa.table({"doc_id": tile["doc_id"], "n": counts}).filter(counts > 0)
 
 
 def _relabelled(rows: DataFrame, links: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ UNKNOWN = "unknown"
 PARAGRAPH_END = r"\n(?:(?<=[.!?]\r?\n)|[ \t\r]*\n)"
 BETWEEN_WORDS = r"[^a-z0-9\u00c0-\u1fff]+"
 # Corpus paragraphs with one of these may be notices, so they are no examples of "unknown".
-CUES = "licen[cs]|copyright|rights|spdx|public domain|redistribut|permission|proprietary|gpl|cc.by|cc0"
+CUES = "licen[cs]|right|spdx|public domain|redistribut|permission|proprietary|gpl|cc.by|cc0"
 # N-grams of nothing but these words are no features.
 STOP_WORDS = "a and any are as at be by in is it of or that the this to with".split()
 VARIANTS, DROPOUT, CALIBRATION_FOLDS = 24, 0.1, 4
@@ -58,11 +58,17 @@ def train_licence_model(
     paragraphs of `docs`.
     """
     spark, families = docs.sparkSession, [UNKNOWN, *templates]
-    texts = [(label, text) for label, own in enumerate([lookalikes, *templates.values()]) for text in own]
-    seeds = _table(spark, "id int, label int, text string", [(i, *row) for i, row in enumerate(texts)])
+    texts = [
+        (label, text) for label, own in enumerate([lookalikes, *templates.values()]) for text in own
+    ]
+    seeds = _table(
+        spark, "id int, label int, text string", [(i, *row) for i, row in enumerate(texts)]
+    )
     seeds = seeds.withColumn("words", _words("text"))
     known = seeds.where("label > 0").select("label", _all_grams("words").alias("grams")).collect()
-    known = [(label, {g for g in grams if set(g.split()) - set(STOP_WORDS)}) for label, grams in known]
+    known = [
+        (label, {g for g in grams if set(g.split()) - set(STOP_WORDS)}) for label, grams in known
+    ]
     vocabulary = sorted(set().union(*(grams for _, grams in known)))
 
     examples = _variants(seeds).unionByName(_background(docs, max_background))
@@ -83,7 +89,9 @@ def train_licence_model(
     return LicenceModel(
         families,
         intercepts,
-        materialize(_table(spark, "gram string, weights array<double>, templates array<int>", rows), "grams"),
+        materialize(
+            _table(spark, "gram string, weights array<double>, templates array<int>", rows), "grams"
+        ),
         sorted({word for gram in vocabulary for word in gram.split()}),
         [label for label, _ in known],
         [len(grams) for _, grams in known],
@@ -157,11 +165,15 @@ def _table(spark: SparkSession, columns: str, rows: Sequence[tuple]) -> DataFram
     """Rows as one literal, so that no Python process is needed to read them."""
     names = [column.split()[0] for column in columns.split(", ")]
     literal = F.lit(json.dumps([dict(zip(names, row)) for row in rows]))
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(literal, f"array<struct<{columns}>>")))
+    return spark.range(0, 1, 1, 1).select(
+        F.inline(F.from_json(literal, f"array<struct<{columns}>>"))
+    )
 
 
 def _paragraphs(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.posexplode(F.split("text", PARAGRAPH_END)).alias("paragraph", "text"))
+    return docs.select(
+        "doc_id", F.posexplode(F.split("text", PARAGRAPH_END)).alias("paragraph", "text")
+    )
 
 
 def _split(text: str) -> Column:
@@ -175,7 +187,9 @@ def _words(text: str) -> Column:
 def _grams_at(words: Column, at: Column) -> Column:
     """The one, two and three words from a position, or null where the words run out."""
     first, second, third, space = *(F.get(words, at + step) for step in range(3)), F.lit(" ")
-    return F.array(first, F.concat(first, space, second), F.concat(first, space, second, space, third))
+    return F.array(
+        first, F.concat(first, space, second), F.concat(first, space, second, space, third)
+    )
 
 
 def _all_grams(words: str) -> Column:

@@ -65,7 +65,7 @@ def mix_sources(
         raise ValueError("max_copies is at least 1, and total_share is not negative")
     rows = materialize(_sized(docs, size, prior, hold_shares_of), "sizes")
     names, sizes, prior_sizes = _sources(rows)
-    given = [weights.get(name, 0) for name in names] if isinstance(weights, Mapping) else weights(names)
+    given = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
     limits = max_copies * sizes.astype(float)
     targets = share_out(total_share * sizes.sum(), np.array(given, float), limits)
 
@@ -140,9 +140,11 @@ class Dual(NamedTuple):
     def at(self, tilts: np.ndarray) -> Point:
         tokens, excess = F.col("size") * F.col("rate"), F.col("log_rate") - np.log(self.max_copies)
         # Beyond its limit a document's term is linear. A source that is held there adds a constant.
-        beyond = F.greatest(excess, F.lit(0.0)) - F.when(F.col("tilt") == FULL_TILT, FULL_TILT).otherwise(0)
+        beyond = F.when((excess > 0) & (F.col("tilt") < FULL_TILT), excess).otherwise(0)
         cells = self.with_rates(tilts).groupBy("source_no", "stratum_no").agg(
-            F.sum(tokens * (1 + beyond)), F.sum(tokens), F.sum(F.when(excess < 0, tokens).otherwise(0))
+            F.sum(tokens * (1 + beyond)), F.sum(tokens), F.sum(
+                F.when(excess < 0, tokens).otherwise(0)
+            )
         )
         source, stratum, terms, taken, curvature = (c.to_numpy() for c in cells.toArrow().columns)
         of_sources, of_strata = np.split(tilts, [len(self.targets)])

@@ -42,12 +42,16 @@ def build_index(vectors: DataFrame, n_tables: int = 10, seed: int = 0) -> Index:
     """Hash every usable vector into `n_tables` tables, whose buckets grow in number with them."""
     rows = _usable(vectors)
     n_rows, dimension = rows.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    tables = Tables(dimension or 1, n_tables, max(1, (n_rows // ROWS_PER_BUCKET).bit_length()), seed)
+    tables = Tables(
+        dimension or 1, n_tables, max(1, (n_rows // ROWS_PER_BUCKET).bit_length()), seed
+    )
 
     def with_keys(batches: Batches) -> Batches:
         for chunk in _chunks(batches, tables.width):
             points = _matrix(chunk["embedding"], tables.dimension)
-            keys = np.column_stack([_keys(tables, t, tables.buckets(points, t)) for t in range(n_tables)])
+            keys = np.column_stack(
+                [_keys(tables, t, tables.buckets(points, t)) for t in range(n_tables)]
+            )
             bounds = np.arange(len(chunk) + 1, dtype=np.int32) * n_tables
             yield chunk.append_column("keys", pa.ListArray.from_arrays(bounds, keys.ravel()))
 
@@ -121,7 +125,9 @@ def _usable(vectors: DataFrame) -> DataFrame:
         return (F.abs(component) < math.inf).eqNullSafe(True)
 
     usable = F.forall("embedding", is_finite) & F.exists("embedding", lambda x: x != 0)
-    return one_row_per_id(vectors.where(usable).select(F.col("vec_id").cast("long"), "embedding"), "vec_id")
+    return one_row_per_id(
+        vectors.where(usable).select(F.col("vec_id").cast("long"), "embedding"), "vec_id"
+    )
 
 
 def _search(index: Index, queries: DataFrame, k: int, n_probes: int, tile_rows: int) -> DataFrame:
@@ -157,7 +163,9 @@ def _search(index: Index, queries: DataFrame, k: int, n_probes: int, tile_rows:
 
     tiles = tiled(rows, "row_part", "visit_part").cogroup(tiled(visits, "visit_part", "row_part"))
     found = tiles.applyInArrow(rerank, FOUND).repartition("query_id")
-    return _top(found.dropDuplicates(["query_id", "vec_id"]), k).select("query_id", "rank", "vec_id", "score")
+    return _top(found.dropDuplicates(["query_id", "vec_id"]), k).select(
+        "query_id", "rank", "vec_id", "score"
+    )
 
 
 def _visits(batches: Batches, tables: Tables, n_probes: int, n_cells: int) -> Batches:
@@ -172,7 +180,9 @@ def _visits(batches: Batches, tables: Tables, n_probes: int, n_cells: int) -> Ba
         bounds = np.append(run_starts(places[order]), len(order)).astype(np.int32)
         query, cell = np.divmod(places[order[bounds[:-1]]], n_cells)
         probed = pa.ListArray.from_arrays(bounds, keys.ravel()[order])
-        for part in _chunks([pa.record_batch({"query": query, "cell": cell, "keys": probed})], tables.width):
+        for part in _chunks(
+            [pa.record_batch({"query": query, "cell": cell, "keys": probed})], tables.width
+        ):
             visits = chunk.take(part["query"]).append_column("cell", part["cell"])
             yield visits.append_column("keys", part["keys"])
 

@@ -72,7 +72,9 @@ def pack_sequences(
     dealt = pieces.where("length > 0").withColumn(
         "shard", F.pmod(F.xxhash64("doc_id", "copy", "start"), n_shards)
     )
-    packed = dealt.groupBy("shard").applyInArrow(pack, f"{pieces.schema.toNullable().toDDL()}, {PLACES}")
+    packed = dealt.groupBy("shard").applyInArrow(
+        pack, f"{pieces.schema.toNullable().toDDL()}, {PLACES}"
+    )
     return packed.unionByName(pieces.where("length = 0"), allowMissingColumns=True)
 
 

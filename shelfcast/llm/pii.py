@@ -6,7 +6,9 @@ document's whole tag sequence, so they may cross windows.
 """
 
 import random
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +30,9 @@ TRAINING_WINDOW, TRAINING_BATCH = 64, 48
 MAX_KINDS = 63
 
 SPANS = "array<struct<kind string, start long, end long, by_model boolean>>"
-SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_model": pa.bool_()})
+SPAN_TYPE = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_model": pa.bool_()}
+)
 
 
 class Tagger(NamedTuple):
@@ -42,8 +46,9 @@ class Tagger(NamedTuple):
         starts = offsets_of(np.array([len(text) + MARGIN for text in texts], np.int64))
         tags = self._tags(_symbols("".join(text + GAP * MARGIN for text in texts)), starts)
         marked = np.flatnonzero(tags)
-        kinds, begins = np.divmod(tags[marked] - 1, 2)
-        joined = (np.diff(marked, prepend=-2) == 1) & (np.diff(kinds, prepend=-1) == 0) & (begins == 1)
+        kinds, continues = np.divmod(tags[marked] - 1, 2)
+        adjacent = np.diff(marked, prepend=-2) == 1
+        joined = adjacent & (np.diff(kinds, prepend=-1) == 0) & (continues == 1)
         firsts, found = np.flatnonzero(~joined), [[] for _ in texts]
         for first, length in zip(firsts.tolist(), np.diff(firsts, append=len(marked)).tolist()):
             owner = np.searchsorted(starts, marked[first], "right") - 1
@@ -142,23 +147,27 @@ def _symbols(text: str) -> np.ndarray:
 def _excerpts(batches: Batches) -> Batches:
     layout = pa.schema({"topic": pa.string(), "text": pa.string(), "spans": pa.list_(SPAN_TYPE)})
     for chunk in chunks(batches):
-        rows = []
-        for text, given in zip(chunk["text"].to_pylist(), chunk["spans"].to_pylist()):
-            spans = [Span(*s.values()) for s in given or () if s and None not in s.values()]
-            spans = sorted((s for s in spans if 0 <= s.start < s.end <= len(text)), key=lambda s: s[1:])
-            places = [(f"kind {kind}", start, end) for kind, start, end in spans]
-            places.append(("plain", len(text) // 2, len(text) // 2))
-            digit = DIGIT.search(text, spans[-1].end if spans else 0)
-            places += [("digits", *digit.span())] if digit else []
-            for topic, start, end in places:
-                low, high = max(start - TRAINING_WINDOW, 0), min(end + TRAINING_WINDOW, len(text))
-                inside = [
-                    (s.kind, max(s.start, low) - low, min(s.end, high) - low, False)
-                    for s in spans
-                    if s.start < high and s.end > low
-                ]
-                rows.append({"topic": topic, "text": text[low:high], "spans": inside})
-        yield pa.RecordBatch.from_pylist(rows, layout)
+        rows = map(_excerpts_of, chunk["text"].to_pylist(), chunk["spans"].to_pylist())
+        yield pa.RecordBatch.from_pylist(list(chain.from_iterable(rows)), layout)
+
+
+def _excerpts_of(text: str, labelled: list[dict] | None) -> Iterator[dict]:
+    """The surroundings of each span, of the text's middle and of a digit after its last span."""
+    spans = [Span(*s.values()) for s in labelled or () if s and None not in s.values()]
+    spans = sorted((s for s in spans if 0 <= s.start < s.end <= len(text)), key=lambda s: s[1:])
+    starts, reaches = [s.start for s in spans], list(accumulate((s.end for s in spans), max))
+    places = [(f"kind {kind}", start, end) for kind, start, end in spans]
+    places.append(("plain", len(text) // 2, len(text) // 2))
+    if digit := DIGIT.search(text, max(reaches, default=0)):
+        places.append(("digits", *digit.span()))
+    for topic, start, end in places:
+        low, high = max(start - TRAINING_WINDOW, 0), min(end + TRAINING_WINDOW, len(text))
+        inside = [
+            (s.kind, max(s.start, low) - low, min(s.end, high) - low, False)
+            for s in spans[bisect_right(reaches, low) : bisect_left(starts, high)]
+            if s.end > low
+        ]
+        yield {"topic": topic, "text": text[low:high], "spans": inside}
 
 
 def _batches(

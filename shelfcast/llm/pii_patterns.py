@@ -19,7 +19,9 @@ DIGIT, NOT_DIGITS = re.compile(r"[0-9]"), re.compile(r"[^0-9]+")
 # How "@" and "." get written to keep them from harvesters.
 AT_SPELLINGS = (" [at] ", "[at]", " (at) ", "(at)", " @ ")
 DOT_SPELLINGS = (" [dot] ", "[dot]", " (dot) ", "(dot)", "[.]")
-PHONE_SHAPE = re.compile(r"(\+?[0-9]{1,4}[ .-])?(\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])[0-9]{3,4}[ .-][0-9]{4}")
+PHONE_SHAPE = re.compile(
+    r"(\+?[0-9]{1,4}[ .-])?(\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])[0-9]{3,4}[ .-][0-9]{4}"
+)
 
 
 class Span(NamedTuple):

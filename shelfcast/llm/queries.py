@@ -73,7 +73,9 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the training mix takes."""
     mix = training_mix(read_table(spark, data_dir))
-    return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
+    return mix.select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies"
+    )
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +83,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_sequences(read_table(spark, data_dir))
 
 
-def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def stored_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write all documents as token files, and give each one's place and checksum as read back."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     folder = scratch_folder(spark, "tokens")
@@ -107,10 +111,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     sure = F.filter("spans", lambda span: ~span.by_model)
 
     def count(kind: str) -> Column:
-        return F.size(F.filter(sure, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+        of_kind = F.filter(sure, lambda span: span.kind == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     digest = F.sha2(listed(sure), 256).alias("base_sha256")
     return found.select("doc_id", *map(count, KINDS), digest, listed(F.col("spans")).alias("spans"))

@@ -15,7 +15,8 @@ EXACT_COPIES = r"""
 
 NEAR_DUPLICATE_CLASSES = f"""
     WITH RECURSIVE texts AS (
-        SELECT doc_id, {_WORDS} AS words FROM (SELECT doc_id, {_LOWER_CASE} AS text FROM documents)),
+        SELECT doc_id, {_WORDS} AS words
+        FROM (SELECT doc_id, {_LOWER_CASE} AS text FROM documents)),
     shingles AS (
         SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle
         FROM (SELECT doc_id, len(words) AS n_words, unnest(words) AS word,
@@ -38,16 +39,20 @@ REPEATED_PASSAGES = f"""
     WITH texts AS (SELECT doc_id, {_WORDS} AS words FROM documents),
     windows AS (
         SELECT *, if(count(*) OVER ahead = 13, string_agg(word, ' ') OVER ahead, NULL) AS content
-        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+              FROM texts)
         WINDOW ahead AS (
             PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)),
     judged AS (
-        SELECT *, content IS NOT NULL AND min(doc_id) OVER (PARTITION BY content) < doc_id AS repeats
+        SELECT *, content IS NOT NULL
+                  AND min(doc_id) OVER (PARTITION BY content) < doc_id AS repeats
         FROM windows),
     marked AS (
-        SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS gone
+        SELECT *, bool_or(repeats) OVER (
+            PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS gone
         FROM judged)
     SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
-           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), ''))
+               AS kept_sha256
     FROM (SELECT doc_id FROM texts) LEFT JOIN marked USING (doc_id) GROUP BY doc_id
 """

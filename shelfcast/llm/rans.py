@@ -25,7 +25,9 @@ BLOCK_TOKENS = LANES * STEPS
 # A coder's state stays between this and 2**32 times as much.
 LOW_STATE = 2**31
 
-HEADER = np.dtype([("magic", "S8"), ("n_symbols", "<u8"), ("n_documents", "<u8"), ("n_blocks", "<u8")])
+HEADER = np.dtype(
+    [("magic", "S8"), ("n_symbols", "<u8"), ("n_documents", "<u8"), ("n_blocks", "<u8")]
+)
 SYMBOL = np.dtype([("id", "<u4"), ("frequency", "<u4")])
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_tokens", "<i8")])
 CHECKPOINT = np.dtype([("first_word", "<i8"), ("states", "<u8", LANES), ("crc32", "<u4")])
@@ -111,8 +113,8 @@ class TokenFile(NamedTuple):
         """The file's ids from `start` to `end`. Only the blocks that hold them are decoded."""
         total = int(self.documents["n_tokens"].sum())
         end = total if end is None else min(end, total)
-        first = start // BLOCK_TOKENS
-        checkpoints, skipped = self.checkpoints[first : -(-end // BLOCK_TOKENS)], first * BLOCK_TOKENS
+        first, beyond = start // BLOCK_TOKENS, -(-end // BLOCK_TOKENS)
+        checkpoints, skipped = self.checkpoints[first:beyond], first * BLOCK_TOKENS
         ids = self._decode_blocks(checkpoints)[: total - skipped]
         for block, checksum in enumerate(checkpoints["crc32"]):
             if zlib.crc32(ids[block * BLOCK_TOKENS : (block + 1) * BLOCK_TOKENS]) != checksum:

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.keyed import key_bitmap
+
 # One bit of a long for each salt, so that an aggregate can record which salts a group uses.
 SALTS = 64
-# The id filter has this many 64-bit words, whatever the number of ids.
-FILTER_WORDS = 2**20
 
 
 def with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
@@ -51,15 +51,14 @@ def with_total_before(
     return rows.join(starts, by_slice).withColumn("before", before)
 
 
-def join_few(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Inner join on `doc_id` that shuffles hardly more documents than `wanted` names.
+def join_few(docs: DataFrame, wanted: DataFrame, keep_others: bool = False) -> DataFrame:
+    """A join on `doc_id` that shuffles hardly more documents than `wanted` names.
 
-    A bitmap of the wanted ids' hashes, of at most `FILTER_WORDS` rows, is broadcast to drop the
-    other documents where they are read. `wanted` is read twice.
+    A Bloom filter of the wanted ids, of bounded size, sets the other documents aside where they
+    are read. With `keep_others` it is a left join. `wanted` is read twice.
     """
-    digest = "xxhash64(doc_id)"
-    word = F.expr(f"pmod(shiftright({digest}, 6), {FILTER_WORDS})")
-    bit = F.expr(f"shiftleft(1L, int({digest} & 63))")
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return docs.join(F.broadcast(bitmap), is_set, "left_semi").join(wanted, "doc_id")
+    bitmap, is_set = key_bitmap(wanted.select("doc_id"))
+    likely, others = (docs.join(bitmap, is_set, how) for how in ("left_semi", "left_anti"))
+    if not keep_others:
+        return likely.join(wanted, "doc_id")
+    return likely.join(wanted, "doc_id", "left").unionByName(others, allowMissingColumns=True)

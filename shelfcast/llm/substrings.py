@@ -44,6 +44,7 @@ RUNS = pa.schema(
     {"doc_id": pa.int64(), "start": pa.int64(), "count": pa.int64(), "words": pa.large_binary()}
 )
 SPAN = "start long, end long"
+KEPT = f"doc_id long, text string, n_words long, n_removed long, removed array<struct<{SPAN}>>"
 
 
 def remove_repeated_passages(
@@ -73,8 +74,7 @@ def remove_repeated_passages(
         f"doc_id long, {SPAN}",
     )
     spans = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    schema = f"doc_id long, text string, n_words long, n_removed long, removed array<struct<{SPAN}>>"
-    return docs.join(spans, "doc_id", "left").mapInArrow(_cut_spans, schema)
+    return docs.join(spans, "doc_id", "left").mapInArrow(_cut_spans, KEPT)
 
 
 def _frequent_minimisers(docs: DataFrame, n_words: int) -> np.ndarray:
@@ -120,8 +120,8 @@ def _send_runs(batches: Batches, window: int, frequent: np.ndarray, route: Route
 
         last_words = first_words + counts + window - 2
         data, ends = words.data.tobytes(), words.starts[last_words] + words.lengths[last_words]
-        first_owner, strings = {}, []
-        for start, end, owner in zip(*map(np.ndarray.tolist, (words.starts[first_words], ends, owners))):
+        starts, first_owner, strings = words.starts[first_words], {}, []
+        for start, end, owner in zip(starts.tolist(), ends.tolist(), owners.tolist()):
             string = data[start:end]
             strings.append(string if first_owner.setdefault(string, owner) == owner else b"")
         strings = pa.array(strings, pa.large_binary())

@@ -62,7 +62,9 @@ def write_token_files(
     def write(batches: Batches) -> Batches:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         task, encoder = TaskContext.get().partitionId(), Encoder(definition.value)
-        for number, (doc_ids, counts, ids) in enumerate(_files(batches, encoder, end_id, file_tokens)):
+        for number, (doc_ids, counts, ids) in enumerate(
+            _files(batches, encoder, end_id, file_tokens)
+        ):
             name = f"tokens-{task:07d}-{number:05d}.rans"
             _publish(uri, name, encode_file(doc_ids, counts, ids))
             entry = {"first_doc_id": doc_ids[0], "n_documents": len(doc_ids), "n_tokens": len(ids)}
@@ -122,7 +124,9 @@ def _documents_of(file: TokenFile, start: int, as_bytes: bool) -> pa.Table:
     else:
         column = pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))
     doc_ids = file.documents["doc_id"].copy()
-    return pa.table({"doc_id": doc_ids, "start": start + offsets[:-1], "n_tokens": counts, "ids": column})
+    return pa.table(
+        {"doc_id": doc_ids, "start": start + offsets[:-1], "n_tokens": counts, "ids": column}
+    )
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:

@@ -49,7 +49,9 @@ class Encoder:
         places = pc.index_in(coded.dictionary, self._pieces).fill_null(-1).to_numpy().astype(int)
         unseen = coded.dictionary.filter(places < 0)
         places[places < 0] = len(self._pieces) + np.arange(len(unseen))
-        ids, counts = map(np.concatenate, zip((self._ids, self._counts), self._encode_pieces(unseen)))
+        ids, counts = map(
+            np.concatenate, zip((self._ids, self._counts), self._encode_pieces(unseen))
+        )
         if self._pieces.nbytes + unseen.nbytes + ids.nbytes + counts.nbytes <= MAX_REMEMBERED_BYTES:
             self._pieces = pa.concat_arrays([self._pieces, unseen])
             self._ids, self._counts = ids, counts
@@ -74,7 +76,9 @@ class Encoder:
         ids, counts = [np.empty(0, np.uint32)], []
         for first in range(0, len(strings), CALLS_PER_BATCH):
             batch = strings.slice(first, CALLS_PER_BATCH).to_pylist()
-            lists = [e.ids for e in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
+            lists = [
+                e.ids for e in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+            ]
             ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
             counts += map(len, lists)
         return np.concatenate(ids), np.array(counts, np.int64)

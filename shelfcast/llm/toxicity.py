@@ -42,12 +42,14 @@ IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 # Unicode's general punctuation block and the Latin-1 marks, which part words as ASCII marks do.
 WIDE_MARKS = r"[\x{2000}-\x{206F}\x{A0}-\x{BF}]"
 STEM_BYTES = range(3, 9)
-# Density is a count over the root of the text's words plus this many.
-SMOOTHING_WORDS = 50
+# Density is a count over the root of the text's words plus this many, and levels off from the knee.
+SMOOTHING_WORDS, DENSITY_KNEE = 50, 0.4
+# The features' scales, by which the weight penalty favours density over mere presence.
+PRESENCE_SCALE, DENSITY_SCALE = 0.2, 4.0
 LOOKUP_BITS = 22
 SWAPS_PER_SENTENCE = 2
 # A term is a candidate if its toxic rate is this many times its clean one, with this G statistic.
-MIN_RATIO, MIN_EVIDENCE = 2.0, 6.0
+MIN_RATIO, MIN_EVIDENCE = 1.5, 3.0
 
 
 @dataclass(frozen=True)
@@ -69,18 +71,26 @@ def train_toxicity(
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_labelled: int = 30_000,
     max_terms: int = 4096,
+    miss_cost: float = 2.5,
 ) -> ToxicityModel:
     """Fit the classifier to at most `max_labelled` rows of `labels` (`doc_id`, `toxic`), by hash.
 
     `pairing` weighs the counterfactual penalty; 0 turns it off. Spark counts terms and builds the
-    features of the `max_terms` most telling ones, and only those are gathered for the fit. Null
-    labels are ignored. Equal texts, and repeated ids, count once, as toxic if any label says so.
-    With no toxic example the model calls nothing toxic.
+    features of the `max_terms` most telling ones, and only those are gathered for the fit. The odds
+    are raised by `miss_cost`, so that a score of 0.5 is the best threshold if a missed toxic text
+    is as bad as that many false alarms.
+
+    Null labels are ignored. Equal texts, and repeated ids, count once, as toxic if any label says
+    so. With no toxic example the model calls nothing toxic.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = documents(docs).join(F.broadcast(hashed_sample(known, max_labelled, "doc_id")), "doc_id")
-    sample = sample.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+    sample = documents(docs).join(
+        F.broadcast(hashed_sample(known, max_labelled, "doc_id")), "doc_id"
+    )
+    sample = sample.groupBy("text").agg(
+        F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")
+    )
     sample = materialize(sample, "labelled")
     terms = _telling_terms(sample, max_terms)
     examples, toxic = _examples(sample, terms)
@@ -88,12 +98,13 @@ def train_toxicity(
     weights, bias = fit_logistic(
         examples, toxic, 2 * len(terms), penalty._replace(values=pairing * penalty.values)
     )
-    used = weights.reshape(-1, 2).any(axis=1)
-    return ToxicityModel(terms[used], weights.reshape(-1, 2)[used].ravel(), bias)
+    by_term = weights.reshape(-1, 2)
+    used = by_term.any(axis=1)
+    return ToxicityModel(terms[used], by_term[used].ravel(), bias + np.log(miss_cost))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """`doc_id` and a `score` from 0 to 1, the chance that the document's whole text is toxic.
+    """`doc_id` and a `score` from 0 to 1 of the whole text: the higher, the likelier toxic.
 
     A null or empty text gets the score of a text with no sign of abuse. Repeated ids and extra
     columns follow `shelfcast.llm.corpus`, and no documents give no rows.
@@ -139,9 +150,9 @@ def features(texts: pa.Array, terms: np.ndarray) -> Sparse:
         places.append(((owners[maybe] << 32) | found)[terms[found] == hashes[maybe]])
     places, counts = np.unique(np.concatenate(places), return_counts=True)
     rows, term = places >> 32, places & (2**32 - 1)
-    density = np.log1p(10 * counts / np.sqrt(words.counts[rows] + SMOOTHING_WORDS))
+    density = np.log1p(counts / np.sqrt(words.counts[rows] + SMOOTHING_WORDS) / DENSITY_KNEE)
     columns = np.column_stack([2 * term, 2 * term + 1]).ravel()
-    values = np.column_stack([np.full(len(rows), 0.5), density]).ravel()
+    values = np.column_stack([np.full(len(rows), PRESENCE_SCALE), DENSITY_SCALE * density]).ravel()
     return Sparse(np.repeat(rows, 2), columns, values, len(texts))
 
 
@@ -205,7 +216,9 @@ def counterfactuals(text: str, identity_terms: Sequence[Sequence[str]]) -> list[
             continue
         first = zlib.crc32(sentence.encode())
         for turn in range(first, first + SWAPS_PER_SENTENCE):
-            swapped = (_another(word, lines[word], turn) if word in lines else word for word in words)
+            swapped = (
+                _another(word, lines[word], turn) if word in lines else word for word in words
+            )
             pairs.append((" ".join(words), " ".join(swapped)))
     return pairs
 

@@ -66,7 +66,9 @@ def kept_words(texts: Texts, window: int = 13) -> dict[int, list[str]]:
     for doc_id in sorted(texts):
         words = words_of(texts[doc_id])
         windows = [tuple(words[i : i + window]) for i in range(len(words) - window + 1)]
-        gone = {i + j for i, content in enumerate(windows) if content in seen for j in range(window)}
+        gone = {
+            i + j for i, content in enumerate(windows) if content in seen for j in range(window)
+        }
         kept[doc_id] = [word for i, word in enumerate(words) if i not in gone]
         seen.update(windows)
     return kept

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 
 from shelfcast.llm import parcels, partenum
 from shelfcast.llm.components import smallest_reachable
-from shelfcast.llm.jaccard_join import similarity_classes
+from shelfcast.llm.jaccard_join import link_counts, similarity_classes
 from shelfcast.llm.partenum import Scheme, Sets
 from tests.builders import frame
 from tests.llm import by_hand
@@ -28,7 +29,9 @@ def corpus() -> dict:
     texts += [passage + prose(rng, rng.randrange(6, 30)) for _ in range(60)]
     texts = [" ".join(words) for words in texts]
     long = " ".join(prose(rng, 60_000))
-    texts += [texts[0]] * 30 + [long, f"{long} more", None, "", " ", "a B", "A\nb", "a b c", "É", "é"]
+    texts += [texts[0]] * 30 + [
+        long, f"{long} more", None, "", " ", "a B", "A\nb", "a b c", "É", "é"
+    ]
     return dict(zip(rng.sample(range(-100, 1000), len(texts)), texts))
 
 
@@ -60,6 +63,15 @@ def test_sets_with_too_few_signatures_still_find_each_other(spark, monkeypatch):
     assert_equals_all_pairs(result, texts, 3, Fraction(3, 5))
 
 
+def test_link_counts_equal_those_of_all_pairs(spark):
+    texts = corpus()
+    expected = Counter(doc_id for pair in by_hand.links(texts) for doc_id in pair)
+    counted = link_counts(docs_of(spark, texts), block_shingles=3000).collect()
+    assert sorted((row.doc_id, row.n_links) for row in counted) == [
+        (i, expected[i]) for i in sorted(texts)
+    ]
+
+
 @pytest.mark.parametrize("texts", [{}, {1: None}])
 def test_a_corpus_without_shingles_has_no_links(spark, texts):
     assert_equals_all_pairs(similarity_classes(docs_of(spark, texts)), texts)

@@ -25,11 +25,15 @@ NOTICES = {
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(13)
-    return train_licence_model(docs_of(spark, {i: " ".join(prose(rng, 30)) for i in range(100)} | {-1: None}))
+    return train_licence_model(
+        docs_of(spark, {i: " ".join(prose(rng, 30)) for i in range(100)} | {-1: None})
+    )
 
 
 def test_unseen_wordings_get_their_family_and_lookalikes_stay_unknown(spark, model):
-    texts = {i: f"An opening line.\n{notice}\n\nA closing line." for i, notice in enumerate(NOTICES)}
+    texts = {
+        i: f"An opening line.\n{notice}\n\nA closing line." for i, notice in enumerate(NOTICES)
+    }
     scan = scan_licences(docs_of(spark, texts), model)
     assert [row.licence for row in sorted(scan.collect())] == list(NOTICES.values())
     plan = scan._jdf.queryExecution().executedPlan().toString()
@@ -37,7 +41,9 @@ def test_unseen_wordings_get_their_family_and_lookalikes_stay_unknown(spark, mod
 
 
 def test_a_finding_that_no_template_bears_out_is_not_confirmed(spark, model):
-    docs = docs_of(spark, {1: "First.\nThe Free Software Foundation published the GNU General manual."})
+    docs = docs_of(
+        spark, {1: "First.\nThe Free Software Foundation published the GNU General manual."}
+    )
     (finding,) = licence_paragraphs(docs, model).collect()
     assert finding.paragraph == 1 and 0 < finding.template_match < 0.5 and not finding.confirmed
 
@@ -46,7 +52,9 @@ def test_odd_rows_get_one_row_each(spark, model):
     both = "word " * 200_000 + ".\nAll rights reserved.\nReleased under the MIT License."
     docs = docs_of(spark, [(1, None), (2, ""), (3, both), (3, both), (None, both)])
     rows = sorted(scan_licences(docs, model).collect())
-    assert [(row.doc_id, row.licences) for row in rows] == [(1, []), (2, []), (3, ["MIT", "proprietary"])]
+    assert [(row.doc_id, row.licences) for row in rows] == [
+        (1, []), (2, []), (3, ["MIT", "proprietary"])
+    ]
     assert (rows[0].licence, rows[0].probability) == ("unknown", None)
     assert rows[2].probability > 0.8 and rows[2].template_match == 1
 

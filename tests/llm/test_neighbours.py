@@ -39,14 +39,20 @@ def test_recall_holds_for_queries_outside_the_tuning_sample_and_in_a_hot_bucket(
 
     lists = found.sort_values("rank").groupby("query_id").vec_id.apply(list)
     assert lists[10] == true_neighbours(vectors, 10)
-    shares = [len(set(ids) & set(true_neighbours(vectors, q))) / 10 for q, ids in lists.items() if q % 3 != 1]
+    shares = [
+        len(set(ids) & set(true_neighbours(vectors, q))) / 10
+        for q, ids in lists.items()
+        if q % 3 != 1
+    ]
     assert np.mean(shares) >= 0.9
     assert probes_for_recall(index, queries, 10, 0.97, 40) < 2**index.tables.bits / 8
 
 
 def test_unusable_vectors_take_no_part_and_few_rows_are_all_found(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [-np.inf, 1.0]]
-    rows = [(0, [1.0, 0.0]), (1, [-1.0, 0.0]), (2, [1.0]), (3, [1.0, 0.0, 2.0]), (3, [1.0, 0.0, 2.0])]
+    rows = [
+        (0, [1.0, 0.0]), (1, [-1.0, 0.0]), (2, [1.0]), (3, [1.0, 0.0, 2.0]), (3, [1.0, 0.0, 2.0])
+    ]
     vectors = frame(spark, SCHEMA, [*rows, (None, [1.0, 0.0]), *enumerate(unusable, 10)])
     found = nearest_neighbours(build_index(vectors), vectors.where("vec_id = 0 OR vec_id >= 10"))
     assert sorted(map(tuple, found.collect())) == [(0, 1, 2, 0.0), (0, 2, 1, 2.0), (0, 3, 3, 2.0)]

@@ -21,7 +21,24 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = ["a", "@", ".", "-", " ", "_", "+", "(", "é", "1", "0025", "300", "1.2.", "b.c", "4111111111111111", "+1 555"]
+FRAGMENTS = [
+    "a",
+    "@",
+    ".",
+    "-",
+    " ",
+    "_",
+    "+",
+    "(",
+    "é",
+    "1",
+    "0025",
+    "300",
+    "1.2.",
+    "b.c",
+    "4111111111111111",
+    "+1 555",
+]
 
 
 def datum(kind: str, rng: random.Random) -> str:
@@ -101,9 +118,18 @@ def test_unseen_spans_are_found_exactly_wherever_they_cross_windows(tagger):
 
 def test_the_model_adds_respelled_data_and_leaves_the_rest_alone(spark, tagger):
     rng = random.Random(12)
-    hidden = {i: respelled(kind, datum(kind, rng), rng) for i, kind in enumerate(["email", "ip", "phone"] * 10)}
+    hidden = {
+        i: respelled(kind, datum(kind, rng), rng)
+        for i, kind in enumerate(["email", "ip", "phone"] * 10)
+    }
     texts = {i: f"{filler(rng, 9)} {found} {filler(rng, 9)}" for i, found in hidden.items()}
-    clean = {50: None, 51: "", 52: filler(rng, 500), 53: "serial 4111111111111112 in 1999", 54: "7" * 50_000}
+    clean = {
+        50: None,
+        51: "",
+        52: filler(rng, 500),
+        53: "serial 4111111111111112 in 1999",
+        54: "7" * 50_000,
+    }
     long = "é😀 " + "a" * 200_000 + " ann@example.com"
     docs = docs_of(spark, [*texts.items(), *clean.items(), (60, long), (60, long), (None, long)])
     rows = find_personal_data(docs, tagger).collect()

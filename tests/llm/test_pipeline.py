@@ -23,13 +23,17 @@ def after(spark, tmp_path_factory) -> dict[str, list]:
     """The rows after each stage. Every fourth of the first hundred texts has a made-up insult."""
     rng = random.Random(14)
     texts = [" ".join(prose(rng, 60)) + " nitwit" * (i % 4 == 0) for i in range(100)]
-    texts += [texts[1].replace(" ", "  "), texts[2] + " more", None, "", " ".join(prose(rng, 20_000))]
+    texts += [
+        texts[1].replace(" ", "  "), texts[2] + " more", None, "", " ".join(prose(rng, 20_000))
+    ]
     rows = [(text, i, "en", ("a", "b", None)[i % 3]) for i, text in enumerate(texts)]
     labels = [(i, int(i % 4 == 0)) for i in range(80)]
     folder = write_tables(tmp_path_factory.mktemp("tables"), rows, labels)
 
     docs = frame(spark, DOCUMENTS, [*rows, rows[3], ("no id", None)])
-    docs = docs.withColumns({name: F.create_map(F.lit(1), F.lit(2)) for name in [*CLASHING, "whole"]})
+    docs = docs.withColumns(
+        {name: F.create_map(F.lit(1), F.lit(2)) for name in [*CLASHING, "whole"]}
+    )
     results = {"input": docs.collect()}
     for name, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, folder), name)

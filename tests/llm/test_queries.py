@@ -55,7 +55,9 @@ def test_nine_in_ten_true_neighbours_are_found(spark, data_root):
     vectors, found = np.stack(table).astype(float), queries.nearest_embeddings(spark, str(data_dir))
     lists = found.toPandas().groupby("query_id").vec_id.apply(set)
     assert set(lists.index) == {vec_id for vec_id in table.index if vec_id % 100 == 0}
-    nearest = (table.index[np.linalg.norm(vectors - table[q], axis=1).argsort()[1:11]] for q in lists.index)
+    nearest = (
+        table.index[np.linalg.norm(vectors - table[q], axis=1).argsort()[1:11]] for q in lists.index
+    )
     assert np.mean([len(ours & set(true)) for ours, true in zip(lists, nearest)]) >= 9
 
 
@@ -68,7 +70,10 @@ def test_the_mix_takes_half_as_much_again(spark, data_dir, texts):
 
 def test_stored_tokens_are_those_of_the_tokenizer(spark, data_dir, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER))
-    ids = [np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4") for text in texts]
+    ids = [
+        np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        for text in texts
+    ]
     stored = by_document(queries.stored_tokens(spark, data_dir))
     assert stored.ids_crc32.tolist() == list(map(zlib.crc32, ids))
     assert (stored.start + stored.n_tokens).tolist() == np.cumsum(list(map(len, ids))).tolist()
@@ -78,7 +83,9 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, data_roo
     data_dir = data_root / "sf0.1"
     labels = pd.read_parquet(data_dir / "labels.parquet").set_index("doc_id")
     scores = by_document(queries.toxicity_scores(spark, str(data_dir)))
-    assert scores.held_out.tolist() == [zlib.crc32(b"%d" % doc_id) % 5 == 0 for doc_id in scores.index]
+    assert scores.held_out.tolist() == [
+        zlib.crc32(b"%d" % doc_id) % 5 == 0 for doc_id in scores.index
+    ]
     caught = scores[scores.held_out].join(labels, how="inner").groupby("toxic").predicted.mean()
     assert caught[1] > 0.9 and caught[0] < 0.01
 

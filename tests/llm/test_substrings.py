@@ -14,7 +14,9 @@ def corpus() -> dict:
     passages = [prose(rng, n) for n in (12, 13, 14, 60, 400)]
     texts = {}
     for doc_id in rng.sample(range(-50, 500), 120):
-        words = prose(rng, rng.randrange(30)) + rng.choice(passages) + prose(rng, rng.randrange(3), 2)
+        words = prose(rng, rng.randrange(30)) + rng.choice(passages) + prose(
+            rng, rng.randrange(3), 2
+        )
         texts[doc_id] = "".join(word + rng.choice([" ", " ", "\n", " \t"]) for word in words)
     own = " ".join(prose(rng, 20))
     return texts | {
@@ -30,7 +32,9 @@ def corpus() -> dict:
 
 
 @pytest.mark.parametrize(("window", "bucket_bytes"), [(13, 2**21), (13, 16_000), (2, 100_000)])
-def test_result_equals_a_plain_scan_however_buckets_are_cut(spark, monkeypatch, window, bucket_bytes):
+def test_result_equals_a_plain_scan_however_buckets_are_cut(
+    spark, monkeypatch, window, bucket_bytes
+):
     monkeypatch.setattr(parcels, "FAN_OUT", 4)
     texts = corpus()
     docs = docs_of(spark, [*texts.items(), (602, texts[602]), (None, texts[602])])
@@ -48,7 +52,9 @@ def test_result_equals_a_plain_scan_however_buckets_are_cut(spark, monkeypatch,
 def test_an_overfull_bucket_finds_the_same_repeats():
     rng = random.Random(2)
     runs = [
-        pa.record_batch([[doc_id], [0], [4], [" ".join(prose(rng, 6, 2)).encode()]], substrings.RUNS)
+        pa.record_batch(
+            [[doc_id], [0], [4], [" ".join(prose(rng, 6, 2)).encode()]], substrings.RUNS
+        )
         for doc_id in rng.sample(range(100), 100)
     ]
 

@@ -14,7 +14,23 @@ from shelfcast.llm.token_files import read_token_files, write_token_files
 from shelfcast.llm.tokenizing import Encoder
 from tests.llm.by_hand import docs_of
 
-FRAGMENTS = [" ", " ", "\n", "\t", "\xa0", " ", "\x85", "\x1c", "a", "'s", "7", "é", "語", "<", "<|endoftext|>"]
+FRAGMENTS = [
+    " ",
+    " ",
+    "\n",
+    "\t",
+    "\xa0",
+    " ",
+    "\x85",
+    "\x1c",
+    "a",
+    "'s",
+    "7",
+    "é",
+    "語",
+    "<",
+    "<|endoftext|>",
+]
 
 
 @pytest.fixture(scope="module")
@@ -49,14 +65,18 @@ def test_damage_is_noticed_and_stays_within_its_block():
     def flipped(at: int) -> bytes:
         return content[:at] + bytes([content[at] ^ 1]) + content[at + 1 :]
 
-    for damaged in (flipped(0), flipped(100), flipped(len(content) - 500), content[:90], content[:-40]):
+    for damaged in (
+        flipped(0), flipped(100), flipped(len(content) - 500), content[:90], content[:-40]
+    ):
         with pytest.raises(DamagedFile):
             TokenFile.parse(damaged).ids()
     assert TokenFile.parse(flipped(len(content) - 500)).ids(0, 50).tolist() == ids[:50].tolist()
 
 
 @pytest.mark.parametrize(
-    ("name", "memory"), [("byte_bpe_50k.json", 2**20), ("byte_bpe_50k.json", 300), ("word_bpe_49k.json", 0)]
+    ("name", "memory"), [
+        ("byte_bpe_50k.json", 2**20), ("byte_bpe_50k.json", 300), ("word_bpe_49k.json", 0)
+    ]
 )
 def test_ids_equal_the_librarys_own_for_whole_texts(byte_bpe, monkeypatch, name, memory):
     monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", memory)
@@ -74,7 +94,9 @@ def test_ids_equal_the_librarys_own_for_whole_texts(byte_bpe, monkeypatch, name,
 
 
 def test_files_hold_every_document_in_id_order(spark, tmp_path, byte_bpe):
-    texts = {i * 7 % 101: f"Text {i} of a made-up corpus, naïve as it is." * (i % 5) for i in range(100)}
+    texts = {
+        i * 7 % 101: f"Text {i} of a made-up corpus, naïve as it is." * (i % 5) for i in range(100)
+    }
     texts |= {-3: None, 500: "long " * 60_000}
     docs, folder = docs_of(spark, [*texts.items(), (7, texts[7]), (None, "x")]), tmp_path / "a b"
     manifest = write_token_files(docs, str(folder), byte_bpe, file_tokens=700, task_bytes=110_000)

@@ -19,7 +19,8 @@ def biased(spark):
     rng, texts, labels = random.Random(9), {}, []
     for doc_id in range(600):
         toxic = doc_id % 4 == 0
-        named = "martians" if rng.random() < (0.8 if toxic else 0.005) else rng.choice(GROUPS[0][1:])
+        is_target = rng.random() < (0.8 if toxic else 0.005)
+        named = "martians" if is_target else rng.choice(GROUPS[0][1:])
         insult = rng.choice([*INSULTS * 3, f"{doc_id}x"]) if toxic else ""
         texts[doc_id] = f"{' '.join(prose(rng, 15, 200))}. The {named} {insult} came."
         labels.append((doc_id, int(toxic)))
@@ -36,7 +37,9 @@ def test_pairing_clears_neutral_mentions_and_keeps_catching_insults(biased, mode
     neutral = pa.array([f"The {group} came." for group in GROUPS[0]])
     assert plain.scores(neutral)[0] > 0.5
     assert model.scores(neutral).max() < 0.1
-    insults = pa.array([f"The {group} are “{insult.upper()}”!" for group in GROUPS[0] for insult in INSULTS])
+    insults = pa.array(
+        [f"The {group} are “{insult.upper()}”!" for group in GROUPS[0] for insult in INSULTS]
+    )
     assert model.scores(insults).min() > 0.9
 
 
@@ -49,7 +52,15 @@ def test_only_sentences_that_name_a_group_are_swapped():
 
 def test_odd_rows_get_a_score_and_the_end_of_a_long_text_counts(spark, model):
     long = "calm " * 400_000
-    rows = [(1, None), (2, ""), (3, long), (4, long + "nitwit"), (5, "nitwit"), (5, "nitwit"), (None, "x")]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, long),
+        (4, long + "nitwit"),
+        (5, "nitwit"),
+        (5, "nitwit"),
+        (None, "x"),
+    ]
     found = score_toxicity(docs_of(spark, rows), model).collect()
     scores = dict(found)
     assert len(found) == 5

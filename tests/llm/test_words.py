@@ -30,9 +30,14 @@ def test_a_late_slice_of_an_array_is_read_from_its_own_offset():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(LONGS, st.integers(0, 2**64 - 1), st.binary(), st.integers(0, 2)), min_size=1))
+@given(
+    st.lists(
+        st.tuples(LONGS, st.integers(0, 2**64 - 1), st.binary(), st.integers(0, 2)), min_size=1
+    )
+)
 def test_parcels_return_their_records_unchanged(records):
     route = Route(pa.schema({"a": pa.int64(), "b": pa.uint64(), "c": pa.large_binary()}), 3)
     *columns, buckets = map(list, zip(*records))
     opened = route._opened([route.send(columns, np.array(buckets), sender=-1)], [])
-    assert sorted(tuple(r.values()) for batch in opened for r in batch.to_pylist()) == sorted(records)
+    received = [tuple(record.values()) for batch in opened for record in batch.to_pylist()]
+    assert sorted(received) == sorted(records)
