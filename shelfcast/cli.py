@@ -160,8 +160,7 @@ def forecast(workspace: Workspace, source: str, bundles: str, horizon: int = HOR
 def score(workspace: Workspace, source: str, bundles: str) -> DataFrame:
     """Predict every row of a feature table."""
     rows, published = read_source(workspace.spark, source), read_source(workspace.spark, bundles)
-    scores = serving.run_batch_scoring(workspace, as_keyed(rows), published)
-    return workspace.table("scores").replace(scores).read()
+    return serving.run_batch_scoring(workspace, as_keyed(rows), published)
 
 
 def answer(workspace: Workspace, source: str, bundles: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import BooleanType, DecimalType, NumericType
 
 from shelfcast.defaults import DEMAND_DRIVERS, SERIES
 from shelfcast.functions.numeric import finite
@@ -70,12 +70,12 @@ def daily_demand(
 def daily_inputs(source: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """The daily series of raw sales, or of rows of `ds` and `demand`, with their further columns.
 
-    A further column becomes a number, the mean of the day's readable values. The `channel` and
-    `loaded_at` of raw sales describe single rows, and are left out.
+    A further column becomes a number, the mean of the day's readable values. In raw sales, text and
+    times such as `channel` and `loaded_at` describe single rows, and are left out.
     """
-    if "sale_date" in source.columns:
-        source = rename_sales(source.drop("channel", "loaded_at"))
-    extra = input_columns(source, keys)
+    is_raw, source = "sale_date" in source.columns, rename_sales(source)
+    measures = [f.name for f in source.schema if isinstance(f.dataType, NumericType | BooleanType)]
+    extra = [name for name in input_columns(source, keys) if name in measures or not is_raw]
     rows, plain = with_plain_names(source, extra, keys)
     if dict(rows.dtypes)["demand"] == "string":
         rows = rows.withColumn("demand", F.col("demand").cast("double"))

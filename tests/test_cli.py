@@ -3,12 +3,13 @@ from pathlib import Path
 import pytest
 
 from shelfcast import cli
+from shelfcast.defaults import MART_FEATURES
 from shelfcast.jobs.corrections import CorrectedSeries
 from shelfcast.jobs.workspace import Workspace
 from shelfcast.plans.features_sql import FEATURES_MART
 from shelfcast.plans.ingest_sql import DAILY_SALES_UPSERT
 from shelfcast.plans.serving_sql import SCORE_REQUESTS
-from tests.builders import day, seasonal, tuples
+from tests.builders import by, day, seasonal, tuples
 from tests.compare import assert_same, run_sql
 
 
@@ -50,7 +51,8 @@ def test_a_year_of_growth_is_reported_as_drift_and_still_forecast_well(run):
     assert (summary.dataset_drift, summary.n_train, summary.n_val) == (True, 561, 141)
     assert summary.ridge_weight + summary.forest_weight == pytest.approx(1)
     assert summary.ensemble_mape < 20
-    assert len(list(Path(out.folder).glob("drift_pages/*/series_id=0/*.htm"))) == 1
+    (page,) = Path(run("drift-page --series 0").folder).glob("html/*/series-0.html")
+    assert "Drift detected" in page.read_text()
 
 
 def test_a_plain_csv_without_series_ids_is_one_series(run, tmp_path):
@@ -81,6 +83,20 @@ def test_upkeep_and_serving_commands_store_what_the_queries_return(run, data_roo
     assert_same(out.table("responses").read(), run_sql(SCORE_REQUESTS, tables))
 
 
+def test_a_corrected_mart_trains_the_bundles_that_a_stream_serves(run, data_root):
+    tables = data_root / "sf0.001"
+    inputs = f"--source {tables}/raw_sales.parquet --corrections {tables}/sales_corrections.parquet"
+    run(f"correct-mart {inputs} --started-at 2030-01-01T06:00")
+    run("train --source {out}/mart --models ridge")
+    out = run(f"stream --name requests --data-dir {tables} --bundles {{out}}/ensemble")
+    bundles = by(out.table("ensemble").read(), "series_id")
+    answers = out.table("requests_stream/responses").read().where("error IS NULL").collect()
+    assert answers and all(
+        bundle.feature_cols == list(MART_FEATURES) for bundle in bundles.values()
+    )
+    assert all(a.model_metrics == bundles[a.series_id].metrics.asDict() for a in answers)
+
+
 def test_an_unknown_job_is_a_usage_error(run):
     with pytest.raises(SystemExit):
         run("refresh --source unread --job monthly")
