@@ -7,6 +7,7 @@ minimise the convex dual. Spark adds up its value, gradient and Hessian over all
 Newton's method does the rest.
 """
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -31,6 +32,8 @@ TOLERANCE, MAX_PASSES, MAX_STEP = 1e-6, 60, 2.0
 DOCUMENTS_PER_SLICE = 200_000
 MIN_SLICES = 256
 
+log = logging.getLogger(__name__)
+
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
 
@@ -121,13 +124,14 @@ class Dual(NamedTuple):
         point, length = self.at(tilts), 1.0
         for _ in range(MAX_PASSES):
             if (np.abs(point.gradient) <= allowed).all():
-                break
+                return tilts
             moved = tilts + length * point.step
             trial = self.at(moved)
             if trial.value <= point.value + 1e-12 * self.targets.sum():
                 tilts, point, length = moved, trial, 1.0
             else:
                 length /= 2
+        log.warning("The mix still misses a constraint by %g tokens", np.abs(point.gradient).max())
         return tilts
 
     def with_rates(self, tilts: np.ndarray) -> DataFrame:
@@ -139,8 +143,9 @@ class Dual(NamedTuple):
 
     def at(self, tilts: np.ndarray) -> Point:
         tokens, excess = F.col("size") * F.col("rate"), F.col("log_rate") - np.log(self.max_copies)
-        # Beyond its limit a document's term is linear. A source that is held there adds a constant.
-        beyond = F.when((excess > 0) & (F.col("tilt") < FULL_TILT), excess).otherwise(0)
+        # Beyond its limit a document's term is linear. A full tilt would only add a huge constant.
+        constant = F.when(F.col("tilt") == FULL_TILT, FULL_TILT).otherwise(0)
+        beyond = F.greatest(excess, F.lit(0.0)) - constant
         cells = self.with_rates(tilts).groupBy("source_no", "stratum_no").agg(
             F.sum(tokens * (1 + beyond)), F.sum(tokens), F.sum(
                 F.when(excess < 0, tokens).otherwise(0)
