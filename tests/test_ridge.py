@@ -4,8 +4,14 @@ from pyspark.sql import functions as F
 from shelfcast.defaults import FULL_FEATURES
 from shelfcast.operators import studies
 from shelfcast.operators.features import full_features
-from shelfcast.operators.ridge import fit_ridge, fit_ridge_at, search_alpha
-from shelfcast.operators.splits import with_holdout
+from shelfcast.operators.ridge import (
+    fit_ridge,
+    fit_ridge_at,
+    predict_holdout,
+    predict_ridge,
+    search_alpha,
+)
+from shelfcast.operators.splits import TRAIN, VALIDATION, with_holdout
 from tests import by_hand
 from tests.builders import by, day, seasonal, series, tuples
 from tests.compare import assert_same
@@ -59,6 +65,13 @@ def test_a_pool_of_one_series_gets_its_model_at_any_level(spark, level):
     assert_same(pooled, fit_ridge(rows, FULL_FEATURES).drop("series_id"))
 
 
+def test_one_pass_predicts_the_holdout_as_a_separate_fit_does(rows):
+    split, columns = with_holdout(rows), ("series_id", "ds", "n_train", "prediction")
+    models = fit_ridge(split.where(TRAIN), FULL_FEATURES)
+    expected = predict_ridge(split.where(VALIDATION), models, FULL_FEATURES)
+    assert_same(predict_holdout(split, FULL_FEATURES).select(*columns), expected.select(*columns))
+
+
 def test_models_at_origins_equal_models_of_the_rows_before_them(rows):
     origins = [day(30), day(100)]
     models = fit_ridge_at(rows, FULL_FEATURES, origins)
