@@ -63,7 +63,11 @@ class RevisedDays:
     def _days_of(self, starts: DataFrame, n_starts: int, wanted: Column) -> DataFrame:
         """The `wanted` days of some series, each with its series' `start`."""
         in_series, few = narrowing_to(starts.select(*SERIES)), broadcast_if_few(starts, n_starts)
-        return self.table.read(lambda rows: in_series(rows).join(few, list(SERIES)).where(wanted))
+        bounds = few.withColumnsRenamed({key: f"_{key}" for key in SERIES})
+        is_wanted = wanted & F.expr(" AND ".join(f"{key} = _{key}" for key in SERIES))
+        # Spark would move an inner join behind the shuffle that merges the table's upserts.
+        days = self.table.read(lambda rows: in_series(rows).join(bounds, is_wanted, "left_semi"))
+        return days.join(few, list(SERIES))
 
     def _write(self, days: DataFrame, revision: int, notes: Notes | None = None) -> None:
         first = self.table.notes().get("first_revision", revision)
