@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.corpus import documents, text_bytes
 from shelfcast.llm.parcels import PARCELS, Batches, Route
+from shelfcast.llm.skew import join_few
 from shelfcast.llm.words import (
     Words,
     chunks,
@@ -31,6 +32,7 @@ from shelfcast.llm.words import (
     ranges,
     run_starts,
 )
+from shelfcast.sources.scratch import materialize
 
 MINIMISER_WORDS = 3
 MAX_RUN_WINDOWS = 128
@@ -74,7 +76,8 @@ def remove_repeated_passages(
         f"doc_id long, {SPAN}",
     )
     spans = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return docs.join(spans, "doc_id", "left").mapInArrow(_cut_spans, KEPT)
+    marked = join_few(docs, materialize(spans, "repeats"), keep_others=True)
+    return marked.mapInArrow(_cut_spans, KEPT)
 
 
 def _frequent_minimisers(docs: DataFrame, n_words: int) -> np.ndarray:
