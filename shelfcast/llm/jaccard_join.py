@@ -133,9 +133,9 @@ def _scheme(shingle_words: int, threshold: float) -> Scheme:
 def _follow_leaders(docs: DataFrame, scheme: Scheme, bucket_bytes: int) -> DataFrame:
     """Each document's `leaders`, and the `main_leader` with which it shares most signatures."""
     n_bytes = text_bytes(docs)
-    out, back = Route.sized(COUNTS, n_bytes, bucket_bytes), Route.sized(
-        NOTES, 4 * n_bytes, bucket_bytes
-    )
+    out = Route.sized(COUNTS, n_bytes, bucket_bytes)
+    # There are several homes for every chunk, so that few chunks have to share one.
+    back = Route.sized(NOTES, 4 * n_bytes, bucket_bytes)
     # Sorted input gives the same chunks when a task is run again, and their first documents first.
     counts = docs.sortWithinPartitions("doc_id").mapInArrow(
         partial(_send_signatures, scheme=scheme, out=out, back=back), PARCELS
@@ -245,9 +245,8 @@ def _main_blocks(followers: DataFrame) -> DataFrame:
         n_blocks=F.ceil(F.sum("weight")),
     )
     is_first = F.col("doc_id") == F.col("first")
-    blocks = F.when(is_first, _all_below(F.col("n_blocks"))).otherwise(
-        F.array(_block_of("n_blocks"))
-    )
+    own_block = F.array(_block_of("n_blocks"))
+    blocks = F.when(is_first, _all_below(F.col("n_blocks"))).otherwise(own_block)
     return members.withColumn("row", F.explode(blocks)).selectExpr(
         "doc_id", "doc_id AS label", "main_leader AS leader", "row", "row AS column"
     )

@@ -147,9 +147,9 @@ class Dual(NamedTuple):
         constant = F.when(F.col("tilt") == FULL_TILT, FULL_TILT).otherwise(0)
         beyond = F.greatest(excess, F.lit(0.0)) - constant
         cells = self.with_rates(tilts).groupBy("source_no", "stratum_no").agg(
-            F.sum(tokens * (1 + beyond)), F.sum(tokens), F.sum(
-                F.when(excess < 0, tokens).otherwise(0)
-            )
+            F.sum(tokens * (1 + beyond)),
+            F.sum(tokens),
+            F.sum(F.when(excess < 0, tokens).otherwise(0)),
         )
         source, stratum, terms, taken, curvature = (c.to_numpy() for c in cells.toArrow().columns)
         of_sources, of_strata = np.split(tilts, [len(self.targets)])

@@ -9,7 +9,7 @@ and a cell with too many rows or visits is cut into a grid of tiles. Neither sid
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -42,9 +42,8 @@ def build_index(vectors: DataFrame, n_tables: int = 10, seed: int = 0) -> Index:
     """Hash every usable vector into `n_tables` tables, whose buckets grow in number with them."""
     rows = _usable(vectors)
     n_rows, dimension = rows.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    tables = Tables(
-        dimension or 1, n_tables, max(1, (n_rows // ROWS_PER_BUCKET).bit_length()), seed
-    )
+    bits = max(1, (n_rows // ROWS_PER_BUCKET).bit_length())
+    tables = Tables(dimension or 1, n_tables, bits, seed)
 
     def with_keys(batches: Batches) -> Batches:
         for chunk in _chunks(batches, tables.width):
@@ -74,7 +73,8 @@ def nearest_neighbours(
 
     The number of probes is the least at which a hashed sample of at most `tuning_queries` queries
     finds the share `recall` of its true neighbours. A query that finds fewer than `k` rows probes
-    further, until it has them or has seen all. Without rows or queries the result is empty.
+    further, until it has them or has seen all. Odd rows and queries follow this module's rules.
+    Without rows or queries the result is empty.
     """
     queries = materialize(_usable(queries), "queries")
     n_probes, results = probes_for_recall(index, queries, k, recall, tuning_queries), []
@@ -180,14 +180,20 @@ def _visits(batches: Batches, tables: Tables, n_probes: int, n_cells: int) -> Ba
         bounds = np.append(run_starts(places[order]), len(order)).astype(np.int32)
         query, cell = np.divmod(places[order[bounds[:-1]]], n_cells)
         probed = pa.ListArray.from_arrays(bounds, keys.ravel()[order])
-        for part in _chunks(
-            [pa.record_batch({"query": query, "cell": cell, "keys": probed})], tables.width
-        ):
+        planned = pa.record_batch({"query": query, "cell": cell, "keys": probed})
+        for part in _chunks([planned], tables.width):
             visits = chunk.take(part["query"]).append_column("cell", part["cell"])
             yield visits.append_column("keys", part["keys"])
 
 
-def _nearest(query_ids, points, ids, others, candidates, k: int) -> pa.RecordBatch:
+def _nearest(
+    query_ids: np.ndarray,
+    points: np.ndarray,
+    ids: np.ndarray,
+    others: np.ndarray,
+    candidates: Iterable[np.ndarray],
+    k: int,
+) -> pa.RecordBatch:
     """For each query, the `k` nearest of its candidates, which are positions in `others`."""
     askers, chosen, distances = [], [], []
     for query_id, point, rows in zip(query_ids.tolist(), points, candidates):
@@ -214,7 +220,7 @@ def _keys(tables: Tables, table: int, buckets: np.ndarray) -> np.ndarray:
     return (mix((table << tables.bits) | buckets) >> 2).view(np.int64)
 
 
-def _chunks(batches, values_per_row: int) -> Iterator[pa.RecordBatch]:
+def _chunks(batches: Iterable[pa.RecordBatch], values_per_row: int) -> Batches:
     step = max(1, VALUES_PER_CHUNK // values_per_row)
     return (batch.slice(first, step) for batch in batches for first in range(0, len(batch), step))
 
