@@ -66,9 +66,8 @@ def corrections_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `run_id` is the last run that inserted or changed the row.
     """
-    sales, corrections = raw_sales(spark, data_dir), read_input(
-        spark, data_dir, "sales_corrections"
-    )
+    sales = raw_sales(spark, data_dir)
+    corrections = read_input(spark, data_dir, "sales_corrections")
     runs = runs_of(read_input(spark, data_dir, "job_runs"), "data")
     shared = Workspace.scratch(spark, "corrected-mart")
     for run in chain.from_iterable(in_groups(runs)):

@@ -139,9 +139,8 @@ def test_bundles_survive_being_stored(workspace, published, file_format):
 
 
 def test_every_series_is_scored_or_reported_and_an_empty_member_is_refused(spark, workspace):
-    sound, hollow = [linear([0.1] * 10)], [
-        linear([0.1] * 10), {"model_name": "random_forest", "weight": 1}
-    ]
+    sound = [linear([0.1] * 10)]
+    hollow = [*sound, {"model_name": "random_forest", "weight": 1}]
     members = {1: sound, 2: sound, 3: hollow, 4: [forest()]}
     published = frame(spark, "model_bundles", [bundle(key, key, m) for key, m in members.items()])
     daily = series(spark, {key: seasonal(28 if key in (2, 5) else 29) for key in range(1, 6)})
