@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import FULL_FEATURES, SERIES
-from shelfcast.operators.keyed import having_counted_keys, latest
+from shelfcast.operators.keyed import latest
 
 DEFAULT_TYPE = "weighted_ensemble"
 PUBLICATION_ORDER = ("published_at", "bundle_id")
@@ -34,14 +34,10 @@ def missing_features(available: Sequence[str] = FULL_FEATURES) -> Column:
     return F.filter("feature_cols", lambda name: ~name.isin(*available))
 
 
-def serving_error(available: Sequence[str] = FULL_FEATURES, models: bool = True) -> Column:
-    """Why a bundle cannot predict from the available features, or null if it can.
-
-    Without `models`, members are taken on trust, so that `without_models` is enough to tell.
-    """
-    is_malformed = (load_error() if models else _layout_error()).isNotNull()
+def serving_error(available: Sequence[str] = FULL_FEATURES) -> Column:
+    """Why a bundle cannot predict from the available features, or null if it can."""
     lacks_input = F.size(missing_features(available)) > 0
-    return F.when(is_malformed, "bad_bundle").when(lacks_input, "missing_feature")
+    return F.when(load_error().isNotNull(), "bad_bundle").when(lacks_input, "missing_feature")
 
 
 def of_member(model_name: str, names: Column, values: Column) -> Column:
@@ -120,26 +116,6 @@ def with_bundle_error(
     return found.select(*series.columns, reason.alias("bundle_error"))
 
 
-def explain_unscored(
-    unscored: DataFrame,
-    rows: DataFrame,
-    published: DataFrame,
-    available: Sequence[str] = FULL_FEATURES,
-    keys: Sequence[str] = SERIES,
-) -> DataFrame:
-    """The `reason` why each of the `unscored` series got no prediction for the feature `rows`.
-
-    The forests are not read again. A bundle that looks sound without them, and had rows to score,
-    can only have been refused for an empty member.
-    """
-    error = serving_error(available, models=False)
-    judged = with_bundle_error(unscored, without_models(published), error, keys)
-    offered = having_counted_keys(rows.select(*keys), unscored).groupBy(*keys).count()
-    otherwise = F.when(F.isnull("count"), "short_history").otherwise("bad_bundle")
-    reason = F.coalesce("bundle_error", otherwise).alias("reason")
-    return judged.join(offered, list(keys), "left").select(*keys, reason)
-
-
 def _layout_error() -> Column:
     return (
         F.when(F.isnull("members"), "missing_members")

@@ -83,14 +83,6 @@ def having_keys(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     return stored.join(wanted.distinct(), wanted.columns, "left_semi").select(*stored.columns)
 
 
-def having_counted_keys(stored: DataFrame, wanted: DataFrame) -> DataFrame:
-    """`having_keys` for keys that come out of joins, whose size Spark cannot tell in advance."""
-    n_keys = wanted.count()
-    if n_keys == 0:
-        return stored.limit(0)
-    return having_keys(stored, broadcast_if_few(wanted, n_keys))
-
-
 def broadcast_if_few(keys: DataFrame, n_keys: int) -> DataFrame:
     """Mark narrow rows that have been counted for a broadcast, unless they are too many."""
     return F.broadcast(keys) if n_keys <= MAX_BROADCAST_KEYS else keys
