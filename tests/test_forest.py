@@ -153,3 +153,14 @@ def test_the_binning_sets_how_many_cuts_a_pooled_forest_has():
     quantiles = [-1e6, 1.0, 2.0, 1e6]
     assert Binning(n_tail_cuts=0).edges(quantiles) == [-np.inf, *quantiles, np.inf]
     assert len(Binning(n_tail_cuts=10).edges(quantiles)) == 6 + 2 * 9
+
+
+def test_of_mirrored_splits_the_one_with_fewer_rows_on_its_left_is_taken():
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(size=(200, 1)) * [1, -1], 1e9 + rng.normal(size=200).round(2)
+    samples = np.random.default_rng(1).integers(200, size=(5, 200))
+    for tree, sample in zip(grow_forest(x, y, 5, 6, seed=1).to_pylist(), samples):
+        for node, rows, _ in nodes_of(tree, x, sample):
+            if node["feature"] is not None:
+                n_left = (x[rows, node["feature"]] <= node["threshold"]).sum()
+                assert (2 * n_left, node["feature"]) <= (len(rows), 0)
