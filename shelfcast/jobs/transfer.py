@@ -1,9 +1,12 @@
 """Moving sales in and out as CSV."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from shelfcast.jobs.overlap import side_by_side
 from shelfcast.jobs.workspace import Workspace
 from shelfcast.operators.sales_files import (
     accepted_lines,
@@ -35,13 +38,21 @@ def export_sales(
     """Export `sales` and, given a condition, its two parts `sales_base` and `sales_drift`.
 
     Rows for which the condition is null are in neither part. Every dataset is written in each of
-    the formats, and those in the first format are returned by name.
+    the formats, and those in the first format are returned by name. The source is read once and
+    the rest is cut from that copy, so all datasets agree even if sales arrive meanwhile.
     """
-    datasets = {"sales": sales}
+
+    def table(kind: str, name: str) -> StoredTable:
+        return workspace.table(f"{kind}/{name}", kind)
+
+    parts = {"sales": F.lit(True)}
     if is_base is not None:
-        datasets |= {"sales_base": sales.where(is_base), "sales_drift": sales.where(~is_base)}
-    exported = {}
-    for name, rows in datasets.items():
-        copies = [workspace.table(f"{kind}/{name}", kind).replace(rows) for kind in formats]
-        exported[name] = copies[0]
-    return exported
+        parts |= {"sales_base": is_base, "sales_drift": ~is_base}
+    due = list(product(formats, parts))
+    if "parquet" in formats:
+        due.remove(("parquet", "sales"))
+        sales = table("parquet", "sales").replace(sales).read()
+    elif len(due) > 1:
+        sales = materialize(sales, "export")
+    side_by_side(workspace.spark, lambda to: table(*to).replace(sales.where(parts[to[1]])), due)
+    return {name: table(formats[0], name) for name in parts}

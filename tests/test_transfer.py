@@ -98,3 +98,14 @@ def test_exports_have_headers_iso_dates_and_empty_nulls(spark, workspace):
         "sales_drift": [header, "1,2024-01-01,"],
     }
     assert tuples(workspace.table("parquet/sales").read()) == tuples(exported["sales"].read())
+
+
+@pytest.mark.parametrize("formats", [("csv",), ("csv", "parquet")])
+def test_all_exports_come_from_one_reading_of_the_source(spark, workspace, formats):
+    changing = spark.range(6).selectExpr("id", "reflect('java.util.UUID', 'randomUUID') AS reading")
+    export_sales(workspace, changing, F.col("id") < 2, formats)
+    whole = tuples(workspace.table("csv/sales").read())
+    assert len(whole) == 6
+    for kind in formats:
+        base, drift = (workspace.table(f"{kind}/sales_{p}").read() for p in ("base", "drift"))
+        assert (tuples(base), tuples(drift)) == (whole[:2], whole[2:])
