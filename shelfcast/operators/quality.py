@@ -3,12 +3,15 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import MIN_HISTORY, SERIES
 from shelfcast.operators.keyed import by_day
 
+SOURCE_CHECK = "raw_sales", ("sale_date", "units_sold")
+MART_CHECK = "features_mart", ("ds", "demand", "lag_14")
+
 log = logging.getLogger(__name__)
 
 
@@ -18,12 +21,37 @@ class DataQualityError(ValueError):
 
 def not_null_report(rows: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
     """One row per column with its number of nulls, from a single scan of the table."""
+    return _as_report(rows.agg(*_null_counts(columns)), table_name, columns)
+
+
+class NullWatch:
+    """A `not_null_report` that is counted in passing, by the first action on `rows`.
+
+    Tasks that Spark runs again may count their rows twice, which cannot change whether a check
+    passes. The action must produce a row: Spark drops the counts of a plan that turns out empty.
+    """
+
+    def __init__(self, rows: DataFrame, table_name: str, columns: Sequence[str]):
+        self._counts, self._check = Observation(), (table_name, columns)
+        self.rows = rows.observe(self._counts, *_null_counts(columns))
+
+    def report(self) -> DataFrame:
+        counts = (F.lit(n).cast("long").alias(name) for name, n in self._counts.get.items())
+        one_row = self.rows.sparkSession.range(1, numPartitions=1)
+        return _as_report(one_row.select(*counts), *self._check)
+
+
+def _null_counts(columns: Sequence[str]) -> list[Column]:
+    nulls = (F.count_if(F.isnull(name)).alias(f"nulls_{i}") for i, name in enumerate(columns))
+    return [F.count("*").alias("n_rows"), *nulls]
+
+
+def _as_report(counted: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
     checks = [
-        F.struct(F.lit(name).alias("column_name"), F.count_if(F.isnull(name)).alias("failures"))
-        for name in columns
+        F.struct(F.lit(name).alias("column_name"), F.col(f"nulls_{i}").alias("failures"))
+        for i, name in enumerate(columns)
     ]
-    counted = rows.agg(F.count("*").alias("n_rows"), F.array(*checks).alias("checks"))
-    return counted.select("n_rows", F.inline("checks")).select(
+    return counted.select("n_rows", F.inline(F.array(*checks))).select(
         F.lit(table_name).alias("table_name"),
         "column_name",
         "n_rows",
@@ -34,12 +62,12 @@ def not_null_report(rows: DataFrame, table_name: str, columns: Sequence[str]) ->
 
 def check_source(sales: DataFrame) -> DataFrame:
     """The report on the columns of raw sales that should never be null."""
-    return not_null_report(sales, "raw_sales", ["sale_date", "units_sold"])
+    return not_null_report(sales, *SOURCE_CHECK)
 
 
 def check_mart(mart: DataFrame) -> DataFrame:
     """The report on the columns of the feature mart that should never be null."""
-    return not_null_report(mart, "features_mart", ["ds", "demand", "lag_14"])
+    return not_null_report(mart, *MART_CHECK)
 
 
 def enforce(report: DataFrame, strict: bool) -> list[dict]:

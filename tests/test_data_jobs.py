@@ -64,6 +64,13 @@ def test_a_strict_build_stops_and_leaves_the_previous_mart(spark, workspace, sal
     assert [check["passed"] for check in mart.notes()["checks"]] == [False, True, True, True, True]
 
 
+@pytest.mark.parametrize("n_days", [0, 3, 40])
+def test_the_build_counts_the_sources_nulls_even_if_the_mart_is_empty(spark, workspace, n_days):
+    rows = [*sales_rows({1: WEEKS[:n_days]}), sale(1, None, 1), sale(2, None, None)]
+    date, units, *_ = build_mart(workspace, frame(spark, "raw_sales", rows)).notes()["checks"]
+    assert (date["n_rows"], date["failures"], units["failures"]) == (n_days + 2, 2, 1)
+
+
 def test_a_rerun_replaces_the_outputs_and_extends_the_log(spark, workspace, sales):
     run_feature_job(workspace, sales)
     outputs = run_feature_job(Workspace(spark, workspace.folder), sales.where("series_id = 3"))
