@@ -57,8 +57,21 @@ def join_few(docs: DataFrame, wanted: DataFrame, keep_others: bool = False) -> D
     A Bloom filter of the wanted ids, of bounded size, sets the other documents aside where they
     are read. With `keep_others` it is a left join. `wanted` is read twice.
     """
-    bitmap, is_set = key_bitmap(wanted.select("doc_id"))
-    likely, others = (docs.join(bitmap, is_set, how) for how in ("left_semi", "left_anti"))
+    likely, others = _likely_and_others(docs, wanted)
     if not keep_others:
         return likely.join(wanted, "doc_id")
     return likely.join(wanted, "doc_id", "left").unionByName(others, allowMissingColumns=True)
+
+
+def drop_few(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents that `unwanted` does not name. As in `join_few`, most are never shuffled."""
+    likely, others = _likely_and_others(docs, unwanted)
+    return others.unionByName(likely.join(unwanted.select("doc_id"), "doc_id", "left_anti"))
+
+
+def _likely_and_others(docs: DataFrame, named: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may be among the `named` ones, and those that surely are not."""
+    whole = docs.select("doc_id", F.struct("*").alias("whole"))
+    bitmap, is_set = key_bitmap(named.select("doc_id"))
+    likely, others = (whole.join(bitmap, is_set, how) for how in ("left_semi", "left_anti"))
+    return likely.select("whole.*"), others.select("whole.*")

@@ -47,6 +47,7 @@ SMOOTHING_WORDS, DENSITY_KNEE = 50, 0.4
 # The features' scales, by which the weight penalty favours density over mere presence.
 PRESENCE_SCALE, DENSITY_SCALE = 0.2, 4.0
 LOOKUP_BITS = 22
+SCORED_BYTES = 2**20
 SWAPS_PER_SENTENCE = 2
 # A term is a candidate if its toxic rate is this many times its clean one, with this G statistic.
 MIN_RATIO, MIN_EVIDENCE = 1.5, 3.0
@@ -111,12 +112,28 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(batches: Batches) -> Batches:
-        for chunk in chunks(batches, 2**20):
+        for chunk in chunks(batches, SCORED_BYTES):
             yield pa.record_batch({"doc_id": chunk["doc_id"], "score": model.scores(chunk["text"])})
 
     return documents(docs).mapInArrow(score, "doc_id long, score double")
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = 0.5) -> DataFrame:
+    """The rows whose whole text scores below `toxic_from`, with all their columns.
+
+    Rows are judged where they are read, so nothing is shuffled. Each is judged by its own text,
+    whatever its id: repeated rows stay repeated, and a null text counts as empty and stays null.
+    No documents give no rows.
+    """
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = chunks([pa.record_batch({"text": texts})], SCORED_BYTES)
+        return pa.array(np.concatenate([[], *(model.scores(part["text"]) for part in parts)]))
+
+    return docs.where(score(F.coalesce(F.col("text").cast("string"), F.lit(""))) < toxic_from)
+
+
 class Terms(NamedTuple):
     """Hashes of one kind of term, and the text that each one stands in."""
 

@@ -1,9 +1,16 @@
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 
-from shelfcast.llm.toxicity import IDENTITY_TERMS, counterfactuals, score_toxicity, train_toxicity
+from shelfcast.llm.toxicity import (
+    IDENTITY_TERMS,
+    counterfactuals,
+    score_toxicity,
+    train_toxicity,
+    without_toxic,
+)
 from tests.builders import frame
 from tests.llm.by_hand import docs_of, prose
 
@@ -68,6 +75,16 @@ def test_odd_rows_get_a_score_and_the_end_of_a_long_text_counts(spark, model):
     assert scores[4] > scores[3]
 
 
+def test_the_filter_judges_each_row_by_its_own_text_without_a_shuffle(spark, model, capsys):
+    clean = [(1, None), (2, ""), (3, "zebra"), (3, "zebra"), (4, "calm " * 400_000), (None, "x")]
+    docs = frame(spark, "doc_id long, text string", [*clean, (3, "nitwit"), (5, "dunces")])
+    kept = without_toxic(docs.selectExpr("*", "1.0 AS score"), model)
+    assert Counter(map(tuple, kept.collect())) == Counter((*row, 1) for row in clean)
+    assert without_toxic(docs.where("doc_id > 9"), model).collect() == []
+    kept.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_without_documents_or_labels_nothing_is_toxic(spark):
     nothing = docs_of(spark, {})
     model = train_toxicity(nothing, frame(spark, LABELS, []))
