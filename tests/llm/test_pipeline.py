@@ -32,7 +32,7 @@ def after(spark, tmp_path_factory) -> dict[str, list]:
 
     docs = frame(spark, DOCUMENTS, [*rows, rows[3], ("no id", None)])
     docs = docs.withColumns(
-        {name: F.create_map(F.lit(1), F.lit(2)) for name in [*CLASHING, "whole"]}
+        {name: F.create_map(F.lit(1), F.lit(2)) for name in [*CLASHING, "whole", "_word", "_bits"]}
     )
     results = {"input": docs.collect()}
     for name, stage in corpus_pipeline.STAGES:
