@@ -20,26 +20,27 @@ from shelfcast.llm.queries import (
     toxicity_model,
     training_mix,
 )
-from shelfcast.llm.toxicity import score_toxicity
+from shelfcast.llm.skew import drop_few
+from shelfcast.llm.toxicity import without_toxic
 from shelfcast.sources.scratch import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what a classifier trained on the folder's `labels` does not reject."""
-    scores = score_toxicity(docs, toxicity_model(spark, sf_dir))
-    return _keep(docs, scores.where(F.col("score") < TOXIC_FROM))
+    """Keep the rows whose own text a classifier trained on the folder's `labels` accepts."""
+    named = docs.where(F.col("doc_id").isNotNull())
+    return without_toxic(named, toxicity_model(spark, sf_dir), TOXIC_FROM)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of the texts that differ only in white space."""
     docs = _distinct_ids(docs)
-    return _keep(docs, copies_but_for_spacing(docs).where("kept"))
+    return _drop(docs, copies_but_for_spacing(docs).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that shingle similarity of 0.8 or more connects."""
     docs = _distinct_ids(docs)
-    return _keep(docs, similarity_classes(docs).where("doc_id = component_id"))
+    return _drop(docs, similarity_classes(docs).where("doc_id != component_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     copies = training_mix(docs).select(
         F.explode(F.array_repeat("doc_id", F.col("copies").cast("int"))).alias("doc_id")
     )
-    return _keep(docs, copies)
+    return docs.join(copies, "doc_id").select(*map(quoted, docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,9 +74,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Each document's rows, once for every time that `chosen` names it."""
-    return docs.join(chosen.select("doc_id"), "doc_id").select(*map(quoted, docs.columns))
+def _drop(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """All but the rejected documents, whose ids are stored first because they are read twice."""
+    return drop_few(docs, materialize(rejected.select("doc_id"), "rejected"))
 
 
 def _distinct_ids(docs: DataFrame) -> DataFrame:
