@@ -17,6 +17,7 @@ from tests.test_incremental import logging_events, rows_shuffled
 # How often each job reads the sales. A reading shuffles them twice: to days, and to series.
 READINGS = {
     training.end_to_end_summary: 1,
+    streams.stream_serve_trained: 1,
 }
 
 
