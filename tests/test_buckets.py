@@ -18,6 +18,7 @@ from tests.test_incremental import logging_events, rows_shuffled
 READINGS = {
     training.end_to_end_summary: 1,
     streams.stream_serve_trained: 1,
+    training.train_and_forecast: 2,
 }
 
 
