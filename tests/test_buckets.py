@@ -19,6 +19,7 @@ READINGS = {
     training.end_to_end_summary: 1,
     streams.stream_serve_trained: 1,
     training.train_and_forecast: 2,
+    training.weekly_refresh: 1,
 }
 
 
@@ -31,6 +32,18 @@ def test_stored_rows_are_not_shuffled_again(spark, tmp_path, monkeypatch, query)
     assert rows_shuffled(tmp_path / "events") < (2 * READINGS[query] + 0.25) * N_DAYS
 
 
+def test_buckets_change_neither_the_mart_nor_the_bundles(spark, workspace, tmp_path, monkeypatch):
+    data_dir = write_tables(tmp_path)
+    plain = run_training_job(workspace, mart_rows(spark, data_dir), forest=SMALL_FOREST)
+    n_tasks, large = need_waves(spark, monkeypatch, data_dir, 2), workspace.within("a large one")
+    mart = build_mart(large, raw_sales(spark, data_dir))
+    assert sum(check["failures"] for check in mart.notes()["checks"]) == 1
+    assert_same(mart.read_by_series(), mart_rows(spark, data_dir))
+    bucketed = run_training_job(large, mart.path, forest=SMALL_FOREST)
+    assert {member.n_buckets() for member in bucketed.members.values()} == {n_tasks}
+    assert_same(*(run.bundles.read().drop("published_at") for run in (bucketed, plain)))
+
+
 def test_an_append_ends_the_buckets_and_none_is_left_in_the_catalog(spark, workspace):
     before = tuples(spark.sql("SHOW TABLES"))
     table = workspace.table("days", n_buckets=3)
