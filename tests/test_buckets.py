@@ -20,6 +20,7 @@ READINGS = {
     streams.stream_serve_trained: 1,
     training.train_and_forecast: 2,
     training.weekly_refresh: 1,
+    training.training_job: 1,
 }
 
 
