@@ -10,12 +10,29 @@ from tests.compare import assert_same, run_sql
 from tests.large_inputs import need_waves, write_tables
 from tests.test_incremental import logging_events
 
+PER_SERIES = [
+    training.ridge_fit,
+    training.forest_fit_per_series,
+]
+
 # Queries that store their result, with the copies that they make of each day.
 STORING = {
     training.run_metrics: 2,
 }
 
 
+@pytest.mark.parametrize("query", PER_SERIES, ids=lambda query: query.__name__)
+def test_tasks_follow_the_input_without_a_further_shuffle(
+    spark, tmp_path, monkeypatch, capsys, query
+):
+    data_dir = write_tables(tmp_path)
+    n_tasks = need_waves(spark, monkeypatch, data_dir, 50)
+    query(spark, data_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 2
+    assert re.search(rf"hashpartitioning\(series_id#\w+, {n_tasks}\), REPARTITION_BY_NUM", plan)
+
+
 @pytest.mark.parametrize("query", STORING, ids=lambda query: query.__name__)
 def test_stored_results_are_computed_in_small_tasks(spark, tmp_path, monkeypatch, query):
     data_dir = write_tables(tmp_path)
