@@ -19,10 +19,12 @@ from shelfcast.operators.mean_shift import (
     with_zscore,
 )
 from shelfcast.operators.requests import parse_requests
+from shelfcast.operators.sizing import in_small_tasks
 from shelfcast.operators.splits import with_period
 from shelfcast.operators.staging import daily_readings
 from shelfcast.plans.common import (
     MONITORED,
+    dealt_full_rows,
     full_rows,
     observed_rows,
     raw_sales,
@@ -193,7 +195,8 @@ def drift_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift tests on price, promotion, temperature and stock, each over its readable values."""
     readings = with_period(daily_readings(read_input(spark, data_dir, "daily_drivers")))
-    tests = drift_tests.column_tests(readings.repartition("series_id"), DEMAND_DRIVERS)
+    by_series = in_small_tasks(readings.repartition("series_id"))
+    tests = drift_tests.column_tests(by_series, DEMAND_DRIVERS)
     return tests.where(IN_BOTH_PERIODS).select(
         "series_id", "feature", "n_reference", "n_current", "test", "score", "drifted"
     )
@@ -230,8 +233,12 @@ def _periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_period(full_rows(spark, data_dir))
 
 
+def _dealt_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_period(dealt_full_rows(spark, data_dir))
+
+
 def _statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = drift_tests.value_counts(_periods(spark, data_dir), MONITORED)
+    counts = drift_tests.value_counts(_dealt_periods(spark, data_dir), MONITORED)
     return drift_tests.compare_periods(counts).where(IN_BOTH_PERIODS)
 
 
