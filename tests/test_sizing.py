@@ -14,6 +14,7 @@ PER_SERIES = [
     training.ridge_fit,
     training.forest_fit_per_series,
     drift.drift_by_column,
+    drift.drift_wasserstein,
 ]
 
 # Queries that store their result, with the copies that they make of each day.
