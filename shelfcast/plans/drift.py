@@ -247,6 +247,6 @@ def _verdict(test: str, score: str) -> Column:
 
 
 def _stored_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    tests = drift_tests.column_tests(_periods(spark, data_dir), MONITORED)
+    tests = drift_tests.column_tests(_dealt_periods(spark, data_dir), MONITORED)
     report = Workspace.scratch(spark, "drift").table("drift_report", "json")
     return report.replace(drift_tests.dataset_verdict(tests)).read()

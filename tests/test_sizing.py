@@ -20,6 +20,7 @@ PER_SERIES = [
 # Queries that store their result, with the copies that they make of each day.
 STORING = {
     training.run_metrics: 2,
+    drift.drift_dataset_summary: 1,
 }
 
 
