@@ -21,6 +21,7 @@ PER_SERIES = [
 STORING = {
     training.run_metrics: 2,
     drift.drift_dataset_summary: 1,
+    drift.json_report_roundtrip: 1,
 }
 
 
