@@ -15,6 +15,7 @@ PER_SERIES = [
     training.forest_fit_per_series,
     drift.drift_by_column,
     drift.drift_wasserstein,
+    training.ridge_alpha_search,
 ]
 
 # Queries that store their result, with the copies that they make of each day.
