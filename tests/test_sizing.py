@@ -16,6 +16,7 @@ PER_SERIES = [
     drift.drift_by_column,
     drift.drift_wasserstein,
     training.ridge_alpha_search,
+    drift.drift_chi_square,
 ]
 
 # Queries that store their result, with the copies that they make of each day.
