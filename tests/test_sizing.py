@@ -17,6 +17,7 @@ PER_SERIES = [
     drift.drift_wasserstein,
     training.ridge_alpha_search,
     drift.drift_chi_square,
+    drift.drift_jensen_shannon,
 ]
 
 # Queries that store their result, with the copies that they make of each day.
