@@ -18,6 +18,7 @@ PER_SERIES = [
     training.ridge_alpha_search,
     drift.drift_chi_square,
     drift.drift_jensen_shannon,
+    drift.drift_proportion_z,
 ]
 
 # Queries that store their result, with the copies that they make of each day.
