@@ -19,6 +19,7 @@ PER_SERIES = [
     drift.drift_chi_square,
     drift.drift_jensen_shannon,
     drift.drift_proportion_z,
+    drift.drift_ks,
 ]
 
 # Queries that store their result, with the copies that they make of each day.
