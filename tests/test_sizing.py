@@ -20,6 +20,7 @@ PER_SERIES = [
     drift.drift_jensen_shannon,
     drift.drift_proportion_z,
     drift.drift_ks,
+    training.forest_fit,
 ]
 
 # Queries that store their result, with the copies that they make of each day.
