@@ -22,6 +22,7 @@ PER_SERIES = [
     drift.drift_ks,
     training.forest_fit,
     training.ridge_evaluate,
+    training.train_evaluate,
 ]
 
 # Queries that store their result, with the copies that they make of each day.
