@@ -23,6 +23,7 @@ PER_SERIES = [
     training.forest_fit,
     training.ridge_evaluate,
     training.train_evaluate,
+    training.train_serve_skew,
 ]
 
 # Queries that store their result, with the copies that they make of each day.
