@@ -21,6 +21,7 @@ READINGS = {
     training.train_and_forecast: 2,
     training.weekly_refresh: 1,
     training.training_job: 1,
+    drift.data_job: 1,
 }
 
 
