@@ -22,6 +22,7 @@ READINGS = {
     training.weekly_refresh: 1,
     training.training_job: 1,
     drift.data_job: 1,
+    drift.weekly_drift_report: 1,
 }
 
 
