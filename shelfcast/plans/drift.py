@@ -137,7 +137,7 @@ def json_report_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reference and current histograms of every column, on ten shared bins."""
-    return histograms(_periods(spark, data_dir), MONITORED)
+    return histograms(_dealt_periods(spark, data_dir), MONITORED)
 
 
 def drift_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

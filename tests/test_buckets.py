@@ -23,6 +23,7 @@ READINGS = {
     training.training_job: 1,
     drift.data_job: 1,
     drift.weekly_drift_report: 1,
+    drift.drift_report_pages: 1,
 }
 
 
