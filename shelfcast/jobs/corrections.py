@@ -1,13 +1,18 @@
 """Restated and withdrawn day totals, merged into the stored daily series."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import DAY, SERIES
-from shelfcast.jobs.ledger import RevisedDays, differing_months
+from shelfcast.functions.dates import wall_clock
+from shelfcast.jobs.ledger import RevisedDays, SeriesStarts, differing_months, is_from
 from shelfcast.jobs.workspace import Workspace
 from shelfcast.operators.keyed import latest, narrowing_to, newer_than
-from shelfcast.operators.staging import exact_daily_totals, rename_sales
+from shelfcast.operators.staging import as_summand, exact_daily_totals, rename_sales
+from shelfcast.sources.stored import Notes
 
 ISSUE_ORDER = ("issued_at", "correction_id")
 
@@ -27,44 +32,44 @@ class CorrectedSeries(RevisedDays):
     def __init__(self, workspace: Workspace):
         super().__init__(workspace, "corrected_daily")
 
-    def take_sales(self, sales: DataFrame) -> "CorrectedSeries":
+    def take_sales(
+        self, sales: DataFrame, loaded_before: datetime | None = None
+    ) -> "CorrectedSeries":
         """Bring the days in line with all raw sales as they now stand, underneath the corrections.
 
-        Load times play no part. The months whose rows differ from those taken before are added up
-        again, and only the days that changed are written.
+        The months whose rows differ from those taken before are added up again, and only the days
+        that changed are written. With `loaded_before`, later loads are left out, and if the rows
+        of the last such call are unchanged, only those loaded since are added up.
         """
-        dated = rename_sales(sales).select(*SERIES, F.col("ds").cast("date"), "demand")
+        dated = rename_sales(sales).withColumn("ds", F.col("ds").cast("date"))
         tallies = {"n_rows": F.lit(1), "checksum": F.expr(ROW_HASH)}
         dated = dated.dropna(subset="ds").withColumns(tallies)
+        new, notes = None, {"loaded_at": None}
+        if loaded_before is not None:
+            dated = dated.where(F.col("loaded_at") < wall_clock(loaded_before))
+            new, notes = self._since_mark(dated, "loaded_at", loaded_before, [*DAY, "demand"])
         if not self.table.exists():
-            return self._revise(_uncorrected(dated))
+            return self._revise(_uncorrected(dated), notes)
+        return self._revise(self._recounted(dated) if new is None else self._topped_up(new), notes)
 
-        in_months = differing_months(dated, self.table.read(), TALLIES)
-        sold = _uncorrected(in_months(dated)).select(
-            *DAY, F.struct("demand", *TALLIES).alias("sold")
-        )
-        days = self.table.read(in_months).join(sold, list(DAY), "full")
-        differs = " OR ".join(
-            f"{name} IS DISTINCT FROM zeroifnull(sold.{name})" for name in TALLIES
-        )
-        return self._revise(
-            days.where(differs).selectExpr(
-                *DAY,
-                "if(correction_id IS NULL, sold.demand, demand) AS demand",
-                *(f"zeroifnull(sold.{name}) AS {name}" for name in TALLIES),
-                "if(correction_id IS NULL, sold IS NULL, is_void) AS is_void",
-                *ISSUE_ORDER,
-            )
-        )
+    def merge(
+        self, corrections: DataFrame, issued_before: datetime | None = None
+    ) -> "CorrectedSeries":
+        """Apply the dated corrections that are newer than the one their day already has.
 
-    def merge(self, corrections: DataFrame) -> "CorrectedSeries":
-        """Apply the dated corrections that are newer than the one their day already has."""
+        With `issued_before`, later ones are left out, and so are those of the last such call if
+        they are unchanged.
+        """
         dated = rename_sales(corrections).where("ds IS NOT NULL")
         demand = F.when(~F.col("is_void"), F.col("demand").cast("double")).alias("demand")
-        stated = dated.select(*DAY, demand, "is_void", *ISSUE_ORDER)
-        stored = self.table.read(narrowing_to(stated.select(*DAY), not_before="ds"))
+        stated, notes = dated.select(*DAY, demand, "is_void", *ISSUE_ORDER), {}
+        if issued_before is not None:
+            stated = stated.where(F.col("issued_at") < wall_clock(issued_before))
+            new, notes = self._since_mark(stated, "issued_at", issued_before, stated.columns)
+            stated = stated if new is None else new
+        stored = self.table.read_in_one_pass(narrowing_to(stated.select(*DAY), not_before="ds"))
         winners = latest(stated, DAY, ISSUE_ORDER)
-        return self._revise(newer_than(winners, stored, DAY, ISSUE_ORDER, carry=TALLIES))
+        return self._revise(newer_than(winners, stored, DAY, ISSUE_ORDER, carry=TALLIES), notes)
 
     def days(self) -> DataFrame:
         """The days that stand, with their `origin` and the `correction_id` that set them."""
@@ -74,18 +79,81 @@ class CorrectedSeries(RevisedDays):
             *DAY, "demand", origin.otherwise("inserted").alias("origin"), "correction_id"
         )
 
-    def _revise(self, days: DataFrame) -> "CorrectedSeries":
-        self._write(days, (self.revision() or 0) + 1)
+    def _since_mark(
+        self, rows: DataFrame, time: str, end: datetime, content: Sequence[str]
+    ) -> tuple[DataFrame | None, Notes]:
+        """The rows whose `time` is not before the stored mark, and notes that move it to `end`.
+
+        A mark holds the number of the rows before it and the sum of their `content`'s hashes.
+        Unless both still agree, times do not tell which rows are new, and None takes their place.
+        """
+        mark, layout = self.table.notes().get(time), rows.select(*content).schema.simpleString()
+        was_due = F.col(time) < wall_clock(datetime.fromisoformat(mark["before"]) if mark else end)
+        digest = F.shiftright(F.hash(*content), 8)
+        n_due, due_sum, first_new, *tally = rows.agg(
+            F.count_if(was_due),
+            F.sum(F.when(was_due, digest)),
+            F.min(F.when(~was_due, F.unix_date("ds"))),
+            F.count("*"),
+            F.sum(digest),
+        ).first()
+        notes = {time: {"before": end.isoformat(), "tally": [layout, *tally]}}
+        if not mark or mark["tally"] != [layout, n_due, due_sum]:
+            return None, notes
+        return rows.where(~was_due & is_from(first_new)), notes
+
+    def _topped_up(self, new: DataFrame) -> DataFrame:
+        """The days of sales that the table lacks, with those sales added."""
+        stored = self.table.read_in_one_pass(SeriesStarts.of(new).onward)
+        old = F.struct("demand", *TALLIES, "is_void", *ISSUE_ORDER).alias("old")
+        totals, scale = _totals(new)
+        # Added as whole numbers of their last digit, decimals give the very total of a rebuild.
+        sold = f"rint(old.demand * {scale}D)" if scale > 1 else "old.demand"
+        total = f"coalesce(units + {sold}, units, {sold}) / {scale}D"
+        return totals.join(stored.select(*DAY, old), list(DAY), "left").selectExpr(
+            *DAY,
+            f"if(old.correction_id IS NULL, {total}, old.demand) AS demand",
+            *(f"{name} + zeroifnull(old.{name}) AS {name}" for name in TALLIES),
+            "if(old.correction_id IS NULL, false, old.is_void) AS is_void",
+            *(f"old.{name}" for name in ISSUE_ORDER),
+        )
+
+    def _recounted(self, dated: DataFrame) -> DataFrame:
+        """The days whose raw rows are no longer those that the table has taken."""
+        in_months = differing_months(dated, self.table.read(), TALLIES)
+        sold = _uncorrected(in_months(dated)).select(
+            *DAY, F.struct("demand", *TALLIES).alias("sold")
+        )
+        days = self.table.read(in_months).join(sold, list(DAY), "full")
+        differs = " OR ".join(
+            f"{name} IS DISTINCT FROM zeroifnull(sold.{name})" for name in TALLIES
+        )
+        return days.where(differs).selectExpr(
+            *DAY,
+            "if(correction_id IS NULL, sold.demand, demand) AS demand",
+            *(f"zeroifnull(sold.{name}) AS {name}" for name in TALLIES),
+            "if(correction_id IS NULL, sold IS NULL, is_void) AS is_void",
+            *ISSUE_ORDER,
+        )
+
+    def _revise(self, days: DataFrame, notes: Notes) -> "CorrectedSeries":
+        self._write(days, (self.revision() or 0) + 1, notes)
         return self
 
 
+def _totals(dated: DataFrame) -> tuple[DataFrame, float]:
+    """Each day's tallies and `units`, and the number that divides these into its demand."""
+    summand, scale = as_summand(dated, "demand")
+    checksum = F.sum("checksum").alias("checksum")
+    days = exact_daily_totals(dated.withColumn("units", summand), SERIES, "ds", "units", [checksum])
+    return days.selectExpr(*DAY, "double(demand) AS units", *TALLIES), scale
+
+
 def _uncorrected(dated: DataFrame) -> DataFrame:
-    totals = exact_daily_totals(
-        dated, SERIES, "ds", "demand", [F.sum("checksum").alias("checksum")]
-    )
+    totals, scale = _totals(dated)
     return totals.selectExpr(
         *DAY,
-        "double(demand) AS demand",
+        f"units / {scale}D AS demand",
         *TALLIES,
         "false AS is_void",
         "CAST(NULL AS TIMESTAMP_NTZ) AS issued_at",

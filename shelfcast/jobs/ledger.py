@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.defaults import DAY, MIN_HISTORY, SERIES
 from shelfcast.functions.dates import month_start
 from shelfcast.jobs.workspace import Workspace
-from shelfcast.operators.keyed import Narrowing, broadcast_if_few, narrowing_to
+from shelfcast.operators.keyed import MAX_BROADCAST_KEYS, Narrowing, broadcast_if_few, narrowing_to
 from shelfcast.operators.staging import exact_daily_totals
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.stored import Notes, StoredTable
@@ -20,6 +20,38 @@ LOOK_BACK = timedelta(days=2 * MIN_HISTORY)
 OUTLYING_SHARE = 0.05
 
 
+class SeriesStarts:
+    """Some series, each with the number of the day at which it starts, or null for all its days."""
+
+    def __init__(self, starts: DataFrame):
+        self.rows = materialize(starts, "starts")
+        earliest = F.when(F.count("start") == F.count("*"), F.min("start"))
+        usual = F.approx_percentile("start", OUTLYING_SHARE)
+        self.count, self.earliest, self.usual = self.rows.agg(F.count("*"), earliest, usual).first()
+
+    @classmethod
+    def of(cls, days: DataFrame) -> "SeriesStarts":
+        """Each series of the days, starting at its first one."""
+        return cls(days.groupBy(*SERIES).agg(F.unix_date(F.min("ds")).alias("start")))
+
+    def onward(self, rows: DataFrame) -> DataFrame:
+        """The rows of these series from their start on."""
+        if self.earliest is not None:
+            rows = rows.where(is_from(self.earliest))
+        return self.having(rows, F.expr("start IS NULL OR unix_date(ds) >= start"))
+
+    def having(self, rows: DataFrame, wanted: Column) -> DataFrame:
+        """The rows of these series that are `wanted`, a condition that may name their `start`."""
+        if self.count == 0:
+            return rows.limit(0)
+        if self.count > MAX_BROADCAST_KEYS:
+            rows = narrowing_to(self.rows.select(*SERIES))(rows)
+        bounds = self.rows.withColumnsRenamed({key: f"_{key}" for key in SERIES})
+        is_wanted = wanted & F.expr(" AND ".join(f"{key} = _{key}" for key in SERIES))
+        # Spark would move an inner join behind the shuffle that merges a table's upserts.
+        return rows.join(broadcast_if_few(bounds, self.count), is_wanted, "left_semi")
+
+
 class RevisedDays:
     """A stored table of days, each of which remembers the last numbered `revision` to change it.
 
@@ -33,41 +65,43 @@ class RevisedDays:
     def revision(self) -> int | None:
         return self.table.notes().get("revision")
 
-    def revised_histories(self, since: int) -> DataFrame:
+    def first_revised(self, since: int) -> SeriesStarts:
+        """The series changed from revision `since` on, each starting at its first changed day."""
+        return SeriesStarts.of(self.table.read_with_superseded().where(F.col("revision") >= since))
+
+    def revised_histories(self, since: int, changed: SeriesStarts | None = None) -> DataFrame:
         """The days `revised` from revision `since` on, with all the days that their features need.
 
         A changed series comes with every later day, and with at least 28 known days before its
         first change or else all it has. Recent dates hold that much for nearly every series. Only
-        the rest, which are new, sparse or changed far back, are looked up among the older dates.
+        the rest, which are new, sparse or changed far back, come with their older dates. A caller
+        that already has `first_revised(since)` passes it as `changed`.
         """
         is_revised = F.col("revision") >= since
         columns = [*DAY, F.col("demand").cast("double"), is_revised.alias("revised")]
         if since <= self.table.notes()["first_revision"]:
-            return self.table.read().select(columns)
-        written = self.table.read_with_superseded().where(is_revised)
-        starts = materialize(written.groupBy(*SERIES).agg(F.min("ds").alias("start")), "starts")
-        usual = F.approx_percentile("start", OUTLYING_SHARE)
-        n_changed, usual_start = starts.agg(F.count("*"), usual).first()
-        if n_changed == 0:
-            return self.table.read().select(columns).limit(0)
-
-        is_recent = F.col("ds") >= F.date_sub("start", LOOK_BACK.days)
-        is_recent &= F.col("ds") >= usual_start - LOOK_BACK
-        days = materialize(self._days_of(starts, n_changed, is_recent), "recent-days")
-        known = days.where("ds < start AND demand IS NOT NULL").groupBy(*SERIES).count()
-        uncovered = starts.join(known.where(F.col("count") >= MIN_HISTORY), list(SERIES), "anti")
-        if n_uncovered := uncovered.count():
-            days = days.unionByName(self._days_of(uncovered, n_uncovered, ~is_recent))
-        return days.select(columns)
-
-    def _days_of(self, starts: DataFrame, n_starts: int, wanted: Column) -> DataFrame:
-        """The `wanted` days of some series, each with its series' `start`."""
-        in_series, few = narrowing_to(starts.select(*SERIES)), broadcast_if_few(starts, n_starts)
-        bounds = few.withColumnsRenamed({key: f"_{key}" for key in SERIES})
-        is_wanted = wanted & F.expr(" AND ".join(f"{key} = _{key}" for key in SERIES))
-        # Spark would move an inner join behind the shuffle that merges the table's upserts.
-        days = self.table.read(lambda rows: in_series(rows).join(bounds, is_wanted, "left_semi"))
-        return days.join(few, list(SERIES))
+            return self.table.read_in_one_pass().select(columns)
+        changed = changed or self.first_revised(since)
+        needed = self._with_look_back(changed) if changed.count else changed
+        return self.table.read_in_one_pass(needed.onward).select(columns)
+
+    def _with_look_back(self, changed: SeriesStarts) -> SeriesStarts:
+        """Move each start back to the recent dates if they hold enough known days, else to null.
+
+        The upserts are not merged for this. Each date is a bit, and counts only if every stored
+        state of it has a demand. That can undercount, which just makes more days be read.
+        """
+        oldest = changed.usual - LOOK_BACK.days
+        first = F.greatest(F.col("start") - LOOK_BACK.days, F.lit(oldest))
+        states = self.table.read_with_superseded().where(is_from(oldest))
+        recent = changed.having(states, F.unix_date("ds").between(first, F.col("start") - 1))
+        known, unknown = (
+            f"bit_or(if(demand IS {state}, shiftleft(1L, pmod(unix_date(ds), 64)), 0L))"
+            for state in ("NOT NULL", "NULL")
+        )
+        counted = recent.groupBy(*SERIES).agg(F.expr(f"bit_count({known} & ~{unknown}) AS n_known"))
+        start = F.when(F.col("n_known") >= MIN_HISTORY, first).alias("start")
+        return SeriesStarts(changed.rows.join(counted, list(SERIES), "left").select(*SERIES, start))
 
     def _write(self, days: DataFrame, revision: int, notes: Notes | None = None) -> None:
         first = self.table.notes().get("first_revision", revision)
@@ -134,6 +168,11 @@ def differing_months(source: DataFrame, stored: DataFrame, tallies: Sequence[str
     return narrowing_to(wanted, not_before="month", month=month_start("ds"))
 
 
+def is_from(day_number: int | None) -> Column:
+    """A bound on `ds` in the form that lets a scan skip the days before it. None keeps no row."""
+    return F.col("ds") >= F.date_from_unix_date(F.lit(day_number))
+
+
 def _totals(sales: DataFrame) -> DataFrame:
     delay = F.max(F.datediff(F.col("loaded_at").cast("date"), "sale_date"))
     return exact_daily_totals(sales, extra=[delay.alias("max_delay_days")])

@@ -74,7 +74,7 @@ def corrections_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
         workspace = Workspace(spark, shared.folder, str(run.run_id))
         carry_to_mart(workspace, sales, corrections, run.started_at)
     mart, unbuilt = shared.table("mart"), mart_rows(spark, data_dir).withColumn("run_id", F.lit(0))
-    rows = mart.read() if mart.exists() else unbuilt.limit(0)
+    rows = mart.read_in_one_pass() if mart.exists() else unbuilt.limit(0)
     return rows.select("series_id", "ds", F.col("run_id").cast("long"), *MART_VALUES)
 
 

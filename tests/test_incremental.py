@@ -7,10 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.jobs import ledger
 from shelfcast.jobs import mart as mart_jobs
 from shelfcast.jobs.corrections import CorrectedSeries
 from shelfcast.jobs.mart import carry_to_mart, refresh_mart
 from shelfcast.jobs.workspace import Workspace
+from shelfcast.operators import keyed
 from shelfcast.operators.features import mart_features
 from shelfcast.operators.staging import observed_demand
 from tests.builders import SERIES_SCHEMA, day, frame, moment, sale, sales_rows, seasonal, tuples
@@ -119,3 +121,58 @@ def test_a_load_with_one_very_old_row_shuffles_little_of_the_stored_tables(
     with logging_events(spark, tmp_path / "events"):
         assert refresh_mart(workspace, stored.union(load)).count() == 2 + 29
     assert 0 < rows_shuffled(tmp_path / "events") < 3000
+
+
+def test_a_small_run_does_not_shuffle_the_corrected_days_again(spark, workspace, tmp_path):
+    stored = spark.range(60_000).select(
+        (F.col("id") % 200).alias("series_id"),
+        F.date_add(F.lit(day(0)), (F.col("id") / 200).cast("int")).alias("sale_date"),
+        (F.col("id") % 17).cast("decimal(12, 2)").alias("units_sold"),
+        F.lit("store").alias("channel"),
+        F.lit("2024-01-01").cast("timestamp_ntz").alias("loaded_at"),
+    )
+    sales = stored.union(frame(spark, "raw_sales", [sale(1, 300, 5), sale(3, 290, 50, 301)]))
+    issued = [(key, key, day(9), 3, False, moment(10)) for key in range(200)]
+    issued.append((200, 4, day(299), 3, True, moment(301)))
+    corrections = frame(spark, "sales_corrections", issued)
+    carry_to_mart(workspace, sales, corrections, moment(299))
+    with logging_events(spark, tmp_path / "events"):
+        changes = carry_to_mart(workspace, sales, corrections, moment(310))
+    counts = tuples(changes.groupBy("change").count())
+    assert counts == [("delete", 1), ("insert", 1), ("update", 10)]
+    assert 0 < rows_shuffled(tmp_path / "events") < 400
+
+
+def test_days_follow_sales_that_are_added_altered_or_taken_back(spark, workspace):
+    series = CorrectedSeries(workspace)
+
+    def run(sales: list, started: int) -> list:
+        series.take_sales(frame(spark, "raw_sales", sales), loaded_before=moment(started))
+        return tuples(series.days(), "ds", "demand")
+
+    first = [sale(1, 0, 0.1, 5), sale(1, 1, None, 5), sale(1, 2, 3, 5), sale(1, 3, 4, 5)]
+    later = [sale(1, 0, 0.2, 15), sale(1, 1, 2, 15), sale(1, 2, None, 15), sale(1, 3, 4, 15)]
+    assert run(first + later, 10) == [(day(0), 0.1), (day(1), None), (day(2), 3), (day(3), 4)]
+    series.merge(frame(spark, "sales_corrections", [(1, 1, day(3), 0, True, moment(9))]))
+    assert run(first + later, 20) == [(day(0), 0.3), (day(1), 2), (day(2), 3)]
+    first[2] = sale(1, 2, 7, 5)
+    assert run(first + later, 30) == [(day(0), 0.3), (day(1), 2), (day(2), 7)]
+    assert run(first[1:] + later, 10) == [(day(1), None), (day(2), 7)]
+    assert run(first[1:] + later, 20) == [(day(0), 0.2), (day(1), 2), (day(2), 7)]
+    later.append(sale(1, 2, 1, 25))
+    series.take_sales(frame(spark, "raw_sales", first[1:] + later))
+    assert run(first[1:] + later, 30) == [(day(0), 0.2), (day(1), 2), (day(2), 8)]
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, keyed.MAX_BROADCAST_KEYS])
+def test_features_look_back_across_withdrawn_days(spark, workspace, monkeypatch, broadcast_keys):
+    for module in (keyed, ledger):
+        monkeypatch.setattr(module, "MAX_BROADCAST_KEYS", broadcast_keys)
+    sales = frame(spark, "raw_sales", sales_rows({1: seasonal(120)}))
+    withdrawn = [(offset, 1, day(offset), 0, True, moment(105)) for offset in range(60, 100)]
+    corrections = frame(spark, "sales_corrections", withdrawn)
+    for started in (110, 130):
+        carry_to_mart(workspace, sales, corrections, moment(started))
+    standing = sales.where(~F.col("sale_date").between(day(60), day(99)))
+    mart = workspace.table("mart").read_in_one_pass().drop("run_id")
+    assert_same(mart, mart_features(observed_demand(standing)))
